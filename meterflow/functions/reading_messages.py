@@ -5,19 +5,22 @@ Decoding is strict about types so that a message can be judged field by field:
 number is the wrong type) and the two dates text shaped
 ``yyyy-MM-ddTHH:mm:ss.SSSZ``. A wrong or missing field decodes to NULL while
 the others survive; a payload that is NULL, not UTF-8 or not one JSON object
-decodes to all NULL. The payload is parsed once into a ``variant`` and every
-field is read from it, all inside the JVM.
+decodes to all NULL.
+
+The payload is parsed once into a ``variant`` and every field is read from it,
+all inside the JVM. Decoding runs as a few stacked projections (text, then
+document, then fields, then typed values) so that each step is computed once
+per row rather than once per use.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.alert_lines import decode_utf8
 from meterflow.functions.time import parse_message_date, utc_text
 
-TEXT_FIELDS = ("num_pce",)
 NUMBER_FIELDS = ("arf_type_releve", "volume_brut", "volume_converti", "energie")
 DATE_FIELDS = ("date_debut_consommation", "date_fin_consommation")
 # Column order of a decoded reading.
@@ -37,73 +40,83 @@ NUMERIC_VARIANT_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$
 FAILURE_REASONS = ("null_value", "not_utf8", "not_json", "no_meter", "bad_field")
 
 
-def _field(doc: Column, name: str) -> Column:
-    return F.variant_get(doc, f"$.{name}", "variant")
-
-
-def _kind(doc: Column, name: str) -> Column:
-    return F.schema_of_variant(_field(doc, name))
-
-
-def _present(doc: Column, name: str) -> Column:
-    value = _field(doc, name)
-    return value.isNotNull() & ~F.is_variant_null(value)
-
-
-def _is_string(doc: Column, name: str) -> Column:
-    return _present(doc, name) & (_kind(doc, name) == "STRING")
-
-
-def _is_number(doc: Column, name: str) -> Column:
-    return _present(doc, name) & _kind(doc, name).rlike(NUMERIC_VARIANT_TYPES)
-
-
-def _text(doc: Column, name: str) -> Column:
-    return F.when(_is_string(doc, name), F.variant_get(doc, f"$.{name}", "string"))
-
-
-def _number(doc: Column, name: str) -> Column:
-    return F.when(_is_number(doc, name), F.try_variant_get(doc, f"$.{name}", "double"))
+def decode_messages(
+    df: DataFrame,
+    keep: list[str] | tuple[str, ...] = (),
+    value: str = "msg_value",
+    with_reason: bool = False,
+) -> DataFrame:
+    """``keep`` columns, the seven decoded reading fields and, if asked, ``reason``.
 
+    ``reason`` is the first check the message fails (see ``FAILURE_REASONS``),
+    NULL when it decodes cleanly. Works on batch and streaming input.
+    """
+    keep = list(keep)
+    raw = df.select(*keep, F.col(value).alias("_raw"))
+    text = raw.select(*keep, "_raw", decode_utf8(F.col("_raw")).alias("_text"))
+    parsed = text.select(*keep, "_raw", "_text", F.try_parse_json("_text").alias("_parsed"))
+    is_object = F.schema_of_variant("_parsed").startswith("OBJECT") & F.rtrim("_text").endswith("}")
+    docs = parsed.select(*keep, "_raw", "_text", F.when(is_object, F.col("_parsed")).alias("_doc"))
+    fields = docs.select(
+        *keep,
+        "_raw",
+        "_text",
+        "_doc",
+        *[F.variant_get("_doc", f"$.{name}", "variant").alias(f"_v_{name}") for name in READING_FIELDS],
+    )
+    kinds = fields.select(
+        *keep,
+        "_raw",
+        "_text",
+        "_doc",
+        *[F.col(f"_v_{name}") for name in READING_FIELDS],
+        *[_kind(F.col(f"_v_{name}")).alias(f"_k_{name}") for name in READING_FIELDS],
+    )
+    typed = kinds.select(
+        *keep,
+        "_raw",
+        "_text",
+        "_doc",
+        *[F.col(f"_k_{name}") for name in READING_FIELDS],
+        *[_typed(name).alias(name) for name in READING_FIELDS],
+    )
+    out = [*keep, *READING_FIELDS]
+    if with_reason:
+        return typed.select(*keep, *READING_FIELDS, _reason().alias("reason"))
+    return typed.select(*out)
 
-def _date(doc: Column, name: str) -> Column:
-    return parse_message_date(_text(doc, name))
 
+def _kind(field: Column) -> Column:
+    """Type name of a JSON field, ``missing`` when absent, ``null`` for JSON null."""
+    return (
+        F.when(field.isNull(), F.lit("missing"))
+        .when(F.is_variant_null(field), F.lit("null"))
+        .otherwise(F.schema_of_variant(field))
+    )
 
-def message_document(value: Column) -> Column:
-    """The payload parsed as a JSON object ``variant``; NULL unless it is exactly one object."""
-    text = decode_utf8(value)
-    doc = F.try_parse_json(text)
-    is_object = F.schema_of_variant(doc).startswith("OBJECT")
-    ends_cleanly = F.rtrim(text).endswith("}")
-    return F.when(is_object & ends_cleanly, doc)
 
+def _typed(name: str) -> Column:
+    field, kind = F.col(f"_v_{name}"), F.col(f"_k_{name}")
+    if name in NUMBER_FIELDS:
+        return F.when(kind.rlike(NUMERIC_VARIANT_TYPES), F.try_variant_get(field, "$", "double"))
+    text = F.when(kind == "STRING", F.variant_get(field, "$", "string"))
+    if name in DATE_FIELDS:
+        return parse_message_date(text)
+    return text
 
-def decoded_fields(doc: Column) -> list[Column]:
-    """The seven reading columns read from a message document, in reading order."""
-    out = []
-    for name in READING_FIELDS:
-        if name in NUMBER_FIELDS:
-            out.append(_number(doc, name).alias(name))
-        elif name in DATE_FIELDS:
-            out.append(_date(doc, name).alias(name))
-        else:
-            out.append(_text(doc, name).alias(name))
-    return out
 
+def _reason() -> Column:
+    def present(name: str) -> Column:
+        return ~F.col(f"_k_{name}").isin("missing", "null")
 
-def failure_reason(value: Column, doc: Column) -> Column:
-    """First reason the payload does not decode cleanly, NULL when it does."""
-    meter_ok = _is_string(doc, "num_pce") & (_text(doc, "num_pce") != "")
     bad = F.lit(False)
-    for name in NUMBER_FIELDS:
-        bad = bad | (_present(doc, name) & ~_is_number(doc, name))
-    for name in DATE_FIELDS:
-        bad = bad | (_present(doc, name) & _date(doc, name).isNull())
+    for name in (*NUMBER_FIELDS, *DATE_FIELDS):
+        bad = bad | (present(name) & F.col(name).isNull())
+    meter_ok = F.coalesce(F.col("num_pce") != "", F.lit(False))
     return (
-        F.when(value.isNull(), F.lit("null_value"))
-        .when(decode_utf8(value).isNull(), F.lit("not_utf8"))
-        .when(doc.isNull(), F.lit("not_json"))
+        F.when(F.col("_raw").isNull(), F.lit("null_value"))
+        .when(F.col("_text").isNull(), F.lit("not_utf8"))
+        .when(F.col("_doc").isNull(), F.lit("not_json"))
         .when(~meter_ok, F.lit("no_meter"))
         .when(bad, F.lit("bad_field"))
     )

@@ -49,6 +49,15 @@ def parse_alerts(df: DataFrame, keep: tuple[str, ...] | list[str] = RECORD_KEY)
     return df.select(*keep, *[parsed[c].alias(c) for c in ALERT_COLUMNS])
 
 
+def alert_records(df: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """One parsed alert per distinct record: record key, ``keep`` columns, the four fields.
+
+    Lines are parsed before copies are dropped, so later filters on parsed
+    fields stop at the de-duplication instead of splitting the line again.
+    """
+    return parse_alerts(df, [*RECORD_KEY, *keep]).dropDuplicates(list(RECORD_KEY))
+
+
 def parse_alerts_split(df: DataFrame, keep: tuple[str, ...] | list[str] = RECORD_KEY) -> DataFrame:
     """Legacy parse: quotes dropped, split at every comma, first four pieces as they are."""
     parsed = parse_split_line(decode_utf8(F.col("msg_value")))
@@ -71,13 +80,12 @@ def parse_failure_reason(line: F.Column, raw: F.Column) -> F.Column:
 
 def alert_parse_failures(df: DataFrame) -> DataFrame:
     """Distinct records whose line is not a full alert, with the line and first reason."""
-    records = dedupe_landed(df)
     line = decode_utf8(F.col("msg_value"))
-    judged = records.select(
+    judged = df.select(
         *RECORD_KEY,
         line.alias("line"),
         parse_failure_reason(line, F.col("msg_value")).alias("reason"),
-    )
+    ).dropDuplicates(list(RECORD_KEY))
     return judged.where(F.col("reason").isNotNull())
 
 
@@ -169,7 +177,7 @@ def code_burst_peaks(
 
 def alert_lines(df: DataFrame) -> DataFrame:
     """Parsed alerts with a time encoded back into keyed quoted lines (inverse of parsing)."""
-    alerts = parse_alerts(df, ["msg_key"]).where(F.col("timestamp").isNotNull())
+    alerts = alert_records(df, ["msg_key"]).where(F.col("timestamp").isNotNull())
     return alerts.select(
         decode_utf8(F.col("msg_key")).alias("key"),
         encode_line(F.col("timestamp"), F.col("level"), F.col("code"), F.col("message")).alias("value"),
@@ -182,7 +190,7 @@ def alert_lag_quantiles(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
     ``percentile_approx`` keeps a mergeable summary per task; with the default
     accuracy the rank error is at most n / 10000.
     """
-    alerts = parse_alerts(dedupe_landed(df), ["msg_time"]).where(F.col("timestamp").isNotNull())
+    alerts = alert_records(df, ["msg_time"]).where(F.col("timestamp").isNotNull())
     lag = (F.unix_micros("msg_time") - F.unix_micros("timestamp")) / F.lit(1e6)
     rows = alerts.select(utc_day(F.col("msg_time")).alias("day_utc"), lag.alias("lag"))
     quantiles = F.percentile_approx("lag", [0.5, 0.95, 0.99], accuracy)
@@ -209,9 +217,7 @@ def late_alerts(df: DataFrame, delay_seconds: int = 10, block_seconds: int = 60)
     a small per-block table carries the maximum of earlier blocks, and a window
     only runs inside one block.
     """
-    alerts = parse_alerts(dedupe_landed(df), [*RECORD_KEY, "msg_time"]).where(
-        F.col("timestamp").isNotNull()
-    )
+    alerts = alert_records(df, ["msg_time"]).where(F.col("timestamp").isNotNull())
     alerts = alerts.withColumn("block", F.floor(F.unix_seconds("msg_time") / F.lit(block_seconds)))
     block_max = alerts.groupBy("block").agg(F.max("timestamp").alias("block_max"))
     earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

@@ -10,12 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions.reading_messages import (
-    READING_FIELDS,
-    decoded_fields,
-    failure_reason,
-    message_document,
-)
+from meterflow.functions.reading_messages import READING_FIELDS, decode_messages
 from meterflow.functions.time import bucket_label, bucket_start, utc_day
 from meterflow.operators.landed import RECORD_KEY, dedupe_landed
 
@@ -28,8 +23,18 @@ OFFSET_BLOCK = 1 << 20
 
 def with_decoded(df: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """``keep`` columns followed by the seven decoded reading fields."""
-    doc = message_document(F.col("msg_value"))
-    return df.select(*keep, *decoded_fields(doc))
+    return decode_messages(df, keep)
+
+
+def decoded_records(df: DataFrame, keep: list[str] | tuple[str, ...] = (), with_reason: bool = False) -> DataFrame:
+    """One decoded row per distinct record: record key, ``keep`` columns, the seven fields.
+
+    Messages are decoded before copies are dropped: the shuffle then carries
+    the decoded fields instead of the raw JSON, and later filters on decoded
+    fields stop at the de-duplication instead of re-parsing the payload.
+    """
+    decoded = decode_messages(df, [*RECORD_KEY, *keep], with_reason=with_reason)
+    return decoded.dropDuplicates(list(RECORD_KEY))
 
 
 def decode_readings(df: DataFrame) -> DataFrame:
@@ -37,29 +42,22 @@ def decode_readings(df: DataFrame) -> DataFrame:
     return with_decoded(df)
 
 
-def with_failure_reason(df: DataFrame) -> DataFrame:
-    """Adds ``reason``: why the message does not decode cleanly, NULL when it does."""
-    doc = message_document(F.col("msg_value"))
-    return df.withColumn("reason", failure_reason(F.col("msg_value"), doc))
-
-
 def decode_failures(df: DataFrame) -> DataFrame:
     """One row per distinct failing record with its first failure reason."""
-    judged = with_failure_reason(dedupe_landed(df))
+    judged = decoded_records(df, ["msg_key"], with_reason=True)
     return judged.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "msg_key", "reason")
 
 
-def split_by_quality(df: DataFrame) -> DataFrame:
+def split_by_quality(df: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Every record on one side: quarantined with a reason, or clean with decoded fields."""
-    doc = message_document(F.col("msg_value"))
-    reason = failure_reason(F.col("msg_value"), doc)
-    fields = [F.when(reason.isNull(), c).alias(n) for c, n in zip(decoded_fields(doc), READING_FIELDS)]
-    return df.select(*RECORD_KEY, reason.alias("reason"), *fields)
+    judged = decode_messages(df, [*RECORD_KEY, *keep], with_reason=True)
+    fields = [F.when(F.col("reason").isNull(), F.col(n)).alias(n) for n in READING_FIELDS]
+    return judged.select(*RECORD_KEY, *keep, "reason", *fields)
 
 
 def reading_volumes(df: DataFrame) -> DataFrame:
     """Per record: meter, period start and raw plus converted volume (NULL if either is)."""
-    decoded = with_decoded(dedupe_landed(df), RECORD_KEY)
+    decoded = decoded_records(df)
     return decoded.select(
         *RECORD_KEY,
         "num_pce",
@@ -102,17 +100,17 @@ def volume_window_totals(decoded: DataFrame, time_column: str = "msg_time", seco
 
 def window_totals(df: DataFrame, seconds: int = TOTALS_WINDOW_SECONDS) -> DataFrame:
     """5-second send-time window totals per meter from the landed reading topic, each record once."""
-    return volume_window_totals(with_decoded(dedupe_landed(df), ["msg_time"]), "msg_time", seconds)
+    return volume_window_totals(decoded_records(df, ["msg_time"]), "msg_time", seconds)
 
 
 def daily_volume_totals(df: DataFrame) -> DataFrame:
     """Daily volume per meter from the landed reading topic, each record once."""
-    return daily_totals(with_decoded(dedupe_landed(df)))
+    return daily_totals(decoded_records(df))
 
 
 def meter_volume_totals(df: DataFrame) -> DataFrame:
     """Per meter: record count, total volume, span of period starts and last send time."""
-    decoded = with_decoded(dedupe_landed(df), ["msg_time"]).where(F.col("num_pce").isNotNull())
+    decoded = decoded_records(df, ["msg_time"]).where(F.col("num_pce").isNotNull())
     return decoded.groupBy("num_pce").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(F.col("volume_brut") + F.col("volume_converti")).alias("total_volume"),

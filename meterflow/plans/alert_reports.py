@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.operators import alerts as ops
-from meterflow.operators.landed import dedupe_landed
+from meterflow.operators.landed import RECORD_KEY
 from meterflow.plans.workspace import work_folder
 from meterflow.sinks.keyvalue import KeyValueFolder, Target, write_key_values
 from meterflow.sources.tables import read_table
@@ -13,18 +13,26 @@ from meterflow.sources.tables import read_table
 ALERT_TABLE = "alert_events"
 
 
-def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dedupe_landed(read_table(spark, tables_dir, ALERT_TABLE))
+def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, ALERT_TABLE)
+
+
+def _alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.alert_records(_landed(spark, tables_dir))
+
+
+def _split_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.parse_alerts_split(_landed(spark, tables_dir)).dropDuplicates(list(RECORD_KEY))
 
 
 def parse_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct alert record parsed quote-aware into time, level, code and message."""
-    return ops.parse_alerts(_records(spark, tables_dir))
+    return _alerts(spark, tables_dir)
 
 
 def parse_alerts_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct alert record parsed the legacy way (quotes dropped, split at commas)."""
-    return ops.parse_alerts_split(_records(spark, tables_dir))
+    return _split_alerts(spark, tables_dir)
 
 
 def alert_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,32 +42,32 @@ def alert_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def critical_alerts_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Critical-alert payloads from the legacy parser (leading spaces, cut messages)."""
-    return ops.critical_alerts(ops.parse_alerts_split(_records(spark, tables_dir)))
+    return ops.critical_alerts(_split_alerts(spark, tables_dir))
 
 
 def critical_alerts_iso(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Critical-alert payloads with readable UTC times."""
-    return ops.critical_alerts_iso(ops.parse_alerts(_records(spark, tables_dir)))
+    return ops.critical_alerts_iso(_alerts(spark, tables_dir))
 
 
 def high_volume_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes with more than two alerts in a 10-second window, every window included."""
-    return ops.high_volume_codes(ops.parse_alerts(_records(spark, tables_dir), ()))
+    return ops.high_volume_codes(_alerts(spark, tables_dir))
 
 
 def hourly_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts and critical alerts per UTC hour and code."""
-    return ops.hourly_code_counts(ops.parse_alerts(_records(spark, tables_dir), ()))
+    return ops.hourly_code_counts(_alerts(spark, tables_dir))
 
 
 def alert_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts per UTC day and normalised level."""
-    return ops.alert_level_counts(ops.parse_alerts(_records(spark, tables_dir), ()))
+    return ops.alert_level_counts(_alerts(spark, tables_dir))
 
 
 def code_burst_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per code: busiest 10-second window and how many windows pass the threshold."""
-    return ops.code_burst_peaks(ops.parse_alerts(_records(spark, tables_dir), ()))
+    return ops.code_burst_peaks(_alerts(spark, tables_dir))
 
 
 def alert_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +77,7 @@ def alert_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_alert_lines(spark: SparkSession, alerts: DataFrame, target: Target) -> None:
     """Encode landed alert records back into keyed lines and publish them."""
-    write_key_values(ops.alert_lines(dedupe_landed(alerts)), target)
+    write_key_values(ops.alert_lines(alerts), target)
 
 
 def alert_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

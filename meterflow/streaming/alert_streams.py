@@ -122,7 +122,9 @@ def start_hourly_code_counts(
     The grouping is on the alert hour without a watermark on it, so late alerts
     still count; landed copies are dropped within ``copy_window`` of send time.
     """
-    parsed = _parsed(dedupe_records(stream, copy_window), ()).where(F.col("timestamp").isNotNull())
+    parsed = dedupe_records(_parsed(stream, [*RECORD_KEY, "msg_time"]), copy_window).where(
+        F.col("timestamp").isNotNull()
+    )
     counts = parsed.groupBy(bucket_start(F.col("timestamp"), HOUR_SECONDS).alias("hour_start"), "code").agg(
         F.count(F.lit(1)).alias("alerts"), F.count_if(is_level(F.col("level"))).alias("critical")
     )

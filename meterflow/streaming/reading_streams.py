@@ -56,8 +56,7 @@ def start_volume_totals(
     rewrites the same rows. Windows accept records up to ``lateness`` behind
     the newest send time.
     """
-    records = dedupe_records(stream, copy_window)
-    decoded = with_decoded(records, ["msg_time"]).observe(
+    decoded = dedupe_records(with_decoded(stream, [*RECORD_KEY, "msg_time"]), copy_window).observe(
         "no_meter", F.count_if(F.col("num_pce").isNull()).alias("records")
     )
     timed = decoded.where(F.col("num_pce").isNotNull())
@@ -87,8 +86,7 @@ def start_daily_totals(
     No record is dropped for lateness: the grouping is on the period day, so a
     reading for any past day updates that day's total.
     """
-    records = dedupe_records(stream, copy_window)
-    decoded = with_decoded(records)
+    decoded = dedupe_records(with_decoded(stream, [*RECORD_KEY, "msg_time"]), copy_window)
     rows = decoded.where(F.col("num_pce").isNotNull() & F.col("date_debut_consommation").isNotNull())
     day = bucket_start(F.col("date_debut_consommation"), DAY_SECONDS)
     totals = rows.groupBy(day.alias("day"), F.col("num_pce").alias("pce")).agg(
@@ -160,8 +158,7 @@ def start_landing(
     The file sink commits each micro-batch once through its log, so a restart
     writes no record twice.
     """
-    records = dedupe_records(stream, copy_window)
-    decoded = with_decoded(records, [*RECORD_KEY, "msg_time"])
+    decoded = dedupe_records(with_decoded(stream, [*RECORD_KEY, "msg_time"]), copy_window)
     writer = (
         decoded.writeStream.format("parquet")
         .option("path", folder)
@@ -187,7 +184,7 @@ def start_quarantine_split(
     """
     from meterflow.functions.reading_messages import FAILURE_REASONS
 
-    judged = split_by_quality(dedupe_records(stream, copy_window)).observe(
+    judged = dedupe_records(split_by_quality(stream, ["msg_time"]), copy_window).drop("msg_time").observe(
         "quarantined", *[F.count_if(F.col("reason") == r).alias(r) for r in FAILURE_REASONS]
     )
 
@@ -243,8 +240,8 @@ def start_meter_latest(
     combined map-side). The table keeps the higher-ranked of stored and
     candidate rows, so replays and out-of-order batches converge.
     """
-    records = dedupe_records(stream, copy_window)
-    decoded = with_decoded(records, ["msg_time", "partition_no", "msg_offset"]).where(
+    records = dedupe_records(with_decoded(stream, [*RECORD_KEY, "msg_time"]), copy_window)
+    decoded = records.where(
         F.coalesce(F.col("num_pce") != "", F.lit(False))
     )
 
