@@ -9,7 +9,7 @@ reproduces what existing consumers of the alert topic received.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.time import parse_alert_time, utc_text
@@ -26,49 +26,50 @@ def decode_utf8(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
+def split_outside_quotes(line: Column) -> Column:
+    """Raw pieces of a line split at commas outside double quotes."""
+    return F.split(line, OUTSIDE_QUOTES_COMMA, -1)
+
+
+def clean_field(piece: Column) -> Column:
+    """One quote-aware field: spaces (U+0020 only) trimmed, one pair of enclosing
+    quotes removed, inner spaces trimmed, doubled quotes made single; empty is NULL."""
+    outer = F.btrim(piece, F.lit(" "))
+    is_quoted = (F.length(outer) >= 2) & outer.startswith('"') & outer.endswith('"')
+    inner = F.btrim(F.substring(outer, F.lit(2), F.length(outer) - 2), F.lit(" "))
+    text = F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(outer)
+    return F.when(text != "", text)
+
+
 def quoted_fields(line: Column) -> Column:
-    """Split a line at commas outside double quotes and clean each field.
+    """All quote-aware fields of a line as an array (see ``clean_field``)."""
+    return F.transform(split_outside_quotes(line), clean_field)
 
-    Each field loses surrounding spaces (U+0020 only), then one pair of
-    enclosing quotes, then the spaces inside them; a doubled quote inside a
-    quoted field stands for one quote; an empty field becomes NULL.
-    """
-    pieces = F.split(line, OUTSIDE_QUOTES_COMMA, -1)
-
-    def clean(piece: Column) -> Column:
-        outer = F.btrim(piece, F.lit(" "))
-        is_quoted = (F.length(outer) >= 2) & outer.startswith('"') & outer.endswith('"')
-        inner = F.btrim(F.substring(outer, 2, F.length(outer) - 2), F.lit(" "))
-        text = F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(outer)
-        return F.when(text != "", text)
-
-    return F.transform(pieces, clean)
-
-
-def parse_quoted_line(line: Column) -> Column:
-    """Quote-aware parse into a struct of timestamp, level, code, message and field count."""
-    fields = quoted_fields(line)
-    has_text = line.isNotNull() & (line != "")
-    return F.when(
-        has_text,
-        F.struct(
-            parse_alert_time(F.get(fields, 0)).alias("timestamp"),
-            F.get(fields, 1).alias("level"),
-            F.get(fields, 2).alias("code"),
-            F.get(fields, 3).alias("message"),
-            F.size(fields).alias("field_count"),
-        ),
-    )
 
+def parse_lines(df: DataFrame, keep: list[str] | tuple[str, ...] = (), value: str = "msg_value", legacy: bool = False) -> DataFrame:
+    """``keep`` columns plus ``timestamp, level, code, message`` parsed from a binary line column.
 
-def parse_split_line(line: Column) -> Column:
-    """Legacy parse: drop every quote, split at every comma, keep the first four pieces as is."""
-    pieces = F.split(F.translate(line, '"', ""), ",", -1)
-    return F.struct(
-        parse_alert_time(F.btrim(F.get(pieces, 0), F.lit(" "))).alias("timestamp"),
-        F.get(pieces, 1).alias("level"),
-        F.get(pieces, 2).alias("code"),
-        F.get(pieces, 3).alias("message"),
+    The quote-aware parser is the default; ``legacy=True`` drops every quote and
+    splits at every comma. Parsing runs as stacked projections (text, then
+    fields, then columns) so the line is split once per row however many
+    columns read the pieces. A NULL or empty line gives four NULLs (the legacy
+    parser keeps its piece count).
+    """
+    keep = list(keep)
+    text = df.select(*keep, decode_utf8(F.col(value)).alias("_line"))
+    if legacy:
+        pieces = text.select(*keep, F.split(F.translate("_line", '"', ""), ",", -1).alias("_f"))
+        fields = [F.btrim(F.get("_f", 0), F.lit(" "))] + [F.get("_f", i) for i in (1, 2, 3)]
+    else:
+        has_text = F.col("_line").isNotNull() & (F.col("_line") != "")
+        pieces = text.select(*keep, F.when(has_text, split_outside_quotes(F.col("_line"))).alias("_f"))
+        fields = [clean_field(F.get("_f", i)) for i in range(4)]
+    return pieces.select(
+        *keep,
+        parse_alert_time(fields[0]).alias("timestamp"),
+        fields[1].alias("level"),
+        fields[2].alias("code"),
+        fields[3].alias("message"),
     )
 
 

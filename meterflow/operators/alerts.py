@@ -18,10 +18,10 @@ from meterflow.functions.alert_lines import (
     is_level,
     normalized_level,
     null_text,
-    parse_quoted_line,
-    parse_split_line,
+    parse_lines,
     payload,
-    quoted_fields,
+    split_outside_quotes,
+    clean_field,
 )
 from meterflow.functions.time import (
     bucket_start,
@@ -45,8 +45,7 @@ def parse_alerts(df: DataFrame, keep: tuple[str, ...] | list[str] = RECORD_KEY)
 
     Works on batch and streaming input; ``keep`` columns are carried along.
     """
-    parsed = parse_quoted_line(decode_utf8(F.col("msg_value")))
-    return df.select(*keep, *[parsed[c].alias(c) for c in ALERT_COLUMNS])
+    return parse_lines(df, keep)
 
 
 def alert_records(df: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
@@ -60,32 +59,26 @@ def alert_records(df: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> Data
 
 def parse_alerts_split(df: DataFrame, keep: tuple[str, ...] | list[str] = RECORD_KEY) -> DataFrame:
     """Legacy parse: quotes dropped, split at every comma, first four pieces as they are."""
-    parsed = parse_split_line(decode_utf8(F.col("msg_value")))
-    return df.select(*keep, *[parsed[c].alias(c) for c in ALERT_COLUMNS])
-
-
-def parse_failure_reason(line: F.Column, raw: F.Column) -> F.Column:
-    """First reason a line does not parse into a full alert, NULL when it does."""
-    fields = quoted_fields(line)
-    count = F.size(fields)
-    first = F.get(fields, 0)
-    return (
-        F.when(raw.isNull(), F.lit("null_value"))
-        .when(F.coalesce(F.btrim(line, F.lit(" ")) == "", F.lit(True)), F.lit("empty"))
-        .when(count < 4, F.lit("missing_fields"))
-        .when(parse_alert_time(first).isNull(), F.lit("bad_time"))
-        .when(count > 4, F.lit("extra_fields"))
-    )
+    return parse_lines(df, keep, legacy=True)
 
 
 def alert_parse_failures(df: DataFrame) -> DataFrame:
-    """Distinct records whose line is not a full alert, with the line and first reason."""
-    line = decode_utf8(F.col("msg_value"))
-    judged = df.select(
-        *RECORD_KEY,
-        line.alias("line"),
-        parse_failure_reason(line, F.col("msg_value")).alias("reason"),
-    ).dropDuplicates(list(RECORD_KEY))
+    """Distinct records whose line is not a full alert, with the line and first reason.
+
+    Reasons, first match wins: ``null_value``, ``empty`` (only spaces),
+    ``missing_fields`` (fewer than four), ``bad_time``, ``extra_fields``.
+    """
+    lines = df.select(*RECORD_KEY, "msg_value", decode_utf8(F.col("msg_value")).alias("line"))
+    split = lines.select(*RECORD_KEY, "msg_value", "line", split_outside_quotes(F.col("line")).alias("_f"))
+    count = F.size("_f")
+    reason = (
+        F.when(F.col("msg_value").isNull(), F.lit("null_value"))
+        .when(F.coalesce(F.btrim("line", F.lit(" ")) == "", F.lit(True)), F.lit("empty"))
+        .when(count < 4, F.lit("missing_fields"))
+        .when(parse_alert_time(clean_field(F.get("_f", 0))).isNull(), F.lit("bad_time"))
+        .when(count > 4, F.lit("extra_fields"))
+    )
+    judged = split.select(*RECORD_KEY, "line", reason.alias("reason")).dropDuplicates(list(RECORD_KEY))
     return judged.where(F.col("reason").isNotNull())
 
 

@@ -62,7 +62,8 @@ def high_volume_stream(stream: DataFrame, threshold: int = ops.THRESHOLD) -> Dat
     emitted once, after the watermark passes its end, and alerts for closed
     windows are dropped. Landed copies are dropped while their window is open.
     """
-    parsed = _parsed(stream).where(F.col("timestamp").isNotNull()).withWatermark("timestamp", DELAY)
+    # Rows without a time fall out of the windowing itself (its own not-NULL filter).
+    parsed = _parsed(stream).withWatermark("timestamp", DELAY)
     unique = parsed.dropDuplicatesWithinWatermark(list(RECORD_KEY))
     counts = unique.groupBy(F.window("timestamp", WINDOW), "code").count().where(F.col("count") > threshold)
     return counts.select(
