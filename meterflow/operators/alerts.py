@@ -8,7 +8,7 @@ Reports that speak of records first reduce landed copies to one row per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.alert_lines import (
@@ -31,7 +31,8 @@ from meterflow.functions.time import (
     utc_day,
     utc_text,
 )
-from meterflow.operators.landed import RECORD_KEY, dedupe_landed
+from meterflow.operators.landed import RECORD_KEY
+from meterflow.operators.scans import max_before
 
 ALERT_COLUMNS = ("timestamp", "level", "code", "message")
 # Defaults of the alert job: 10-second windows, codes seen more than twice.
@@ -200,25 +201,19 @@ def alert_lag_quantiles(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def late_alerts(df: DataFrame, delay_seconds: int = 10, block_seconds: int = 60) -> DataFrame:
+def late_alerts(df: DataFrame, delay_seconds: int = 10) -> DataFrame:
     """Alerts a watermark of ``delay_seconds`` would drop as late, arrivals taken one by one.
 
-    Records arrive in broker-time order (then partition and offset). When a
-    record arrives, the watermark is the greatest alert time seen so far minus
-    the delay; a record whose alert time is below it is late for the windowed
-    counts. The running maximum is a parallel scan over blocks of broker time:
-    a small per-block table carries the maximum of earlier blocks, and a window
-    only runs inside one block.
+    Records arrive in broker-time order (then partition, offset and topic).
+    When a record arrives, the watermark is the greatest alert time seen so far
+    minus the delay; a record whose alert time is below it is late for the
+    windowed counts. The running maximum is a range-partitioned parallel scan,
+    so a burst of arrivals is spread over many tasks.
     """
     alerts = alert_records(df, ["msg_time"]).where(F.col("timestamp").isNotNull())
-    alerts = alerts.withColumn("block", F.floor(F.unix_seconds("msg_time") / F.lit(block_seconds)))
-    block_max = alerts.groupBy("block").agg(F.max("timestamp").alias("block_max"))
-    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = block_max.select("block", F.max("block_max").over(earlier).alias("carry"))
     arrival = ["msg_time", "partition_no", "msg_offset", "topic"]
-    inside = Window.partitionBy("block").orderBy(*arrival).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = alerts.withColumn("local", F.max("timestamp").over(inside)).join(carry, "block", "left")
-    watermark = shift_seconds(F.greatest(F.col("local"), F.col("carry")), -delay_seconds)
+    scanned = max_before(alerts, "timestamp", arrival, out="seen")
+    watermark = shift_seconds(F.col("seen"), -delay_seconds)
     return scanned.withColumn("watermark", watermark).where(F.col("timestamp") < F.col("watermark")).select(
         *RECORD_KEY,
         "msg_time",

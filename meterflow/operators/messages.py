@@ -7,18 +7,17 @@ reduce landed copies to one row per (topic, partition, offset).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.reading_messages import READING_FIELDS, decode_messages
 from meterflow.functions.time import bucket_label, bucket_start, utc_day
 from meterflow.operators.landed import RECORD_KEY, dedupe_landed
+from meterflow.operators.scans import max_before
 
 DAY_SECONDS = 86_400
 # The streaming totals job sums volumes in 5-second windows.
 TOTALS_WINDOW_SECONDS = 5
-# Offsets per block when a partition's running maximum is computed in parallel.
-OFFSET_BLOCK = 1 << 20
 
 
 def with_decoded(df: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -120,32 +119,17 @@ def meter_volume_totals(df: DataFrame) -> DataFrame:
     )
 
 
-def late_reading_records(df: DataFrame, delay_seconds: int = 5, block: int = OFFSET_BLOCK) -> DataFrame:
+def late_reading_records(df: DataFrame, delay_seconds: int = 5) -> DataFrame:
     """Records sent more than ``delay_seconds`` behind an earlier record of their partition.
 
     ``lead`` is the greatest send time among records of the same topic
     partition with a smaller offset. A topic partition can hold a large share
-    of all records, so the running maximum is computed as a parallel scan:
-    offsets are cut into blocks, each block gets the maximum of all earlier
-    blocks from a small per-block table, and a window runs only inside a block.
+    of all records, so the running maximum is a range-partitioned parallel scan
+    (``meterflow.operators.scans.max_before``), not one window per partition.
     """
-    records = dedupe_landed(df).select(*RECORD_KEY, "msg_time").withColumn(
-        "block", F.floor(F.col("msg_offset") / F.lit(block))
-    )
-    part = ["topic", "partition_no"]
-    block_max = records.groupBy(*part, "block").agg(F.max("msg_time").alias("block_max"))
-    before = Window.partitionBy(*part).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = block_max.select(*part, "block", F.max("block_max").over(before).alias("carry"))
-    inside = (
-        Window.partitionBy(*part, "block")
-        .orderBy("msg_offset")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    scanned = records.withColumn("local", F.max("msg_time").over(inside)).join(
-        carry, [*part, "block"], "left"
-    )
-    lead = F.greatest(F.col("local"), F.col("carry"))
-    behind_us = F.unix_micros(lead) - F.unix_micros(F.col("msg_time"))
+    records = dedupe_landed(df).select(*RECORD_KEY, "msg_time")
+    scanned = max_before(records, "msg_time", ["msg_offset"], ["topic", "partition_no"], out="lead")
+    behind_us = F.unix_micros("lead") - F.unix_micros("msg_time")
     return scanned.where(behind_us > F.lit(delay_seconds * 1_000_000)).select(
         *RECORD_KEY,
         "msg_time",

@@ -65,7 +65,7 @@ def test_late_records_within_a_partition(spark):
     rows = [(b"k", GOOD, "t", 0, i, base + dt.timedelta(seconds=s), 0) for i, s in enumerate([0, 10, 4, 11, 3])]
     rows.append((b"k", GOOD, "t", 1, 0, base, 0))
     df = spark.createDataFrame(rows, landed(spark, []).schema)
-    late = {r.msg_offset: r.behind_ms for r in ops.late_reading_records(df, block=2).collect()}
+    late = {r.msg_offset: r.behind_ms for r in ops.late_reading_records(df).collect()}
     assert late == {2: 6000, 4: 8000}
 
 
