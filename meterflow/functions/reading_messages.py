@@ -1,6 +1,6 @@
 """Reading message codec: one reading as a JSON object, keyed by meter number.
 
-Decoding is strict about types so that a message can be judged field by field:
+Decoding is strict about types so that a message can be assessed field by field:
 ``num_pce`` must be a JSON string, the four measures JSON numbers (a quoted
 number is the wrong type) and the two dates text shaped
 ``yyyy-MM-ddTHH:mm:ss.SSSZ``. A wrong or missing field decodes to NULL while

@@ -79,8 +79,8 @@ def alert_parse_failures(df: DataFrame) -> DataFrame:
         .when(parse_alert_time(clean_field(F.get("_f", 0))).isNull(), F.lit("bad_time"))
         .when(count > 4, F.lit("extra_fields"))
     )
-    judged = split.select(*RECORD_KEY, "line", reason.alias("reason")).dropDuplicates(list(RECORD_KEY))
-    return judged.where(F.col("reason").isNotNull())
+    assessed = split.select(*RECORD_KEY, "line", reason.alias("reason")).dropDuplicates(list(RECORD_KEY))
+    return assessed.where(F.col("reason").isNotNull())
 
 
 def critical_payloads(alerts: DataFrame, time_text: F.Column, keep=RECORD_KEY) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Steps over reading messages: decode, judge, and total the landed reading topic.
+"""Steps over reading messages: decode, check, and total the landed reading topic.
 
 Input is a landed topic table (see ``meterflow.operators.landed``) whose
 ``msg_value`` holds one reading as JSON. Reports that speak of records first
@@ -43,15 +43,15 @@ def decode_readings(df: DataFrame) -> DataFrame:
 
 def decode_failures(df: DataFrame) -> DataFrame:
     """One row per distinct failing record with its first failure reason."""
-    judged = decoded_records(df, ["msg_key"], with_reason=True)
-    return judged.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "msg_key", "reason")
+    assessed = decoded_records(df, ["msg_key"], with_reason=True)
+    return assessed.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "msg_key", "reason")
 
 
 def split_by_quality(df: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Every record on one side: quarantined with a reason, or clean with decoded fields."""
-    judged = decode_messages(df, [*RECORD_KEY, *keep], with_reason=True)
+    assessed = decode_messages(df, [*RECORD_KEY, *keep], with_reason=True)
     fields = [F.when(F.col("reason").isNull(), F.col(n)).alias(n) for n in READING_FIELDS]
-    return judged.select(*RECORD_KEY, *keep, "reason", *fields)
+    return assessed.select(*RECORD_KEY, *keep, "reason", *fields)
 
 
 def reading_volumes(df: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ WITH rec AS (
                     ELSE trim(x, ' ') END, '')
             FOR x IN regexp_extract_all(try(decode(msg_value)), '(?:^|,)( *"(?:[^"]|"")*" *|[^,]*)', 1)] AS fields
     FROM rec
-), judged AS (
+), assessed AS (
     SELECT topic, partition_no, msg_offset, line,
            CASE WHEN msg_value IS NULL THEN 'null_value'
                 WHEN coalesce(trim(line, ' ') = '', true) THEN 'empty'
@@ -20,4 +20,4 @@ WITH rec AS (
            END AS reason
     FROM split
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM assessed WHERE reason IS NOT NULL

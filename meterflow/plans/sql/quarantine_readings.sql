@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT *,
            CASE WHEN NOT coalesce(regexp_full_match(num_pce, '[0-9]{14}') AND NOT regexp_full_match(num_pce, '0+'), false) THEN 'meter'
                 WHEN coalesce(try_strptime(date_debut_consommation, '%d/%m/%Y %H:%M'),
@@ -9,4 +9,4 @@ WITH judged AS (
            END AS reason
     FROM meter_readings
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM assessed WHERE reason IS NOT NULL

@@ -19,7 +19,7 @@ WITH rec AS (
            CASE WHEN json_type(doc, '$.energie') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN CAST(json_extract(doc, '$.energie') AS DOUBLE) END AS energie
     FROM docs
 )
-, judged AS (
+, assessed AS (
     SELECT *,
            CASE WHEN msg_value IS NULL THEN 'null_value'
                 WHEN text IS NULL THEN 'not_utf8'
@@ -42,4 +42,4 @@ SELECT topic, partition_no, msg_offset, reason,
        CASE WHEN reason IS NULL THEN volume_brut END AS volume_brut,
        CASE WHEN reason IS NULL THEN volume_converti END AS volume_converti,
        CASE WHEN reason IS NULL THEN energie END AS energie
-FROM judged
+FROM assessed

@@ -184,7 +184,7 @@ def start_quarantine_split(
     """
     from meterflow.functions.reading_messages import FAILURE_REASONS
 
-    judged = dedupe_records(split_by_quality(stream, ["msg_time"]), copy_window).drop("msg_time").observe(
+    assessed = dedupe_records(split_by_quality(stream, ["msg_time"]), copy_window).drop("msg_time").observe(
         "quarantined", *[F.count_if(F.col("reason") == r).alias(r) for r in FAILURE_REASONS]
     )
 
@@ -200,7 +200,7 @@ def start_quarantine_split(
         finally:
             batch.unpersist()
 
-    writer = judged.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    writer = assessed.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     return trigger.apply(writer.foreachBatch(write)).queryName("reading_quarantine").start()
 
 

@@ -14,7 +14,7 @@ TABLES = ("meter_readings", "reading_events", "alert_events", "meter_state", "vo
 SQL_DIR = Path(__file__).resolve().parent.parent / "meterflow" / "plans" / "sql"
 
 
-def oracle_sql(name: str) -> str:
+def sql_text(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 

@@ -17,7 +17,7 @@ from meterflow.streaming.alert_streams import start_high_volume_codes
 from meterflow.streaming.common import DRAIN, finish
 from meterflow.streaming.reading_streams import start_volume_totals, totals_table
 from tests.conftest import data_dir
-from tests.oracle import assert_same_rows, oracle_sql
+from tests.sqlcheck import assert_same_rows, sql_text
 
 ARROW_LANDED = pa.schema(
     [
@@ -95,7 +95,7 @@ def test_two_runs_on_one_checkpoint_equal_one_run(spark, scratch):
     events.where(F.col("msg_time") > middle).write.parquet(f"{source}/part=1")
     stream = spark.readStream.schema(LANDED_RECORD).option("recursiveFileLookup", "true").parquet(source)
     finish(start_volume_totals(stream, table, checkpoint, trigger=DRAIN))
-    assert_same_rows(table.read(spark), tables, oracle_sql("stream_volume_totals_job"))
+    assert_same_rows(table.read(spark), tables, sql_text("stream_volume_totals_job"))
 
 
 def test_replayed_batch_leaves_table_unchanged(spark, scratch):
