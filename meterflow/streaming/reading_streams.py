@@ -111,6 +111,7 @@ def start_complete_totals(
     checkpoint: str,
     processing_time: bool,
     trigger: Trigger = Trigger(),
+    copy_window: str | None = DEFAULT_COPY_WINDOW,
 ) -> StreamingQuery:
     """Window totals in complete mode, every trigger appending every window so far to a store.
 
@@ -120,7 +121,8 @@ def start_complete_totals(
     micro-batch runs instead of the send time. Each batch writes its own folder,
     so a replayed batch does not insert twice; ids are ``batch << 32 | row``.
     """
-    decoded = with_decoded(stream, ["msg_time"]).where(F.col("num_pce").isNotNull())
+    records = dedupe_records(with_decoded(stream, [*RECORD_KEY, "msg_time"]), copy_window)
+    decoded = records.where(F.col("num_pce").isNotNull())
     if processing_time:
         decoded = decoded.withColumn("msg_time", F.current_timestamp())
     totals = decoded.groupBy(F.window("msg_time", TOTALS_WINDOW), F.col("num_pce").alias("pce")).agg(
