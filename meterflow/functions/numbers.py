@@ -26,8 +26,8 @@ def measure_out_of_range(value: Column) -> Column:
 
 
 def integer_key(text: Column) -> Column:
-    """The text as a signed 64-bit integer when it is only digits (spaces around allowed)."""
-    trimmed = F.trim(text)
+    """The text as a signed 64-bit integer when it is only digits (white space around allowed)."""
+    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
     return F.when(trimmed.rlike(INTEGER_KEY_REGEX), trimmed.try_cast("bigint"))
 
 

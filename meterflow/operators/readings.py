@@ -60,9 +60,10 @@ def _latest(df: DataFrame, keys: list[str], order: list[Column], columns: list[s
     map-side before the shuffle and a hot key never gathers in one task. In a
     struct comparison NULL sorts lowest and ``false`` below ``true``.
     """
-    ranked = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in columns])
+    carried = [c for c in columns if c not in keys]
+    ranked = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in carried])
     best = df.groupBy(*keys).agg(F.max(ranked).alias("_best"))
-    return best.select(*[F.col(f"_best.{c}").alias(c) for c in columns])
+    return best.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in columns])
 
 
 def revision_time(df: DataFrame) -> Column:

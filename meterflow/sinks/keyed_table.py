@@ -66,5 +66,16 @@ class KeyedTable:
         winners = log.groupBy(*self.keys).agg(best.alias("_best"))
         return winners.select(*self.keys, *[F.col(f"_best.{c}").alias(c) for c in self.columns])
 
+    def snapshot_to(self, spark: SparkSession, path: str) -> "KeyedTable":
+        """Write the current rows as the base of a new table at ``path`` and return it.
+
+        Readers of the new table scan one row per key instead of every merge so
+        far; switch writers to it between micro-batches. Nothing is removed
+        from the old table.
+        """
+        fresh = KeyedTable(path, self.keys, self.columns, self.rank)
+        fresh.write_base(self.read(spark))
+        return fresh
+
     def _empty_schema(self, spark: SparkSession) -> str:
         return ", ".join(f"`{c}` string" for c in (*self.keys, *self.columns))

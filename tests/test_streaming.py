@@ -106,3 +106,12 @@ def test_replayed_batch_leaves_table_unchanged(spark, scratch):
     before = sorted(map(tuple, table.read(spark).collect()))
     write(spark.createDataFrame([("a", 5.0)], "k string, v double"), 1)
     assert sorted(map(tuple, table.read(spark).collect())) == before == [("a", 5.0), ("b", 2.0)]
+
+
+def test_snapshot_keeps_current_rows(spark, scratch):
+    table = KeyedTable(f"{scratch}/t", ("k",), ("v",))
+    table.merge(spark.createDataFrame([("a", 1.0), ("b", 2.0)], "k string, v double"), 0)
+    table.merge(spark.createDataFrame([("a", 3.0)], "k string, v double"), 1)
+    fresh = table.snapshot_to(spark, f"{scratch}/t2")
+    fresh.merge(spark.createDataFrame([("b", 4.0)], "k string, v double"), 2)
+    assert sorted(map(tuple, fresh.read(spark).collect())) == [("a", 3.0), ("b", 4.0)]
