@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.validate import is_hex_id
 
-# Buckets used to number rows densely without a single global sort.
+# Fewest buckets used to number rows densely without a single global sort.
 SERIAL_BUCKETS = 256
 
 
@@ -26,7 +26,7 @@ def validate_hex_ids(df: DataFrame, column: str = "candidate") -> DataFrame:
     return df.withColumn("valid", is_hex_id(F.col(column)))
 
 
-def dense_serials(df: DataFrame, order: list[Column], first: Column, buckets: int = SERIAL_BUCKETS) -> DataFrame:
+def dense_serials(df: DataFrame, order: list[Column], first: Column, buckets: int | None = None) -> DataFrame:
     """Adds ``serial``: distinct consecutive numbers from ``first``, deterministic for the same rows.
 
     Rows are hashed into buckets by their ordering values; a tiny table of bucket
@@ -35,6 +35,9 @@ def dense_serials(df: DataFrame, order: list[Column], first: Column, buckets: in
     row uniquely for the numbering to be repeatable; ``first`` may refer to a
     one-row column joined beforehand.
     """
+    if buckets is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = max(SERIAL_BUCKETS, 4 * partitions)
     hashed = df.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
     sizes = hashed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -55,16 +55,17 @@ def start_critical_alerts(
     return trigger.apply(writer.foreachBatch(publish)).queryName("critical_alerts").start()
 
 
-def high_volume_stream(stream: DataFrame, threshold: int = ops.THRESHOLD) -> DataFrame:
+def high_volume_stream(stream: DataFrame, threshold: int = ops.THRESHOLD, drop_copies: bool = True) -> DataFrame:
     """Closed 10-second windows whose code has more than ``threshold`` alerts (append mode).
 
     The watermark trails the newest alert time by 10 seconds; a window is
     emitted once, after the watermark passes its end, and alerts for closed
-    windows are dropped. Landed copies are dropped while their window is open.
+    windows are dropped. Landed copies are dropped while their window is open;
+    a Kafka source delivers each offset once, so ``drop_copies=False`` saves that state.
     """
     # Rows without a time fall out of the windowing itself (its own not-NULL filter).
     parsed = _parsed(stream).withWatermark("timestamp", DELAY)
-    unique = parsed.dropDuplicatesWithinWatermark(list(RECORD_KEY))
+    unique = parsed.dropDuplicatesWithinWatermark(list(RECORD_KEY)) if drop_copies else parsed
     counts = unique.groupBy(F.window("timestamp", WINDOW), "code").count().where(F.col("count") > threshold)
     return counts.select(
         F.col("window.start").alias("window_start"),
