@@ -115,3 +115,56 @@ def test_snapshot_keeps_current_rows(spark, scratch):
     fresh = table.snapshot_to(spark, f"{scratch}/t2")
     fresh.merge(spark.createDataFrame([("b", 4.0)], "k string, v double"), 2)
     assert sorted(map(tuple, fresh.read(spark).collect())) == [("a", 3.0), ("b", 4.0)]
+
+
+def _split_runs(spark, scratch, table_name):
+    """Landed table split by send time into two folders; returns a factory of streams over what has landed."""
+    tables = data_dir("sf0.001")
+    events = spark.read.parquet(f"{tables}/{table_name}.parquet")
+    middle = events.select(F.percentile_approx("msg_time", 0.5)).collect()[0][0]
+    source = f"{scratch}/in"
+
+    def land(part: int) -> None:
+        rows = events.where(F.col("msg_time") <= middle) if part == 0 else events.where(F.col("msg_time") > middle)
+        rows.write.parquet(f"{source}/part={part}")
+
+    def stream():
+        return spark.readStream.schema(LANDED_RECORD).option("recursiveFileLookup", "true").parquet(source)
+
+    return tables, land, stream
+
+
+def test_daily_totals_resume_across_runs(spark, scratch):
+    from meterflow.streaming.reading_streams import start_daily_totals
+
+    tables, land, stream = _split_runs(spark, scratch, "reading_events")
+    table, checkpoint = totals_table(f"{scratch}/daily"), f"{scratch}/cp"
+    for part in (0, 1):
+        land(part)
+        finish(start_daily_totals(stream(), table, checkpoint, trigger=DRAIN))
+    assert_same_rows(table.read(spark), tables, sql_text("daily_volume_totals"))
+
+
+def test_hourly_counts_resume_across_runs(spark, scratch):
+    from meterflow.streaming.alert_streams import hourly_counts_table, start_hourly_code_counts
+
+    tables, land, stream = _split_runs(spark, scratch, "alert_events")
+    table, checkpoint = hourly_counts_table(f"{scratch}/hourly"), f"{scratch}/cp"
+    for part in (0, 1):
+        land(part)
+        finish(start_hourly_code_counts(stream(), table, checkpoint, trigger=DRAIN))
+    assert_same_rows(table.read(spark), tables, sql_text("hourly_code_counts"))
+
+
+def test_meter_latest_resumes_across_runs(spark, scratch):
+    from meterflow.streaming.reading_streams import meter_table, seed_meter_table, start_meter_latest
+
+    tables, land, stream = _split_runs(spark, scratch, "reading_events")
+    table, checkpoint = meter_table(f"{scratch}/meters"), f"{scratch}/cp"
+    seed_meter_table(table, spark.read.parquet(f"{tables}/meter_state.parquet"))
+    for part in (0, 1):
+        land(part)
+        finish(start_meter_latest(stream(), table, checkpoint, trigger=DRAIN))
+    result = table.read(spark).select("num_pce", "arf_type_releve", "date_debut_consommation",
+                                      "date_fin_consommation", "volume_brut", "volume_converti", "energie")
+    assert_same_rows(result, tables, sql_text("stream_meter_latest"))
