@@ -17,6 +17,7 @@ from meterflow.functions.time import (
     bucket_start,
     parse_export_date,
     parse_iso_offset,
+    utc_day,
 )
 from meterflow.functions.validate import is_meter_number
 
@@ -171,3 +172,19 @@ def export_daily_volume_totals(df: DataFrame) -> DataFrame:
         "pce",
         "total_volume",
     )
+
+
+def monthly_consumption(normalized: DataFrame) -> DataFrame:
+    """Consumption per meter and UTC calendar month of the period start, revisions resolved.
+
+    Summing the raw export counts a revised period once per revision; this keeps
+    only the latest revision of each meter's period first. Rows without a meter
+    or a parsable start are left out. Measures are the two-decimal values.
+    """
+    latest = latest_revision_per_period(normalized)
+    rows = latest.where(F.col("num_pce").isNotNull() & F.col("date_debut_consommation").isNotNull())
+    month = F.trunc(utc_day(F.col("date_debut_consommation")), "month")
+    return rows.groupBy(month.alias("month_utc"), "num_pce").agg(
+        F.count(F.lit(1)).alias("periods"),
+        *[F.sum(c).alias(c) for c in MEASURE_COLUMNS],
+    )

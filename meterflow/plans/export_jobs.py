@@ -190,3 +190,8 @@ def reading_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_daily_volume_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volume per meter and UTC day of the period start, over the whole export."""
     return ops.export_daily_volume_totals(_export(spark, tables_dir))
+
+
+def monthly_meter_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter and month: periods read and summed measures, latest revisions only."""
+    return ops.monthly_consumption(ops.normalize_readings(_export(spark, tables_dir)))
