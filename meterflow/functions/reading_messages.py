@@ -34,7 +34,8 @@ READING_FIELDS = (
     "energie",
 )
 MESSAGE_DATE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
-NUMERIC_VARIANT_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+# Variant type names of JSON numbers (decimals carry their precision, e.g. DECIMAL(4,2)).
+NUMERIC_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 # Reasons a message fails to decode, in the order they are checked.
 FAILURE_REASONS = ("null_value", "not_utf8", "not_json", "no_meter", "bad_field")
@@ -55,7 +56,8 @@ def decode_messages(
     raw = df.select(*keep, F.col(value).alias("_raw"))
     text = raw.select(*keep, "_raw", decode_utf8(F.col("_raw")).alias("_text"))
     parsed = text.select(*keep, "_raw", "_text", F.try_parse_json("_text").alias("_parsed"))
-    is_object = F.schema_of_variant("_parsed").startswith("OBJECT") & F.rtrim("_text").endswith("}")
+    # A JSON text that parses and starts with "{" is an object; the closing "}" rules out trailing text.
+    is_object = F.col("_parsed").isNotNull() & F.ltrim("_text").startswith("{") & F.rtrim("_text").endswith("}")
     docs = parsed.select(*keep, "_raw", "_text", F.when(is_object, F.col("_parsed")).alias("_doc"))
     fields = docs.select(
         *keep,
@@ -98,7 +100,8 @@ def _kind(field: Column) -> Column:
 def _typed(name: str) -> Column:
     field, kind = F.col(f"_v_{name}"), F.col(f"_k_{name}")
     if name in NUMBER_FIELDS:
-        return F.when(kind.rlike(NUMERIC_VARIANT_TYPES), F.try_variant_get(field, "$", "double"))
+        is_number = kind.isin(*NUMERIC_VARIANT_TYPES) | kind.startswith("DECIMAL")
+        return F.when(is_number, F.variant_get(field, "$", "double"))
     text = F.when(kind == "STRING", F.variant_get(field, "$", "string"))
     if name in DATE_FIELDS:
         return parse_message_date(text)
