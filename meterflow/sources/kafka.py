@@ -56,3 +56,24 @@ def read_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     options = kafka_source_options(servers, topic, starting_offsets="earliest")
     options["endingOffsets"] = "latest"
     return as_landed(spark.read.format("kafka").options(**options).load())
+
+
+def read_reading_topic_stream(
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    max_offsets_per_trigger: int = DEFAULT_MAX_OFFSETS_PER_TRIGGER,
+) -> DataFrame:
+    """The reading topic replayed from the earliest offset, capped per micro-batch (200 by default)."""
+    return read_topic_stream(
+        spark,
+        servers=servers,
+        topic=topic,
+        starting_offsets="earliest",
+        max_offsets_per_trigger=max_offsets_per_trigger,
+    )
+
+
+def read_alert_topic_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+    """The alert topic from the latest offset, tolerating offsets lost to retention."""
+    return read_topic_stream(spark, servers=servers, topic=topic, fail_on_data_loss=False)

@@ -8,6 +8,8 @@ table once and return what the sinks received.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -96,11 +98,17 @@ def start_alert_routing(
     high_volume: Target,
     checkpoint_root: str,
     trigger: Trigger = Trigger(),
+    enrich: Callable[[DataFrame], DataFrame] | None = None,
 ) -> list[StreamingQuery]:
     """One alert stream feeding two independent outputs, each with its own checkpoint.
 
-    Call ``spark.streams.awaitAnyTermination()`` to stop when either output stops.
+    ``enrich`` may add or filter rows of the landed stream before both outputs
+    (it must keep the landed-record columns). Use
+    ``meterflow.streaming.common.run_until_any_stops`` to end the job when
+    either output stops.
     """
+    if enrich is not None:
+        stream = stream.transform(enrich)
     return [
         start_critical_alerts(stream, critical, f"{checkpoint_root}/critical", trigger),
         start_high_volume_codes(stream, high_volume, f"{checkpoint_root}/high_volume", trigger),

@@ -51,3 +51,19 @@ def finish(*queries: StreamingQuery) -> None:
         error = query.exception()
         if error is not None:
             raise RuntimeError(f"streaming query {query.name} failed: {error}")
+
+
+def run_until_any_stops(spark, queries: list[StreamingQuery]) -> None:
+    """Block until one of ``queries`` stops, then stop the others and re-raise any failure.
+
+    A job made of several outputs over one source ends as a whole: when one
+    output fails or is stopped, the others are stopped too.
+    """
+    try:
+        spark.streams.awaitAnyTermination()
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
+        spark.streams.resetTerminated()
+    finish(*queries)

@@ -168,3 +168,23 @@ def test_meter_latest_resumes_across_runs(spark, scratch):
     result = table.read(spark).select("num_pce", "arf_type_releve", "date_debut_consommation",
                                       "date_fin_consommation", "volume_brut", "volume_converti", "energie")
     assert_same_rows(result, tables, sql_text("stream_meter_latest"))
+
+
+def test_routing_ends_when_one_output_stops(spark, scratch):
+    from meterflow.streaming.alert_streams import start_alert_routing
+    from meterflow.streaming.common import run_until_any_stops
+
+    source = f"{scratch}/in"
+    os.makedirs(source)
+    write_batch(source, 0, alert_rows(0, [(1, "100"), (2, "100"), (3, "100"), (30, "100")]))
+    queries = start_alert_routing(
+        alert_stream(spark, source),
+        KeyValueFolder(f"{scratch}/critical"),
+        KeyValueFolder(f"{scratch}/high"),
+        f"{scratch}/cp",
+        enrich=lambda df: df.where(F.col("msg_offset") >= 0),
+    )
+    queries[0].processAllAvailable()
+    queries[0].stop()
+    run_until_any_stops(spark, queries)
+    assert not any(q.isActive for q in queries)
