@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.alert_lines import (
     ALERT_TIME_FORMAT,
+    CRITICAL_LEVEL,
     decode_utf8,
     encode_line,
     is_level,
@@ -83,6 +84,16 @@ def alert_parse_failures(df: DataFrame) -> DataFrame:
     return assessed.where(F.col("reason").isNotNull())
 
 
+def may_be_critical(df: DataFrame, level: str = CRITICAL_LEVEL) -> DataFrame:
+    """Landed records whose raw line mentions ``level`` in any case: a cheap, exact pre-filter.
+
+    A record whose parsed level normalises to ``level`` always contains it in
+    its upper-cased line, so dropping the others first loses nothing and keeps
+    non-critical alerts out of the de-duplication shuffle.
+    """
+    return df.where(F.upper(F.col("msg_value").cast("string")).contains(level.upper()))
+
+
 def critical_payloads(alerts: DataFrame, time_text: F.Column, keep=RECORD_KEY) -> DataFrame:
     """Critical alerts as ``<time>,<code>,<message>``; the level is left out, NULL prints ``null``."""
     return alerts.where(is_level(F.col("level"))).select(

@@ -42,12 +42,14 @@ def alert_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def critical_alerts_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Critical-alert payloads from the legacy parser (leading spaces, cut messages)."""
-    return ops.critical_alerts(_split_alerts(spark, tables_dir))
+    candidates = ops.may_be_critical(_landed(spark, tables_dir))
+    return ops.critical_alerts(ops.parse_alerts_split(candidates).dropDuplicates(list(RECORD_KEY)))
 
 
 def critical_alerts_iso(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Critical-alert payloads with readable UTC times."""
-    return ops.critical_alerts_iso(_alerts(spark, tables_dir))
+    candidates = ops.may_be_critical(_landed(spark, tables_dir))
+    return ops.critical_alerts_iso(ops.alert_records(candidates))
 
 
 def high_volume_codes(spark: SparkSession, tables_dir: str) -> DataFrame:

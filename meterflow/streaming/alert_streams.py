@@ -44,7 +44,7 @@ def start_critical_alerts(
     each offset once. Each batch replaces its own output folder when the
     target is a folder, so a replayed batch does not publish twice there.
     """
-    parsed = _parsed(stream)
+    parsed = _parsed(ops.may_be_critical(stream))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         rows = ops.critical_alerts(batch.dropDuplicates(list(RECORD_KEY)), ()).select("value")

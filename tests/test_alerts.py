@@ -75,3 +75,12 @@ def test_threshold_counts_and_peaks(spark):
     peaks = {r.code: (r.peak, r.peak_start, r.windows_over, r.alerts) for r in ops.code_burst_peaks(alerts).collect()}
     assert peaks["100"] == (3, dt.datetime(1970, 1, 1), 1, 4)
     assert peaks["200"] == (2, dt.datetime(1970, 1, 1), 0, 2)
+
+
+def test_critical_prefilter_loses_nothing(spark):
+    from tests.conftest import data_dir
+
+    landed_rows = spark.read.parquet(f"{data_dir('odd')}/alert_events.parquet")
+    plain = ops.critical_alerts_iso(ops.alert_records(landed_rows))
+    filtered = ops.critical_alerts_iso(ops.alert_records(ops.may_be_critical(landed_rows)))
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, filtered.collect()))
