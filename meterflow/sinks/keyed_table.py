@@ -26,14 +26,19 @@ BASE_BATCH = -1
 class KeyedTable:
     """``path`` of the table, its ``keys`` and value ``columns``.
 
-    ``rank`` lists expressions over the row's columns; per key, the row with the
-    greatest rank wins, then the row from the latest merge.
+    With ``additive=False`` each merge replaces rows: ``rank`` lists
+    expressions over the row's columns, and per key the row with the greatest
+    rank wins, then the row from the latest merge. With ``additive=True`` each
+    merge adds partial sums: a key's value is the sum of its partials (NULL when
+    all are NULL), so a streaming job can merge per-batch sums and keep no
+    aggregation state of its own.
     """
 
     path: str
     keys: tuple[str, ...]
     columns: tuple[str, ...]
     rank: tuple[str, ...] = field(default_factory=tuple)
+    additive: bool = False
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path.rstrip('/')}/batch={batch_id}"
@@ -61,6 +66,8 @@ class KeyedTable:
             log = spark.read.parquet(self.path)
         except AnalysisException:
             return spark.createDataFrame([], self._empty_schema(spark))
+        if self.additive:
+            return log.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.columns])
         ranks: list[Column] = [F.expr(r).alias(f"_r{i}") for i, r in enumerate(self.rank)]
         best = F.max(F.struct(*ranks, F.col("batch").alias("_batch"), *[F.col(c) for c in self.columns]))
         winners = log.groupBy(*self.keys).agg(best.alias("_best"))
@@ -73,7 +80,7 @@ class KeyedTable:
         far; switch writers to it between micro-batches. Nothing is removed
         from the old table.
         """
-        fresh = KeyedTable(path, self.keys, self.columns, self.rank)
+        fresh = KeyedTable(path, self.keys, self.columns, self.rank, self.additive)
         fresh.write_base(self.read(spark))
         return fresh
 

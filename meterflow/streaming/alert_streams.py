@@ -116,8 +116,13 @@ def start_alert_routing(
 
 
 def hourly_counts_table(path: str) -> KeyedTable:
-    """Hourly counts keyed on hour and code."""
-    return KeyedTable(path, ("hour_start", "code"), ("alerts", "critical", "above_threshold"))
+    """Hourly counts keyed on hour and code, merged as per-batch partial counts."""
+    return KeyedTable(path, ("hour_start", "code"), ("alerts", "critical"), additive=True)
+
+
+def hourly_counts_view(table: KeyedTable, spark: SparkSession) -> DataFrame:
+    """The hourly counts table with ``above_threshold`` (more than two alerts)."""
+    return table.read(spark).withColumn("above_threshold", F.col("alerts") > ops.THRESHOLD)
 
 
 def start_hourly_code_counts(
@@ -127,20 +132,23 @@ def start_hourly_code_counts(
     copy_window: str | None = DEFAULT_COPY_WINDOW,
     trigger: Trigger = Trigger(),
 ) -> StreamingQuery:
-    """Hourly alert and critical counts per code, merged into ``table`` as alerts arrive.
+    """Hourly alert and critical counts per code, merged into an additive ``table`` as alerts arrive.
 
-    The grouping is on the alert hour without a watermark on it, so late alerts
-    still count; landed copies are dropped within ``copy_window`` of send time.
+    Late alerts still count: each micro-batch counts its own alerts per hour
+    and code and merges the partial counts, so no aggregation state is kept;
+    landed copies are dropped within ``copy_window`` of send time.
     """
-    parsed = dedupe_records(_parsed(stream, [*RECORD_KEY, "msg_time"]), copy_window).where(
-        F.col("timestamp").isNotNull()
-    )
-    counts = parsed.groupBy(bucket_start(F.col("timestamp"), HOUR_SECONDS).alias("hour_start"), "code").agg(
-        F.count(F.lit(1)).alias("alerts"), F.count_if(is_level(F.col("level"))).alias("critical")
-    )
-    flagged = counts.withColumn("above_threshold", F.col("alerts") > ops.THRESHOLD)
-    writer = flagged.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return trigger.apply(writer.foreachBatch(table.foreach_batch())).queryName("hourly_code_counts").start()
+    parsed = dedupe_records(_parsed(stream, [*RECORD_KEY, "msg_time"]), copy_window)
+
+    def partial_counts(batch: DataFrame) -> DataFrame:
+        timed = batch.where(F.col("timestamp").isNotNull())
+        hour = bucket_start(F.col("timestamp"), HOUR_SECONDS)
+        return timed.groupBy(hour.alias("hour_start"), "code").agg(
+            F.count(F.lit(1)).alias("alerts"), F.count_if(is_level(F.col("level"))).alias("critical")
+        )
+
+    writer = parsed.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    return trigger.apply(writer.foreachBatch(table.foreach_batch(partial_counts))).queryName("hourly_code_counts").start()
 
 
 # ---- drained runs over a folder of landed tables -------------------------------------------
@@ -182,7 +190,7 @@ def stream_hourly_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     """Drain the alert topic into the hourly counts table and return it."""
     table = hourly_counts_table(work_folder(spark, "hourly_counts"))
     finish(start_hourly_code_counts(_source(spark, tables_dir), table, work_folder(spark, "cp"), trigger=DRAIN))
-    return table.read(spark)
+    return hourly_counts_view(table, spark)
 
 
 def stream_late_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

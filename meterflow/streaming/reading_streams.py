@@ -74,6 +74,11 @@ def start_volume_totals(
     return trigger.apply(writer.foreachBatch(table.foreach_batch())).queryName("volume_totals").start()
 
 
+def daily_totals_table(path: str) -> KeyedTable:
+    """Daily totals keyed on day label and meter, merged as per-batch partial sums."""
+    return KeyedTable(path, ("interval_timestamp", "pce"), ("total_volume",), additive=True)
+
+
 def start_daily_totals(
     stream: DataFrame,
     table: KeyedTable,
@@ -81,20 +86,25 @@ def start_daily_totals(
     copy_window: str | None = DEFAULT_COPY_WINDOW,
     trigger: Trigger = Trigger(),
 ) -> StreamingQuery:
-    """Daily totals per meter by reading period, merged into ``table`` as records arrive.
+    """Daily totals per meter by reading period, merged into an additive ``table`` as records arrive.
 
-    No record is dropped for lateness: the grouping is on the period day, so a
-    reading for any past day updates that day's total.
+    No record is dropped for lateness: a reading for any past day adds to that
+    day. Each micro-batch sums its own records and merges the partial sums, so
+    the query keeps no aggregation state (only the bounded state that drops
+    landed copies); a replayed batch rewrites the same partial sums.
     """
     decoded = dedupe_records(with_decoded(stream, [*RECORD_KEY, "msg_time"]), copy_window)
-    rows = decoded.where(F.col("num_pce").isNotNull() & F.col("date_debut_consommation").isNotNull())
-    day = bucket_start(F.col("date_debut_consommation"), DAY_SECONDS)
-    totals = rows.groupBy(day.alias("day"), F.col("num_pce").alias("pce")).agg(
-        F.sum(_volume(rows)).alias("total_volume")
-    )
-    labelled = daily_totals_label(totals)
-    writer = labelled.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return trigger.apply(writer.foreachBatch(table.foreach_batch())).queryName("daily_totals").start()
+
+    def partial_sums(batch: DataFrame) -> DataFrame:
+        rows = batch.where(F.col("num_pce").isNotNull() & F.col("date_debut_consommation").isNotNull())
+        day = bucket_start(F.col("date_debut_consommation"), DAY_SECONDS)
+        sums = rows.groupBy(day.alias("day"), F.col("num_pce").alias("pce")).agg(
+            F.sum(_volume(rows)).alias("total_volume")
+        )
+        return daily_totals_label(sums)
+
+    writer = decoded.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    return trigger.apply(writer.foreachBatch(table.foreach_batch(partial_sums))).queryName("daily_totals").start()
 
 
 def daily_totals_label(totals: DataFrame) -> DataFrame:
@@ -283,7 +293,7 @@ def stream_volume_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_daily_volume_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the reading topic into the daily totals table and return it."""
-    table = totals_table(work_folder(spark, "daily_totals"))
+    table = daily_totals_table(work_folder(spark, "daily_totals"))
     finish(start_daily_totals(_source(spark, tables_dir), table, work_folder(spark, "cp"), trigger=DRAIN))
     return table.read(spark)
 

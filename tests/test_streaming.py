@@ -135,10 +135,10 @@ def _split_runs(spark, scratch, table_name):
 
 
 def test_daily_totals_resume_across_runs(spark, scratch):
-    from meterflow.streaming.reading_streams import start_daily_totals
+    from meterflow.streaming.reading_streams import daily_totals_table, start_daily_totals
 
     tables, land, stream = _split_runs(spark, scratch, "reading_events")
-    table, checkpoint = totals_table(f"{scratch}/daily"), f"{scratch}/cp"
+    table, checkpoint = daily_totals_table(f"{scratch}/daily"), f"{scratch}/cp"
     for part in (0, 1):
         land(part)
         finish(start_daily_totals(stream(), table, checkpoint, trigger=DRAIN))
@@ -146,14 +146,14 @@ def test_daily_totals_resume_across_runs(spark, scratch):
 
 
 def test_hourly_counts_resume_across_runs(spark, scratch):
-    from meterflow.streaming.alert_streams import hourly_counts_table, start_hourly_code_counts
+    from meterflow.streaming.alert_streams import hourly_counts_table, hourly_counts_view, start_hourly_code_counts
 
     tables, land, stream = _split_runs(spark, scratch, "alert_events")
     table, checkpoint = hourly_counts_table(f"{scratch}/hourly"), f"{scratch}/cp"
     for part in (0, 1):
         land(part)
         finish(start_hourly_code_counts(stream(), table, checkpoint, trigger=DRAIN))
-    assert_same_rows(table.read(spark), tables, sql_text("hourly_code_counts"))
+    assert_same_rows(hourly_counts_view(table, spark), tables, sql_text("hourly_code_counts"))
 
 
 def test_meter_latest_resumes_across_runs(spark, scratch):
@@ -188,3 +188,12 @@ def test_routing_ends_when_one_output_stops(spark, scratch):
     queries[0].stop()
     run_until_any_stops(spark, queries)
     assert not any(q.isActive for q in queries)
+
+
+def test_additive_table_replay_adds_nothing(spark, scratch):
+    table = KeyedTable(f"{scratch}/t", ("k",), ("v",), additive=True)
+    write = table.foreach_batch()
+    write(spark.createDataFrame([("a", 1.0), ("b", None)], "k string, v double"), 0)
+    write(spark.createDataFrame([("a", 2.0), ("b", None)], "k string, v double"), 1)
+    write(spark.createDataFrame([("a", 2.0), ("b", None)], "k string, v double"), 1)
+    assert sorted(map(tuple, table.read(spark).collect())) == [("a", 3.0), ("b", None)]
