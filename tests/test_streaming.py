@@ -197,3 +197,20 @@ def test_additive_table_replay_adds_nothing(spark, scratch):
     write(spark.createDataFrame([("a", 2.0), ("b", None)], "k string, v double"), 1)
     write(spark.createDataFrame([("a", 2.0), ("b", None)], "k string, v double"), 1)
     assert sorted(map(tuple, table.read(spark).collect())) == [("a", 3.0), ("b", None)]
+
+
+def test_dropped_and_quarantined_records_are_counted(spark, scratch):
+    from meterflow.sources.tables import read_table_stream
+    from meterflow.streaming.reading_streams import start_quarantine_split
+
+    tables = data_dir("odd")
+    stream = read_table_stream(spark, tables, "reading_events")
+    totals = start_volume_totals(stream, totals_table(f"{scratch}/t"), f"{scratch}/cp1", trigger=DRAIN)
+    finish(totals)
+    dropped = sum(p.observedMetrics["no_meter"]["records"] for p in totals.recentProgress if "no_meter" in p.observedMetrics)
+    split = start_quarantine_split(stream, f"{scratch}/clean", f"{scratch}/bad", f"{scratch}/cp2", trigger=DRAIN)
+    finish(split)
+    metrics = [p.observedMetrics["quarantined"] for p in split.recentProgress if "quarantined" in p.observedMetrics]
+    quarantined = sum(sum(m.asDict().values()) for m in metrics)
+    assert quarantined == spark.read.parquet(f"{scratch}/bad").count() > 0
+    assert dropped > 0
