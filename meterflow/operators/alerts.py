@@ -221,9 +221,11 @@ def late_alerts(df: DataFrame, delay_seconds: int = 10) -> DataFrame:
     windowed counts. The running maximum is a range-partitioned parallel scan,
     so a burst of arrivals is spread over many tasks.
     """
-    alerts = alert_records(df, ["msg_time"]).where(F.col("timestamp").isNotNull())
+    # Landed copies agree on every column, so the scan drops them while it partitions.
+    alerts = parse_alerts(df, [*RECORD_KEY, "msg_time"])
     arrival = ["msg_time", "partition_no", "msg_offset", "topic"]
-    scanned = max_before(alerts, "timestamp", arrival, out="seen")
+    scanned = max_before(alerts, "timestamp", arrival, out="seen", distinct=True)
+    scanned = scanned.where(F.col("timestamp").isNotNull())
     watermark = shift_seconds(F.col("seen"), -delay_seconds)
     return scanned.withColumn("watermark", watermark).where(F.col("timestamp") < F.col("watermark")).select(
         *RECORD_KEY,

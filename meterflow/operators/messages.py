@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.reading_messages import READING_FIELDS, decode_messages
 from meterflow.functions.time import bucket_label, bucket_start, utc_day
-from meterflow.operators.landed import RECORD_KEY, dedupe_landed
+from meterflow.operators.landed import RECORD_KEY
 from meterflow.operators.scans import max_before
 
 DAY_SECONDS = 86_400
@@ -127,8 +127,8 @@ def late_reading_records(df: DataFrame, delay_seconds: int = 5) -> DataFrame:
     of all records, so the running maximum is a range-partitioned parallel scan
     (``meterflow.operators.scans.max_before``), not one window per partition.
     """
-    records = dedupe_landed(df).select(*RECORD_KEY, "msg_time")
-    scanned = max_before(records, "msg_time", ["msg_offset"], ["topic", "partition_no"], out="lead")
+    records = df.select(*RECORD_KEY, "msg_time")
+    scanned = max_before(records, "msg_time", ["msg_offset"], ["topic", "partition_no"], out="lead", distinct=True)
     behind_us = F.unix_micros("lead") - F.unix_micros("msg_time")
     return scanned.where(behind_us > F.lit(delay_seconds * 1_000_000)).select(
         *RECORD_KEY,

@@ -13,6 +13,7 @@ def max_before(
     groups: list[str] | tuple[str, ...] = (),
     out: str = "max_before",
     parts: int | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Adds ``out``: the greatest ``value`` among earlier rows of the same ``groups`` in ``order``.
 
@@ -22,12 +23,18 @@ def max_before(
     maximum; a small table of per-slice maxima, one row per slice and group,
     carries the maximum of all earlier slices into each slice. ``order`` must
     identify rows uniquely within a group for the result to be deterministic.
+    With ``distinct=True`` rows equal in ``groups + order`` are taken as copies
+    and one is kept; the range partitioning already clusters them, so this
+    costs no extra shuffle.
     """
     spark = df.sparkSession
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = list(groups)
     keys = [*groups, *order]
-    sliced = df.repartitionByRange(parts, *keys).withColumn("_slice", F.spark_partition_id())
+    ranged = df.repartitionByRange(parts, *keys)
+    if distinct:
+        ranged = ranged.dropDuplicates(keys)
+    sliced = ranged.withColumn("_slice", F.spark_partition_id())
     slice_max = sliced.groupBy("_slice", *groups).agg(F.max(value).alias("_slice_max"))
     earlier_slices = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carry = slice_max.select("_slice", *groups, F.max("_slice_max").over(earlier_slices).alias("_carry"))
