@@ -75,7 +75,7 @@ def alert_parse_failures(df: DataFrame) -> DataFrame:
     count = F.size("_f")
     reason = (
         F.when(F.col("msg_value").isNull(), F.lit("null_value"))
-        .when(F.coalesce(F.btrim("line", F.lit(" ")) == "", F.lit(True)), F.lit("empty"))
+        .when(F.coalesce(F.btrim("line", F.lit(" ")) == "", F.lit(False)), F.lit("empty"))
         .when(count < 4, F.lit("missing_fields"))
         .when(parse_alert_time(clean_field(F.get("_f", 0))).isNull(), F.lit("bad_time"))
         .when(count > 4, F.lit("extra_fields"))

@@ -12,7 +12,7 @@ WITH rec AS (
 ), assessed AS (
     SELECT topic, partition_no, msg_offset, line,
            CASE WHEN msg_value IS NULL THEN 'null_value'
-                WHEN coalesce(trim(line, ' ') = '', true) THEN 'empty'
+                WHEN coalesce(trim(line, ' ') = '', false) THEN 'empty'
                 WHEN len(fields) < 4 THEN 'missing_fields'
                 WHEN NOT coalesce(regexp_full_match(fields[1], '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?'), false)
                      OR try_strptime(fields[1], ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) IS NULL THEN 'bad_time'
