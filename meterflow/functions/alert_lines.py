@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from meterflow.functions.time import parse_alert_time, utc_text
 
 ALERT_FIELDS = ("timestamp", "level", "code", "message")
-# A comma is a separator when an even number of quotes follows it to the end.
-OUTSIDE_QUOTES_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field per match, read left to right: the start or a separating comma, then runs of
+# characters other than comma and quote, or quoted sections running to the next quote (or
+# the end of an unbalanced line). Commas inside quoted sections belong to the field.
+FIELD_PATTERN = r'(?:^|,)((?:[^,"]|"[^"]*(?:"|$))*)'
 ALERT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 CRITICAL_LEVEL = "CRITICAL"
 
@@ -27,8 +29,8 @@ def decode_utf8(value: Column) -> Column:
 
 
 def split_outside_quotes(line: Column) -> Column:
-    """Raw pieces of a line split at commas outside double quotes."""
-    return F.split(line, OUTSIDE_QUOTES_COMMA, -1)
+    """Raw pieces of a line split at commas outside double quotes (each quote toggles)."""
+    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), F.lit(1))
 
 
 def clean_field(piece: Column) -> Column:
