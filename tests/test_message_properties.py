@@ -19,6 +19,15 @@ DATES = {"date_debut_consommation", "date_fin_consommation"}
 DATE_SHAPE = re.compile(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z")
 
 
+def parse_date(value) -> dt.datetime | None:
+    if not (isinstance(value, str) and DATE_SHAPE.fullmatch(value)):
+        return None
+    try:
+        return dt.datetime.strptime(value, "%Y-%m-%dT%H:%M:%S.%fZ")
+    except ValueError:
+        return None
+
+
 def decoded_by_hand(raw: bytes | None) -> tuple:
     try:
         doc = json.loads(raw.decode("utf-8"))
@@ -33,8 +42,7 @@ def decoded_by_hand(raw: bytes | None) -> tuple:
             ok = isinstance(value, (int, float)) and not isinstance(value, bool)
             out.append(float(value) if ok else None)
         elif name in DATES:
-            ok = isinstance(value, str) and DATE_SHAPE.fullmatch(value)
-            out.append(dt.datetime.strptime(value, "%Y-%m-%dT%H:%M:%S.%fZ") if ok else None)
+            out.append(parse_date(value))
         else:
             out.append(value if isinstance(value, str) else None)
     return tuple(out)
