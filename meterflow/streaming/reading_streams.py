@@ -31,7 +31,8 @@ TOTALS_WINDOW = "5 seconds"
 DEFAULT_LATENESS = "1 day"
 
 
-def _volume(df: DataFrame) -> F.Column:
+def _volume() -> F.Column:
+    """Raw plus converted volume; NULL when either is NULL."""
     return F.col("volume_brut") + F.col("volume_converti")
 
 
@@ -44,8 +45,8 @@ def start_volume_totals(
     stream: DataFrame,
     table: KeyedTable,
     checkpoint: str,
-    copy_window: str | None = DEFAULT_COPY_WINDOW,
     lateness: str = DEFAULT_LATENESS,
+    drop_copies: bool = True,
     trigger: Trigger = Trigger(),
 ) -> StreamingQuery:
     """5-second send-time totals of raw plus converted volume per meter, merged into ``table``.
@@ -54,16 +55,15 @@ def start_volume_totals(
     metric ``no_meter``. Update mode emits only the windows a micro-batch
     changed; the sink merges them keyed on (label, meter), and a replayed batch
     rewrites the same rows. Windows accept records up to ``lateness`` behind
-    the newest send time.
+    the newest send time, and landed copies are dropped within that time
+    (``drop_copies=False`` for a Kafka source, which delivers each offset once).
     """
-    decoded = dedupe_records(with_decoded(stream, [*RECORD_KEY, "msg_time"]), copy_window).observe(
-        "no_meter", F.count_if(F.col("num_pce").isNull()).alias("records")
-    )
-    timed = decoded.where(F.col("num_pce").isNotNull())
-    if copy_window is None:
-        timed = timed.withWatermark("msg_time", lateness)
+    decoded = with_decoded(stream, [*RECORD_KEY, "msg_time"])
+    records = dedupe_records(decoded, lateness) if drop_copies else decoded.withWatermark("msg_time", lateness)
+    counted = records.observe("no_meter", F.count_if(F.col("num_pce").isNull()).alias("records"))
+    timed = counted.where(F.col("num_pce").isNotNull())
     totals = timed.groupBy(F.window("msg_time", TOTALS_WINDOW), F.col("num_pce").alias("pce")).agg(
-        F.sum(_volume(timed)).alias("total_volume")
+        F.sum(_volume()).alias("total_volume")
     )
     labelled = totals.select(
         interval_label(F.col("window.start"), F.col("window.end")).alias("interval_timestamp"),
@@ -99,7 +99,7 @@ def start_daily_totals(
         rows = batch.where(F.col("num_pce").isNotNull() & F.col("date_debut_consommation").isNotNull())
         day = bucket_start(F.col("date_debut_consommation"), DAY_SECONDS)
         sums = rows.groupBy(day.alias("day"), F.col("num_pce").alias("pce")).agg(
-            F.sum(_volume(rows)).alias("total_volume")
+            F.sum(_volume()).alias("total_volume")
         )
         return daily_totals_label(sums)
 
@@ -136,7 +136,7 @@ def start_complete_totals(
     if processing_time:
         decoded = decoded.withColumn("msg_time", F.current_timestamp())
     totals = decoded.groupBy(F.window("msg_time", TOTALS_WINDOW), F.col("num_pce").alias("pce")).agg(
-        F.sum(_volume(decoded)).alias("total_volume")
+        F.sum(_volume()).alias("total_volume")
     )
     labelled = totals.select(
         interval_label(F.col("window.start"), F.col("window.end")).alias("interval_timestamp"),
