@@ -236,3 +236,43 @@ def late_alerts(df: DataFrame, delay_seconds: int = 10) -> DataFrame:
         "watermark",
         ((F.unix_micros("watermark") - F.unix_micros("timestamp")) / F.lit(1e6)).alias("behind_seconds"),
     )
+
+
+def alert_bursts(alerts: DataFrame, gap_seconds: int = 60, block_seconds: int = 3_600) -> DataFrame:
+    """Bursts of one code: runs of alerts at most ``gap_seconds`` apart, with their size.
+
+    NULL code is its own group; rows without a time are dropped. A hot code
+    must not gather in one task, so bursts are found in two passes of Spark's
+    session windows: first per code and block of ``block_seconds`` (many small
+    groups in parallel), then the partial bursts of each code are joined where
+    one ends less than ``gap_seconds`` before the next starts. The second pass
+    sees one row per partial burst, not one per alert. Like Spark's session
+    windows, alerts exactly ``gap_seconds`` apart belong to the same burst.
+    """
+    gap = f"{gap_seconds} seconds"
+    timed = alerts.where(F.col("timestamp").isNotNull()).withColumn(
+        "block", F.floor(F.unix_seconds("timestamp") / F.lit(block_seconds))
+    )
+    partial = timed.groupBy(F.session_window("timestamp", gap).alias("s"), "code", "block").agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.count_if(is_level(F.col("level"))).alias("critical"),
+    )
+    pieces = partial.select(
+        "code",
+        F.col("s.start").alias("first"),
+        shift_seconds(F.col("s.end"), -gap_seconds).alias("last"),
+        "alerts",
+        "critical",
+    )
+    # Each piece reaches ``gap_seconds`` past its last alert; pieces within that reach merge.
+    reach = F.concat(
+        (F.unix_micros("last") - F.unix_micros("first") + F.lit(gap_seconds * 1_000_000)).cast("string"),
+        F.lit(" microseconds"),
+    )
+    bursts = pieces.groupBy(F.session_window("first", reach).alias("b"), "code").agg(
+        F.min("first").alias("burst_start"),
+        F.max("last").alias("burst_end"),
+        F.sum("alerts").alias("alerts"),
+        F.sum("critical").alias("critical"),
+    )
+    return bursts.select("code", "burst_start", "burst_end", "alerts", "critical")

@@ -87,3 +87,8 @@ def alert_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = KeyValueFolder(work_folder(spark, "alert_lines"))
     publish_alert_lines(spark, read_table(spark, tables_dir, ALERT_TABLE), folder)
     return spark.read.parquet(folder.path)
+
+
+def alert_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bursts of alerts per code (alerts at most a minute apart), with alert and critical counts."""
+    return ops.alert_bursts(_alerts(spark, tables_dir))

@@ -84,3 +84,31 @@ def test_critical_prefilter_loses_nothing(spark):
     plain = ops.critical_alerts_iso(ops.alert_records(landed_rows))
     filtered = ops.critical_alerts_iso(ops.alert_records(ops.may_be_critical(landed_rows)))
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, filtered.collect()))
+
+
+def test_bursts_stitch_across_blocks(spark):
+    import random
+
+    rng = random.Random(3)
+    base = dt.datetime(2024, 1, 1)
+    events = []
+    for code in ("100", "200", None):
+        t = 0.0
+        for _ in range(60):
+            t += rng.choice([0.5, 3, 20, 59.9, 60, 61, 400])
+            events.append((code, base + dt.timedelta(seconds=t), rng.choice(["CRITICAL", "HIGH"])))
+    df = spark.createDataFrame(events, "code string, timestamp timestamp, level string")
+    expected = []
+    for code in ("100", "200", None):
+        times = sorted((t, lvl) for c, t, lvl in events if c == code)
+        run = [times[0]]
+        for prev, cur in zip(times, times[1:]):
+            if (cur[0] - prev[0]).total_seconds() <= 60:
+                run.append(cur)
+            else:
+                expected.append((code, run[0][0], run[-1][0], len(run), sum(lvl == "CRITICAL" for _, lvl in run)))
+                run = [cur]
+        expected.append((code, run[0][0], run[-1][0], len(run), sum(lvl == "CRITICAL" for _, lvl in run)))
+    for block in (7, 120, 3600):
+        got = [tuple(r) for r in ops.alert_bursts(df, block_seconds=block).collect()]
+        assert sorted(got, key=str) == sorted(expected, key=str)
