@@ -44,11 +44,11 @@ def load_readings(export: DataFrame, target: JdbcTarget | str, set_aside_folder:
     Rows without a meter number are set aside (written to ``set_aside_folder``
     when given) and counted. The rows are counted while they are written, in
     the same pass. ``target`` is a JDBC table (appended to) or a Parquet folder
-    (replaced). A write error propagates and fails the job.
+    that does not exist yet. A write error propagates and fails the job.
     """
     set_aside = export.where(~ops.has_meter(export))
     if set_aside_folder:
-        set_aside.write.mode("overwrite").parquet(set_aside_folder)
+        set_aside.write.mode("errorifexists").parquet(set_aside_folder)
         set_aside_count = export.sparkSession.read.parquet(set_aside_folder).count()
     else:
         set_aside_count = set_aside.count()
@@ -57,7 +57,7 @@ def load_readings(export: DataFrame, target: JdbcTarget | str, set_aside_folder:
         written = jdbc_sink.append_rows(load, target)
     else:
         seen = Observation("rows_written")
-        load.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(target)
+        load.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
         written = int(seen.get["rows"])
     return LoadResult(written, set_aside_count)
 
@@ -122,13 +122,14 @@ def json_documents(export: DataFrame) -> DataFrame:
 def store_json_documents(export: DataFrame, target: JdbcTarget | str) -> int:
     """Replace the documents table with this export's documents; returns the rows written.
 
-    A JDBC table is truncated, not dropped, so its JSON column type survives.
+    A JDBC table is truncated, not dropped, so its JSON column type survives;
+    a Parquet folder target must not exist yet (each run writes a new one).
     """
     documents = json_documents(export)
     if isinstance(target, JdbcTarget):
         return jdbc_sink.replace_rows(documents, target)
     seen = Observation("rows_written")
-    documents.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(target)
+    documents.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
     return int(seen.get["rows"])
 
 
@@ -170,8 +171,8 @@ def validate_meter_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_quarantine(export: DataFrame, quarantine_folder: str) -> DataFrame:
-    """Write failing export rows with their reason to a folder; return the passing rows."""
-    ops.quarantine_readings(export).write.mode("overwrite").parquet(quarantine_folder)
+    """Write failing export rows with their reason to a new folder; return the passing rows."""
+    ops.quarantine_readings(export).write.mode("errorifexists").parquet(quarantine_folder)
     return ops.passing_readings(export)
 
 

@@ -1,10 +1,11 @@
 """A keyed table on Parquet files that accepts merges from batch and streaming jobs.
 
-Each merge writes its rows into its own folder ``batch=<id>``; reading the
-table keeps, per key, the row that ranks highest by the table's ordering
-(later merges rank above earlier ones when the ordering ties). Writing a merge
-again with the same id overwrites its folder with the same rows, so a replayed
-micro-batch leaves the table unchanged. Reading reduces with a ``max`` over a
+Each merge writes its rows once, as one committed batch of
+``meterflow.sinks.batch_folders.BatchFolders``; reading the table keeps, per
+key, the row that ranks highest by the table's ordering (later merges rank
+above earlier ones when the ordering ties). A merge replayed with the same id
+is skipped, so a replayed micro-batch leaves the table unchanged and nothing
+is ever deleted. Reading reduces with a ``max`` over a
 struct, which Spark combines map-side, so a hot key costs no more than others.
 
 A database table with ``MERGE`` (``meterflow.sinks.jdbc.merge_rows``) is the
@@ -17,8 +18,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from meterflow.sinks.batch_folders import BatchFolders
+
+# The seed rows of a table are merged as this batch, before any micro-batch.
 BASE_BATCH = -1
 
 
@@ -40,8 +43,8 @@ class KeyedTable:
     rank: tuple[str, ...] = field(default_factory=tuple)
     additive: bool = False
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path.rstrip('/')}/batch={batch_id}"
+    def _batches(self) -> BatchFolders:
+        return BatchFolders(self.path)
 
     def write_base(self, df: DataFrame) -> None:
         """Seed the table with existing rows; merges rank above them on ties."""
@@ -49,7 +52,7 @@ class KeyedTable:
 
     def merge(self, df: DataFrame, batch_id: int) -> None:
         """Merge the rows of one batch; at most one row per key is expected."""
-        df.select(*self.keys, *self.columns).write.mode("overwrite").parquet(self._folder(batch_id))
+        self._batches().write(df.select(*self.keys, *self.columns), batch_id)
 
     def foreach_batch(self, prepare=None):
         """A ``foreachBatch`` function merging each micro-batch (after ``prepare`` if given)."""
@@ -62,10 +65,9 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Current rows: one per key, chosen by rank then by latest merge."""
-        try:
-            log = spark.read.parquet(self.path)
-        except AnalysisException:
+        if not self._batches().committed_folders(spark):
             return spark.createDataFrame([], self._empty_schema(spark))
+        log = self._batches().read(spark)
         if self.additive:
             return log.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.columns])
         ranks: list[Column] = [F.expr(r).alias(f"_r{i}") for i, r in enumerate(self.rank)]

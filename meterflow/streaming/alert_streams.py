@@ -19,6 +19,7 @@ from meterflow.functions.time import bucket_start
 from meterflow.operators import alerts as ops
 from meterflow.operators.landed import RECORD_KEY
 from meterflow.plans.workspace import work_folder
+from meterflow.sinks.batch_folders import BatchFolders
 from meterflow.sinks.keyed_table import KeyedTable
 from meterflow.sinks.keyvalue import KeyValueFolder, KafkaTopic, Target, write_key_values
 from meterflow.sources.tables import read_table, read_table_stream
@@ -41,17 +42,18 @@ def start_critical_alerts(
 
     Stateless: each micro-batch is parsed, filtered and published on its own.
     Landed copies inside a micro-batch are dropped; a Kafka source delivers
-    each offset once. Each batch replaces its own output folder when the
-    target is a folder, so a replayed batch does not publish twice there.
+    each offset once. A folder target takes each batch once
+    (``BatchFolders``), so a replayed batch does not publish twice there.
     """
     parsed = _parsed(ops.may_be_critical(stream))
+    folders = None if isinstance(target, KafkaTopic) else BatchFolders(target.path)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         rows = ops.critical_alerts(batch.dropDuplicates(list(RECORD_KEY)), ()).select("value")
-        if isinstance(target, KafkaTopic):
+        if folders is None:
             write_key_values(rows, target)
         else:
-            rows.write.mode("overwrite").parquet(f"{target.path}/batch={batch_id}")
+            folders.write(rows, batch_id)
 
     writer = parsed.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     return trigger.apply(writer.foreachBatch(publish)).queryName("critical_alerts").start()
@@ -164,7 +166,9 @@ def stream_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     high = KeyValueFolder(work_folder(spark, "high_volume_topic"))
     queries = start_alert_routing(_source(spark, tables_dir), critical, high, work_folder(spark, "cp"), DRAIN)
     finish(*queries)
-    critical_rows = spark.read.parquet(critical.path).select(F.lit("critical").alias("route"), "value")
+    critical_rows = BatchFolders(critical.path).read(spark, "value string").select(
+        F.lit("critical").alias("route"), "value"
+    )
     high_rows = spark.read.parquet(high.path).select(F.lit("high_volume").alias("route"), "value")
     return critical_rows.unionByName(high_rows)
 
@@ -173,7 +177,7 @@ def stream_critical_alerts_job(spark: SparkSession, tables_dir: str) -> DataFram
     """Drain the alert topic through the critical route; return the published values."""
     target = KeyValueFolder(work_folder(spark, "critical_topic"))
     finish(start_critical_alerts(_source(spark, tables_dir), target, work_folder(spark, "cp"), DRAIN))
-    return spark.read.parquet(target.path).select("value")
+    return BatchFolders(target.path).read(spark, "value string").select("value")
 
 
 def stream_high_volume_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:

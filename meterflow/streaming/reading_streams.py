@@ -20,6 +20,8 @@ from meterflow.operators.landed import RECORD_KEY
 from meterflow.operators.messages import DAY_SECONDS, split_by_quality, with_decoded
 from meterflow.operators.readings import MEASURE_COLUMNS, METER_COLUMNS
 from meterflow.plans.workspace import work_folder
+from meterflow.operators.ids import dense_serials
+from meterflow.sinks.batch_folders import BatchFolders
 from meterflow.sinks.keyed_table import KeyedTable
 from meterflow.sources.tables import read_table, read_table_stream
 from meterflow.streaming.common import DEFAULT_COPY_WINDOW, DRAIN, Trigger, dedupe_records, finish
@@ -128,8 +130,9 @@ def start_complete_totals(
     This is the legacy sink behaviour: the store fills with repeats of each
     window, which ``meterflow.operators.store.volume_store_dedupe`` repairs.
     With ``processing_time`` the windows follow the clock at which each
-    micro-batch runs instead of the send time. Each batch writes its own folder,
-    so a replayed batch does not insert twice; ids are ``batch << 32 | row``.
+    micro-batch runs instead of the send time. Each batch is written once
+    (``BatchFolders``), so a replayed batch does not insert twice; ids are
+    ``batch << 32 | row``.
     """
     records = dedupe_records(with_decoded(stream, [*RECORD_KEY, "msg_time"]), copy_window)
     decoded = records.where(F.col("num_pce").isNotNull())
@@ -144,15 +147,11 @@ def start_complete_totals(
         "total_volume",
     )
 
-    def insert_all(batch: DataFrame, batch_id: int) -> None:
-        from meterflow.operators.ids import dense_serials
+    store = BatchFolders(store_path)
 
-        numbered = dense_serials(
-            batch, [F.col("interval_timestamp"), F.col("pce")], F.lit(batch_id << 32)
-        )
-        numbered.select(F.col("serial").alias("id"), "interval_timestamp", "pce", "total_volume").write.mode(
-            "overwrite"
-        ).parquet(f"{store_path}/batch={batch_id}")
+    def insert_all(batch: DataFrame, batch_id: int) -> None:
+        numbered = dense_serials(batch, [F.col("interval_timestamp"), F.col("pce")], F.lit(batch_id << 32))
+        store.write(numbered.select(F.col("serial").alias("id"), "interval_timestamp", "pce", "total_volume"), batch_id)
 
     writer = labelled.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     return trigger.apply(writer.foreachBatch(insert_all)).queryName("complete_totals").start()
@@ -200,15 +199,13 @@ def start_quarantine_split(
         "quarantined", *[F.count_if(F.col("reason") == r).alias(r) for r in FAILURE_REASONS]
     )
 
+    clean, quarantine = BatchFolders(clean_folder), BatchFolders(quarantine_folder)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            batch.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
-                f"{clean_folder}/batch={batch_id}"
-            )
-            batch.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "reason").write.mode(
-                "overwrite"
-            ).parquet(f"{quarantine_folder}/batch={batch_id}")
+            clean.write(batch.where(F.col("reason").isNull()).drop("reason"), batch_id)
+            quarantine.write(batch.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "reason"), batch_id)
         finally:
             batch.unpersist()
 
@@ -303,7 +300,7 @@ def stream_volume_totals_complete_mode(spark: SparkSession, tables_dir: str) ->
     store = work_folder(spark, "volume_store")
     query = start_complete_totals(_source(spark, tables_dir), store, work_folder(spark, "cp"), False, DRAIN)
     finish(query)
-    return spark.read.parquet(store).drop("batch")
+    return BatchFolders(store).read(spark).drop("batch")
 
 
 def stream_processing_time_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,7 +308,7 @@ def stream_processing_time_totals(spark: SparkSession, tables_dir: str) -> DataF
     store = work_folder(spark, "volume_store")
     query = start_complete_totals(_source(spark, tables_dir), store, work_folder(spark, "cp"), True, DRAIN)
     finish(query)
-    return spark.read.parquet(store).drop("batch")
+    return BatchFolders(store).read(spark).drop("batch")
 
 
 def stream_decode_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,8 +325,8 @@ def stream_reading_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
         _source(spark, tables_dir), clean, quarantine, work_folder(spark, "cp"), trigger=DRAIN
     )
     finish(query)
-    clean_rows = spark.read.parquet(clean).drop("batch").withColumn("reason", F.lit(None).cast("string"))
-    bad_rows = spark.read.parquet(quarantine).drop("batch")
+    clean_rows = BatchFolders(clean).read(spark).drop("batch").withColumn("reason", F.lit(None).cast("string"))
+    bad_rows = BatchFolders(quarantine).read(spark).drop("batch")
     return clean_rows.unionByName(bad_rows, allowMissingColumns=True).select(
         *RECORD_KEY, "reason", *METER_COLUMNS
     )
