@@ -23,7 +23,7 @@ from meterflow.sinks.batch_folders import BatchFolders
 from meterflow.sinks.keyed_table import KeyedTable
 from meterflow.sinks.keyvalue import KeyValueFolder, KafkaTopic, Target, write_key_values
 from meterflow.sources.tables import read_table, read_table_stream
-from meterflow.streaming.common import DEFAULT_COPY_WINDOW, DRAIN, Trigger, dedupe_records, finish
+from meterflow.streaming.common import DEFAULT_COPY_WINDOW, DRAIN, Trigger, dedupe_records, finish, query_name
 
 ALERT_TABLE = "alert_events"
 WINDOW = "10 seconds"
@@ -56,7 +56,7 @@ def start_critical_alerts(
             folders.write(rows, batch_id)
 
     writer = parsed.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    return trigger.apply(writer.foreachBatch(publish)).queryName("critical_alerts").start()
+    return trigger.apply(writer.foreachBatch(publish)).queryName(query_name("critical_alerts")).start()
 
 
 def high_volume_stream(stream: DataFrame, threshold: int = ops.THRESHOLD, drop_copies: bool = True) -> DataFrame:
@@ -91,7 +91,7 @@ def start_high_volume_codes(
     else:
         writer = rows.writeStream.format("parquet").option("path", target.path)
     writer = writer.outputMode("append").option("checkpointLocation", checkpoint)
-    return trigger.apply(writer).queryName("high_volume_codes").start()
+    return trigger.apply(writer).queryName(query_name("high_volume_codes")).start()
 
 
 def start_alert_routing(
@@ -150,7 +150,7 @@ def start_hourly_code_counts(
         )
 
     writer = parsed.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    return trigger.apply(writer.foreachBatch(table.foreach_batch(partial_counts))).queryName("hourly_code_counts").start()
+    return trigger.apply(writer.foreachBatch(table.foreach_batch(partial_counts))).queryName(query_name("hourly_code_counts")).start()
 
 
 # ---- drained runs over a folder of landed tables -------------------------------------------

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,11 @@ def dedupe_records(stream: DataFrame, within: str | None = DEFAULT_COPY_WINDOW,
     return stream.withWatermark(time_column, within).dropDuplicatesWithinWatermark(list(RECORD_KEY))
 
 
+def query_name(job: str) -> str:
+    """A query name for ``job`` that stays unique when the same job runs twice in one session."""
+    return f"{job}_{uuid.uuid4().hex[:8]}"
+
+
 @dataclass(frozen=True)
 class Trigger:
     """How a query is triggered: ``available_now`` drains the input and stops."""

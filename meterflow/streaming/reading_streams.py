@@ -24,7 +24,7 @@ from meterflow.operators.ids import dense_serials
 from meterflow.sinks.batch_folders import BatchFolders
 from meterflow.sinks.keyed_table import KeyedTable
 from meterflow.sources.tables import read_table, read_table_stream
-from meterflow.streaming.common import DEFAULT_COPY_WINDOW, DRAIN, Trigger, dedupe_records, finish
+from meterflow.streaming.common import DEFAULT_COPY_WINDOW, DRAIN, Trigger, dedupe_records, finish, query_name
 
 READING_TABLE = "reading_events"
 METER_TABLE = "meter_state"
@@ -73,7 +73,7 @@ def start_volume_totals(
         "total_volume",
     )
     writer = labelled.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return trigger.apply(writer.foreachBatch(table.foreach_batch())).queryName("volume_totals").start()
+    return trigger.apply(writer.foreachBatch(table.foreach_batch())).queryName(query_name("volume_totals")).start()
 
 
 def daily_totals_table(path: str) -> KeyedTable:
@@ -106,7 +106,7 @@ def start_daily_totals(
         return daily_totals_label(sums)
 
     writer = decoded.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    return trigger.apply(writer.foreachBatch(table.foreach_batch(partial_sums))).queryName("daily_totals").start()
+    return trigger.apply(writer.foreachBatch(table.foreach_batch(partial_sums))).queryName(query_name("daily_totals")).start()
 
 
 def daily_totals_label(totals: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def start_complete_totals(
         store.write(numbered.select(F.col("serial").alias("id"), "interval_timestamp", "pce", "total_volume"), batch_id)
 
     writer = labelled.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-    return trigger.apply(writer.foreachBatch(insert_all)).queryName("complete_totals").start()
+    return trigger.apply(writer.foreachBatch(insert_all)).queryName(query_name("complete_totals")).start()
 
 
 def start_landing(
@@ -176,7 +176,7 @@ def start_landing(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return trigger.apply(writer).queryName("reading_landing").start()
+    return trigger.apply(writer).queryName(query_name("reading_landing")).start()
 
 
 def start_quarantine_split(
@@ -210,7 +210,7 @@ def start_quarantine_split(
             batch.unpersist()
 
     writer = assessed.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    return trigger.apply(writer.foreachBatch(write)).queryName("reading_quarantine").start()
+    return trigger.apply(writer.foreachBatch(write)).queryName(query_name("reading_quarantine")).start()
 
 
 METER_RANK = ("date_debut_consommation", "_from_stream", "_sent", "_partition", "_offset")
@@ -271,7 +271,7 @@ def start_meter_latest(
         return best.select("num_pce", *[F.col(f"_best.{c}").alias(c) for c in table.columns])
 
     writer = decoded.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    return trigger.apply(writer.foreachBatch(table.foreach_batch(candidates))).queryName("meter_latest").start()
+    return trigger.apply(writer.foreachBatch(table.foreach_batch(candidates))).queryName(query_name("meter_latest")).start()
 
 
 # ---- drained runs over a folder of landed tables -------------------------------------------
