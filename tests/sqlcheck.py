@@ -28,13 +28,19 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return names, cursor.fetchall()
 
 
+def _significant(value: float, decimals: int) -> float:
+    """Rounded to ``decimals`` places, or to 12 significant digits for large values,
+    so sums added in another order still compare equal."""
+    return float(f"{round(value, decimals):.12g}")
+
+
 def _norm(value, digits: int):
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        return round(value, digits)
+        return _significant(value, digits)
     if isinstance(value, decimal.Decimal):
-        return round(float(value), digits)
+        return _significant(float(value), digits)
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
