@@ -9,6 +9,8 @@ from meterflow.operators.ids import random_row_ids as random_ids
 from meterflow.operators.ids import stable_row_ids
 from meterflow.operators.messages import window_totals
 from meterflow.plans.workspace import work_folder
+from meterflow.sinks import jdbc as jdbc_sink
+from meterflow.sources.jdbc import JdbcTarget
 from meterflow.sources.tables import read_table
 
 STORE_TABLE = "volume_store"
@@ -20,10 +22,30 @@ def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, STORE_TABLE)
 
 
+def repair_volume_store(store: DataFrame, target: JdbcTarget | str, staging_folder: str) -> int:
+    """Replace the store's contents with its newest row per window and meter; returns the rows kept.
+
+    The kept rows are written to ``staging_folder`` first, so the store is not
+    read while it is being emptied. A JDBC store is truncated, not dropped; a
+    folder target must not exist yet.
+    """
+    ops.volume_store_dedupe(store).write.mode("errorifexists").parquet(staging_folder)
+    kept = store.sparkSession.read.parquet(staging_folder)
+    if isinstance(target, JdbcTarget):
+        return jdbc_sink.replace_rows(kept, target)
+    kept.write.mode("errorifexists").parquet(target)
+    return kept.count()
+
+
+def merge_into_volume_store(totals: DataFrame, target: JdbcTarget, staging_table: str) -> None:
+    """Merge fresh window totals into a database store keyed on label and meter (one ``MERGE``)."""
+    jdbc_sink.merge_rows(totals.select(*ops.STORE_KEY, "total_volume"), target, staging_table, list(ops.STORE_KEY))
+
+
 def volume_store_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repair the store: newest row per window and meter, written as the store's new contents."""
     folder = work_folder(spark, "volume_store")
-    ops.volume_store_dedupe(_store(spark, tables_dir)).write.parquet(folder)
+    repair_volume_store(_store(spark, tables_dir), folder, work_folder(spark, "volume_staging"))
     return spark.read.parquet(folder)
 
 
