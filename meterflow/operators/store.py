@@ -50,12 +50,10 @@ def merge_totals(store: DataFrame, totals: DataFrame) -> DataFrame:
     """
     key_match = [store[c] == totals[c] for c in STORE_KEY]
     kept = store.join(totals, key_match, "left_anti").select(*STORE_COLUMNS)
-    # One row, so broadcasting it is safe whatever the store's size.
-    top = kept.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
+    # A single value, aggregated map-side from the kept rows.
+    top = kept.agg(F.max("id")).first()[0] or 0
     fresh = dense_serials(
-        totals.select(*STORE_KEY, "total_volume").crossJoin(F.broadcast(top)),
-        [F.col(c) for c in STORE_KEY],
-        F.col("_top") + F.lit(1),
+        totals.select(*STORE_KEY, "total_volume"), [F.col(c) for c in STORE_KEY], F.lit(top + 1)
     )
     return kept.unionByName(fresh.select(F.col("serial").alias("id"), *STORE_KEY, "total_volume"))
 

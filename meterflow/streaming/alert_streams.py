@@ -84,7 +84,7 @@ def start_high_volume_codes(
 ) -> StreamingQuery:
     """Publish closed high-volume windows to the high-volume topic or folder."""
     rows = high_volume_stream(stream)
-    if not keep_columns:
+    if not keep_columns or isinstance(target, KafkaTopic):
         rows = rows.select("value")
     if isinstance(target, KafkaTopic):
         writer = rows.writeStream.format("kafka").options(**target.writer_options())
@@ -153,6 +153,40 @@ def start_hourly_code_counts(
     return trigger.apply(writer.foreachBatch(table.foreach_batch(partial_counts))).queryName(query_name("hourly_code_counts")).start()
 
 
+def start_late_alert_log(
+    stream: DataFrame,
+    late: BatchFolders,
+    marks: BatchFolders,
+    checkpoint: str,
+    delay_seconds: int = 10,
+    trigger: Trigger = Trigger(),
+) -> StreamingQuery:
+    """Log the alerts that a ``delay_seconds`` watermark drops as late, batch by batch.
+
+    Spark drops a row as late when its event time is below the watermark the
+    micro-batch starts with: the greatest alert time of all earlier batches
+    minus the delay. Each batch records its own greatest alert time in
+    ``marks`` (one row per batch), reads the earlier marks to get its
+    watermark, and writes its late alerts, with that watermark, to ``late``.
+    Both are written once per batch id, so replays add nothing.
+    """
+    parsed = _parsed(stream, [*RECORD_KEY, "msg_time"])
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = marks.read(spark, "max_time timestamp").where(F.col("batch") < batch_id)
+        # One value aggregated from one row per earlier batch.
+        seen = earlier.agg(F.max("max_time")).first()[0]
+        if seen is not None:
+            watermark = F.lit(seen) - F.expr(f"INTERVAL {delay_seconds} SECONDS")
+            flagged = batch.where(F.col("timestamp") < watermark).withColumn("watermark", watermark)
+            late.write(flagged.dropDuplicates(list(RECORD_KEY)), batch_id)
+        marks.write(batch.agg(F.max("timestamp").alias("max_time")), batch_id)
+
+    writer = parsed.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    return trigger.apply(writer.foreachBatch(record)).queryName(query_name("late_alerts")).start()
+
+
 # ---- drained runs over a folder of landed tables -------------------------------------------
 
 

@@ -214,3 +214,27 @@ def test_dropped_and_quarantined_records_are_counted(spark, scratch):
     quarantined = sum(sum(m.asDict().values()) for m in metrics)
     assert quarantined == spark.read.parquet(f"{scratch}/bad").count() > 0
     assert dropped > 0
+
+
+def test_late_alert_log_follows_the_batch_watermark(spark, scratch):
+    from meterflow.sinks.batch_folders import BatchFolders
+    from meterflow.streaming.alert_streams import start_late_alert_log
+
+    source = f"{scratch}/in"
+    os.makedirs(source)
+    batches = [
+        [(1, "100"), (2, "100"), (9, "100"), (10, "100"), (3, "200"), (4, "200")],
+        [(45, "300")],
+        [(46, "300")],
+        [(5, "200"), (47, "300")],
+    ]
+    offset = 0
+    for i, events in enumerate(batches):
+        write_batch(source, i, alert_rows(offset, events))
+        offset += len(events)
+    late, marks = BatchFolders(f"{scratch}/late"), BatchFolders(f"{scratch}/marks")
+    finish(start_late_alert_log(alert_stream(spark, source), late, marks, f"{scratch}/cp", trigger=DRAIN))
+    rows = late.read(spark).collect()
+    assert [(r.code, r.timestamp, r.watermark) for r in rows] == [
+        ("200", dt.datetime(1970, 1, 1, 0, 0, 5), dt.datetime(1970, 1, 1, 0, 0, 36))
+    ]
