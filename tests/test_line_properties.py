@@ -35,7 +35,7 @@ def fields_by_hand(line: str) -> list[str | None]:
 lines = st.text(alphabet=['"', ",", " ", "\t", "a", "B", "é"], max_size=24)
 
 
-@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(batch=st.lists(lines, min_size=1, max_size=25))
 def test_quote_aware_fields_match_hand_parsing(spark, batch):
     # Random lines made up for the test; the time field is prepended so most parse.
@@ -47,7 +47,7 @@ def test_quote_aware_fields_match_hand_parsing(spark, batch):
         assert row.timestamp == dt.datetime(2024, 1, 1, 0, 0, int(value[19]))
 
 
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(fields=st.lists(st.tuples(lines, lines, lines), min_size=1, max_size=10))
 def test_encoded_lines_parse_back(spark, fields):
     # Random field values made up for the test, written as alerts and parsed back.

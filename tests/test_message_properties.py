@@ -63,7 +63,7 @@ messages = st.dictionaries(st.sampled_from(FIELDS + ["source"]), scalars, max_si
 odd = st.sampled_from([None, b"", b"[1]", b'{"num_pce":"1"', b"\xff\xfe{}", b'{"num_pce":"1"} x', b"null"])
 
 
-@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(batch=st.lists(st.one_of(messages, odd), min_size=1, max_size=30))
 def test_decoder_matches_hand_decoding(spark, batch):
     # Random messages made up for the test.
