@@ -7,6 +7,7 @@ import datetime as dt
 from meterflow.operators import messages as ops
 from meterflow.operators import store
 from meterflow.plans.export_jobs import reading_messages
+from meterflow.schemas import VOLUME_STORE
 from tests.rows import export_frame, landed
 
 GOOD = b'{"num_pce":"0001","arf_type_releve":95.0,"date_debut_consommation":"2024-03-01T06:00:00.000Z","volume_brut":1.5,"volume_converti":2,"energie":3.25}'
@@ -76,7 +77,7 @@ def test_store_dedupe_merge_and_labels(spark):
         (3, "2024-03-01 00:00:05 - 2024-03-01 00:00:10", "b", 2.0),
         (4, "garbage", None, 3.0),
     ]
-    df = spark.createDataFrame(rows, "id bigint, interval_timestamp string, pce string, total_volume double")
+    df = spark.createDataFrame(rows, VOLUME_STORE)
     kept = {(r.interval_timestamp, r.pce): (r.id, r.total_volume) for r in store.volume_store_dedupe(df).collect()}
     assert kept[("2024-03-01 00:00:00 - 2024-03-01 00:00:05", "a")] == (2, None)
     assert store.volume_store_dedupe(store.volume_store_dedupe(df)).count() == 3

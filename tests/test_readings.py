@@ -12,6 +12,7 @@ from meterflow.functions.validate import is_meter_number
 from meterflow.operators import readings as ops
 from meterflow.operators.meters import as_meter_rows, meter_changes, upsert_meters
 from meterflow.plans.export_jobs import json_documents, load_readings, reading_messages
+from meterflow.schemas import METER_TABLE
 from tests.rows import export_frame
 
 
@@ -97,8 +98,7 @@ def test_reload_twice_changes_nothing(spark):
     load = as_meter_rows(ops.meter_load(export_frame(spark)))
     state = spark.createDataFrame(
         [("9999", "95", None, None, 1.0, 1.0, 1.0), ("0001", "95", None, None, 2.0, 2.0, 2.0)],
-        "num_pce string, arf_type_releve string, date_debut_consommation timestamp, "
-        "date_fin_consommation timestamp, volume_brut double, volume_converti double, energie double",
+        METER_TABLE,
     )
     once = upsert_meters(state, load)
     twice = upsert_meters(once, load)
