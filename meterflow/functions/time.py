@@ -29,9 +29,26 @@ def parse_utc(text: Column, pattern: str) -> Column:
     return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))
 
 
-def parse_export_date(text: Column) -> Column:
+EXPORT_DATE_PATTERNS = (DAY_FIRST_PATTERN, ISO_OFFSET_PATTERN)
+# Pattern letters that read a zone or offset from the text itself.
+ZONE_LETTERS = ("Z", "X", "x", "O", "V", "z")
+
+
+def parse_with_patterns(text: Column, patterns: tuple[str, ...] | list[str]) -> Column:
+    """The first pattern that reads ``text`` wins; zone-less patterns are read as UTC; else NULL."""
+
+    def one(pattern: str) -> Column:
+        unquoted = "".join(part for i, part in enumerate(pattern.split("'")) if i % 2 == 0)
+        if any(letter in unquoted for letter in ZONE_LETTERS):
+            return F.try_to_timestamp(text, F.lit(pattern))
+        return parse_utc(text, pattern)
+
+    return F.coalesce(*[one(p) for p in patterns])
+
+
+def parse_export_date(text: Column, patterns: tuple[str, ...] | list[str] = EXPORT_DATE_PATTERNS) -> Column:
     """Parse an export date: day-first ``dd/MM/yyyy HH:mm``, else ISO with offset, else NULL."""
-    return F.coalesce(parse_utc(text, DAY_FIRST_PATTERN), parse_iso_offset(text))
+    return parse_with_patterns(text, patterns)
 
 
 def parse_iso_offset(text: Column) -> Column:

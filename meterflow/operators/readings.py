@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.numbers import integer_key, measure_out_of_range, to_measure
 from meterflow.functions.time import (
+    EXPORT_DATE_PATTERNS,
     bucket_label,
     bucket_start,
     parse_export_date,
@@ -37,14 +38,15 @@ QUALITY_OUTCOMES = ("valid", "meter", "start_date", "end_date", "measure")
 DAY_SECONDS = 86_400
 
 
-def normalize_readings(df: DataFrame) -> DataFrame:
+def normalize_readings(df: DataFrame, date_patterns: tuple[str, ...] = EXPORT_DATE_PATTERNS) -> DataFrame:
     """Parse the period dates and cast the measures to ``decimal(10,2)``; keeps every row.
 
-    Dates are read day-first (``dd/MM/yyyy HH:mm``) or as ISO text with an
-    offset, in UTC; anything else becomes NULL. Measures that are NULL, NaN or
+    Dates are read with the first of ``date_patterns`` that fits (by default
+    day-first ``dd/MM/yyyy HH:mm``, then ISO text with an offset), zone-less
+    patterns in UTC; anything else becomes NULL. Measures that are NULL, NaN or
     reach 10^8 become NULL. Other columns are unchanged.
     """
-    changes = {c: parse_export_date(F.col(c)) for c in DATE_COLUMNS}
+    changes = {c: parse_export_date(F.col(c), date_patterns) for c in DATE_COLUMNS}
     changes.update({c: to_measure(F.col(c)) for c in MEASURE_COLUMNS})
     return df.withColumns(changes)
 
@@ -54,13 +56,15 @@ def numeric_key_filter(df: DataFrame, key: str = "num_pce") -> DataFrame:
     return df.withColumn(key, integer_key(F.col(key))).where(F.col(key) >= 0)
 
 
-def _latest(df: DataFrame, keys: list[str], order: list[Column], columns: list[str]) -> DataFrame:
+def keep_latest(df: DataFrame, keys: list[str], order: list[Column], columns: list[str] | None = None) -> DataFrame:
     """One row per key group: the greatest by ``order``, then by the columns in order.
 
+    ``columns`` (default: all) are kept and also break ties, in their order.
     Implemented as a ``max`` over a struct, so the reduction is combined
     map-side before the shuffle and a hot key never gathers in one task. In a
     struct comparison NULL sorts lowest and ``false`` below ``true``.
     """
+    columns = list(columns or df.columns)
     carried = [c for c in columns if c not in keys]
     ranked = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in carried])
     best = df.groupBy(*keys).agg(F.max(ranked).alias("_best"))
@@ -80,14 +84,14 @@ def dedupe_by_meter(df: DataFrame) -> DataFrame:
     """
     columns = df.columns
     order = [F.col("date_debut_consommation"), revision_time(df)]
-    return _latest(df, ["num_pce"], order, columns)
+    return keep_latest(df, ["num_pce"], order, columns)
 
 
 def latest_revision_per_period(df: DataFrame) -> DataFrame:
     """One normalised reading per meter and period: the latest revision wins."""
     columns = df.columns
     keys = ["num_pce", "date_debut_consommation", "date_fin_consommation"]
-    return _latest(df, keys, [revision_time(df)], columns)
+    return keep_latest(df, keys, [revision_time(df)], columns)
 
 
 def has_meter(df: DataFrame) -> Column:
@@ -102,7 +106,7 @@ def meter_load(df: DataFrame) -> DataFrame:
     """
     normalized = normalize_readings(df.where(has_meter(df)))
     order = [F.col("date_debut_consommation"), revision_time(normalized)]
-    return _latest(normalized, ["num_pce"], order, list(METER_COLUMNS))
+    return keep_latest(normalized, ["num_pce"], order, list(METER_COLUMNS))
 
 
 def quarantine_reason(df: DataFrame) -> Column:

@@ -123,3 +123,18 @@ def test_export_daily_totals_skip_null_volume(spark):
     totals = {(r.interval_timestamp, r.pce): r.total_volume for r in ops.export_daily_volume_totals(export_frame(spark)).collect()}
     assert totals[("2022-01-11 00:00:00 - 2022-01-12 00:00:00", "0001")] == 11.75
     assert totals[("2022-01-11 00:00:00 - 2022-01-12 00:00:00", "0002")] is None
+
+
+def test_date_patterns_are_a_parameter(spark):
+    df = spark.createDataFrame([("2022.01.11 06:00", "11/01/2022 06:00")], "date_debut_consommation string, date_fin_consommation string")
+    df = df.withColumns({c: F.lit(None).cast("double") for c in ("volume_brut", "volume_converti", "energie")})
+    default = ops.normalize_readings(df).collect()[0]
+    assert default.date_debut_consommation is None
+    custom = ops.normalize_readings(df, ("yyyy.MM.dd HH:mm", "dd/MM/yyyy HH:mm")).collect()[0]
+    assert custom.date_debut_consommation == dt.datetime(2022, 1, 11, 6, 0) == custom.date_fin_consommation
+
+
+def test_keep_latest_with_any_keys_and_order(spark):
+    df = spark.createDataFrame([("a", 1, "x"), ("a", 3, "y"), ("b", 2, "z"), ("a", 3, "w")], "k string, t int, v string")
+    got = sorted(map(tuple, ops.keep_latest(df, ["k"], [F.col("t")]).collect()))
+    assert got == [("a", 3, "y"), ("b", 2, "z")]
