@@ -59,7 +59,8 @@ class BatchFolders:
             return []
         jvm = spark.sparkContext._jvm
         folders = []
-        for status in sorted(fs.listStatus(commits), key=lambda s: int(s.getPath().getName())):
+        markers = [s for s in fs.listStatus(commits) if s.getPath().getName().lstrip("-").isdigit()]
+        for status in sorted(markers, key=lambda s: int(s.getPath().getName())):
             stream = fs.open(status.getPath())
             try:
                 attempt = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
