@@ -50,3 +50,29 @@ def meter_changes(table: DataFrame, rows: DataFrame) -> DataFrame:
         .otherwise(F.lit("update"))
     )
     return joined.select(F.coalesce(F.col("r_num_pce"), F.col("t_num_pce")).alias("num_pce"), action.alias("action"))
+
+
+def stale_meters(table: DataFrame, export: DataFrame, max_days: int = 35) -> DataFrame:
+    """Meters of the table whose loaded period lags the export's newest period start.
+
+    ``days_behind`` counts UTC days from the meter's loaded period start to the
+    newest parsable period start anywhere in the export; ``in_export`` tells
+    whether the export has any row for the meter (exact text). A meter is
+    stale when it is more than ``max_days`` behind or has no loaded period.
+    The export is reduced to its distinct meters and one newest day before it
+    meets the table, so no large side is broadcast or gathered.
+    """
+    from meterflow.functions.time import parse_export_date, utc_day
+
+    starts = export.select("num_pce", utc_day(parse_export_date(F.col("date_debut_consommation"))).alias("day"))
+    newest = starts.agg(F.max("day")).first()[0]
+    seen = starts.where(F.col("num_pce").isNotNull()).select("num_pce").distinct().withColumn("_seen", F.lit(True))
+    behind = F.datediff(F.lit(newest), utc_day(F.col("date_debut_consommation")))
+    joined = table.join(seen, "num_pce", "left")
+    return joined.select(
+        "num_pce",
+        F.col("date_debut_consommation").alias("last_start"),
+        behind.alias("days_behind"),
+        F.coalesce(F.col("_seen"), F.lit(False)).alias("in_export"),
+        F.coalesce(behind > max_days, F.lit(True)).alias("stale"),
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.reading_messages import encode_reading
 from meterflow.functions.time import parse_export_date
 from meterflow.operators import readings as ops
-from meterflow.operators.meters import as_meter_rows, meter_changes, upsert_meters
+from meterflow.operators.meters import as_meter_rows, meter_changes, stale_meters, upsert_meters
 from meterflow.plans.workspace import work_folder
 from meterflow.sinks import jdbc as jdbc_sink
 from meterflow.sinks.keyvalue import KeyValueFolder, Target, write_key_values
@@ -196,3 +196,8 @@ def export_daily_volume_totals(spark: SparkSession, tables_dir: str) -> DataFram
 def monthly_meter_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per meter and month: periods read and summed measures, latest revisions only."""
     return ops.monthly_consumption(ops.normalize_readings(_export(spark, tables_dir)))
+
+
+def stale_meter_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meters of the meter table more than 35 days behind the export's newest period."""
+    return stale_meters(read_table(spark, tables_dir, METER_TABLE), _export(spark, tables_dir))
