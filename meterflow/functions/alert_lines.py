@@ -48,7 +48,12 @@ def quoted_fields(line: Column) -> Column:
     return F.transform(split_outside_quotes(line), clean_field)
 
 
-def parse_lines(df: DataFrame, keep: list[str] | tuple[str, ...] = (), value: str = "msg_value", legacy: bool = False) -> DataFrame:
+def parse_lines(
+    df: DataFrame,
+    keep: list[str] | tuple[str, ...] = (),
+    value: str = "msg_value",
+    legacy: bool = False,
+) -> DataFrame:
     """``keep`` columns plus ``timestamp, level, code, message`` parsed from a binary line column.
 
     The quote-aware parser is the default; ``legacy=True`` drops every quote and

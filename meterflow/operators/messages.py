@@ -82,7 +82,9 @@ def daily_totals(decoded: DataFrame) -> DataFrame:
     )
 
 
-def volume_window_totals(decoded: DataFrame, time_column: str = "msg_time", seconds: int = TOTALS_WINDOW_SECONDS) -> DataFrame:
+def volume_window_totals(
+    decoded: DataFrame, time_column: str = "msg_time", seconds: int = TOTALS_WINDOW_SECONDS
+) -> DataFrame:
     """Volume per meter in epoch-aligned windows of ``time_column``, labelled ``start - end``.
 
     Readings without a meter are dropped; a reading with either volume NULL

@@ -150,7 +150,8 @@ def start_hourly_code_counts(
         )
 
     writer = parsed.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    return trigger.apply(writer.foreachBatch(table.foreach_batch(partial_counts))).queryName(query_name("hourly_code_counts")).start()
+    writer = writer.foreachBatch(table.foreach_batch(partial_counts))
+    return trigger.apply(writer).queryName(query_name("hourly_code_counts")).start()
 
 
 def start_late_alert_log(

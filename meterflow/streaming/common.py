@@ -14,7 +14,9 @@ from meterflow.operators.landed import RECORD_KEY
 DEFAULT_COPY_WINDOW = "1 day"
 
 
-def dedupe_records(stream: DataFrame, within: str | None = DEFAULT_COPY_WINDOW, time_column: str = "msg_time") -> DataFrame:
+def dedupe_records(
+    stream: DataFrame, within: str | None = DEFAULT_COPY_WINDOW, time_column: str = "msg_time"
+) -> DataFrame:
     """Drop landed copies of a record seen within ``within`` of its first copy.
 
     State is kept only for the watermark delay, so it stays bounded however

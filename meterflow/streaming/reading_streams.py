@@ -106,7 +106,8 @@ def start_daily_totals(
         return daily_totals_label(sums)
 
     writer = decoded.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    return trigger.apply(writer.foreachBatch(table.foreach_batch(partial_sums))).queryName(query_name("daily_totals")).start()
+    writer = writer.foreachBatch(table.foreach_batch(partial_sums))
+    return trigger.apply(writer).queryName(query_name("daily_totals")).start()
 
 
 def daily_totals_label(totals: DataFrame) -> DataFrame:
@@ -151,7 +152,8 @@ def start_complete_totals(
 
     def insert_all(batch: DataFrame, batch_id: int) -> None:
         numbered = dense_serials(batch, [F.col("interval_timestamp"), F.col("pce")], F.lit(batch_id << 32))
-        store.write(numbered.select(F.col("serial").alias("id"), "interval_timestamp", "pce", "total_volume"), batch_id)
+        rows = numbered.select(F.col("serial").alias("id"), "interval_timestamp", "pce", "total_volume")
+        store.write(rows, batch_id)
 
     writer = labelled.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     return trigger.apply(writer.foreachBatch(insert_all)).queryName(query_name("complete_totals")).start()
@@ -266,12 +268,14 @@ def start_meter_latest(
             F.col("partition_no").alias("_partition"),
             F.col("msg_offset").alias("_offset"),
         )
-        rank = F.struct(*[F.col(c).alias(f"_r{i}") for i, c in enumerate(METER_RANK)], *[F.col(c) for c in table.columns])
+        ranks = [F.col(c).alias(f"_r{i}") for i, c in enumerate(METER_RANK)]
+        rank = F.struct(*ranks, *[F.col(c) for c in table.columns])
         best = rows.groupBy("num_pce").agg(F.max(rank).alias("_best"))
         return best.select("num_pce", *[F.col(f"_best.{c}").alias(c) for c in table.columns])
 
     writer = decoded.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    return trigger.apply(writer.foreachBatch(table.foreach_batch(candidates))).queryName(query_name("meter_latest")).start()
+    writer = writer.foreachBatch(table.foreach_batch(candidates))
+    return trigger.apply(writer).queryName(query_name("meter_latest")).start()
 
 
 # ---- drained runs over a folder of landed tables -------------------------------------------
