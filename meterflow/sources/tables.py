@@ -33,3 +33,15 @@ def read_table_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)
+
+
+def read_landed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of a folder where landed topic records arrive as Parquet files.
+
+    New files are picked up as they appear (oldest first); ``max_files_per_trigger``
+    caps how many one micro-batch takes.
+    """
+    reader = spark.readStream.format("parquet").schema(LANDED_RECORD).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(path)

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from meterflow.schemas import LANDED_RECORD
+from meterflow.sources.tables import read_landed_stream
 from meterflow.sinks.keyed_table import KeyedTable
 from meterflow.sinks.keyvalue import KeyValueFolder
 from meterflow.streaming.alert_streams import start_high_volume_codes
@@ -129,7 +130,7 @@ def _split_runs(spark, scratch, table_name):
         rows.write.parquet(f"{source}/part={part}")
 
     def stream():
-        return spark.readStream.schema(LANDED_RECORD).option("recursiveFileLookup", "true").parquet(source)
+        return read_landed_stream(spark, source)
 
     return tables, land, stream
 
