@@ -40,22 +40,35 @@ def volume_store_dedupe(store: DataFrame) -> DataFrame:
     )
 
 
+def rows_kept_by_merge(store: DataFrame, totals: DataFrame) -> DataFrame:
+    """Store rows whose (label, meter) has no fresh total, exactly as they are.
+
+    NULL labels or meters never match, as in a SQL ``MERGE``.
+    """
+    key_match = [store[c] == totals[c] for c in STORE_KEY]
+    return store.join(totals, key_match, "left_anti").select(*STORE_COLUMNS)
+
+
+def numbered_totals(totals: DataFrame, first_id: int) -> DataFrame:
+    """Fresh totals as store rows with ids ``first_id, first_id + 1, ...`` in key order."""
+    fresh = dense_serials(totals.select(*STORE_KEY, "total_volume"), [F.col(c) for c in STORE_KEY], F.lit(first_id))
+    return fresh.select(F.col("serial").alias("id"), *STORE_KEY, "total_volume")
+
+
 def merge_totals(store: DataFrame, totals: DataFrame) -> DataFrame:
     """The store after a keyed merge of fresh totals ``(interval_timestamp, pce, total_volume)``.
 
     Store rows whose (label, meter) has a fresh total are replaced by exactly one
     row; other rows stay as they are, id included. Merged rows are numbered
     after the greatest kept id, in key order, so repeating the merge gives the
-    same rows and ids. NULL labels or meters never match, as in a SQL ``MERGE``.
+    same rows and ids. Jobs that write the result can save one pass over the
+    store by writing ``rows_kept_by_merge`` first and numbering from what they
+    wrote (see ``meterflow.plans.store_jobs.volume_store_merge``).
     """
-    key_match = [store[c] == totals[c] for c in STORE_KEY]
-    kept = store.join(totals, key_match, "left_anti").select(*STORE_COLUMNS)
+    kept = rows_kept_by_merge(store, totals)
     # A single value, aggregated map-side from the kept rows.
     top = kept.agg(F.max("id")).first()[0] or 0
-    fresh = dense_serials(
-        totals.select(*STORE_KEY, "total_volume"), [F.col(c) for c in STORE_KEY], F.lit(top + 1)
-    )
-    return kept.unionByName(fresh.select(F.col("serial").alias("id"), *STORE_KEY, "total_volume"))
+    return kept.unionByName(numbered_totals(totals, top + 1))
 
 
 def parse_interval_labels(store: DataFrame) -> DataFrame:

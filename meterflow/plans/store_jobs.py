@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterflow.operators import store as ops
 from meterflow.operators.ids import random_row_ids as random_ids
@@ -53,8 +54,13 @@ def volume_store_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage the window totals of the reading topic, then merge them into the store once."""
     staging = work_folder(spark, "volume_staging")
     window_totals(read_table(spark, tables_dir, READING_TABLE)).write.parquet(staging)
+    totals = spark.read.parquet(staging)
     merged = work_folder(spark, "volume_store")
-    ops.merge_totals(_store(spark, tables_dir), spark.read.parquet(staging)).write.parquet(merged)
+    # The kept rows are written first; the greatest kept id is then read back from the
+    # written id column alone, so the store is joined against the totals only once.
+    ops.rows_kept_by_merge(_store(spark, tables_dir), totals).write.mode("errorifexists").parquet(merged)
+    top = spark.read.parquet(merged).agg(F.max("id")).first()[0] or 0
+    ops.numbered_totals(totals, top + 1).write.mode("append").parquet(merged)
     return spark.read.parquet(merged)
 
 
