@@ -69,6 +69,11 @@ class BatchFolders:
             folders.append(f"{self.path.rstrip('/')}/batch={status.getPath().getName()}/attempt={attempt}")
         return folders
 
+    def latest_before(self, spark: SparkSession, batch_id: int) -> str | None:
+        """Folder of the newest committed batch with an id below ``batch_id``, if any."""
+        earlier = [f for f in self.committed_folders(spark) if int(f.split("/batch=")[-1].split("/")[0]) < batch_id]
+        return earlier[-1] if earlier else None
+
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """All committed rows, with the ``batch`` id as a column."""
         folders = self.committed_folders(spark)

@@ -166,23 +166,26 @@ def start_late_alert_log(
 
     Spark drops a row as late when its event time is below the watermark the
     micro-batch starts with: the greatest alert time of all earlier batches
-    minus the delay. Each batch records its own greatest alert time in
-    ``marks`` (one row per batch), reads the earlier marks to get its
-    watermark, and writes its late alerts, with that watermark, to ``late``.
-    Both are written once per batch id, so replays add nothing.
+    minus the delay. Each batch records the greatest alert time seen so far
+    in ``marks`` (one row per batch, carried forward from the previous mark),
+    so a batch reads a single earlier row to get its watermark; it writes its
+    late alerts, with that watermark, to ``late``. Both are written once per
+    batch id, so replays add nothing.
     """
     parsed = _parsed(stream, [*RECORD_KEY, "msg_time"])
 
     def record(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = marks.read(spark, "max_time timestamp").where(F.col("batch") < batch_id)
-        # One value aggregated from one row per earlier batch.
-        seen = earlier.agg(F.max("max_time")).first()[0]
+        previous = marks.latest_before(spark, batch_id)
+        seen = spark.read.parquet(previous).first()["max_time"] if previous else None
         if seen is not None:
             watermark = F.lit(seen) - F.expr(f"INTERVAL {delay_seconds} SECONDS")
             flagged = batch.where(F.col("timestamp") < watermark).withColumn("watermark", watermark)
             late.write(flagged.dropDuplicates(list(RECORD_KEY)), batch_id)
-        marks.write(batch.agg(F.max("timestamp").alias("max_time")), batch_id)
+        newest = batch.agg(F.max("timestamp").alias("max_time"))
+        if seen is not None:
+            newest = newest.select(F.greatest("max_time", F.lit(seen)).alias("max_time"))
+        marks.write(newest, batch_id)
 
     writer = parsed.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     return trigger.apply(writer.foreachBatch(record)).queryName(query_name("late_alerts")).start()
