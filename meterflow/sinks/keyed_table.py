@@ -42,6 +42,7 @@ class KeyedTable:
     columns: tuple[str, ...]
     rank: tuple[str, ...] = field(default_factory=tuple)
     additive: bool = False
+    schema: str | None = None
 
     def _batches(self) -> BatchFolders:
         return BatchFolders(self.path)
@@ -82,9 +83,10 @@ class KeyedTable:
         far; switch writers to it between micro-batches. Nothing is removed
         from the old table.
         """
-        fresh = KeyedTable(path, self.keys, self.columns, self.rank, self.additive)
+        fresh = KeyedTable(path, self.keys, self.columns, self.rank, self.additive, self.schema)
         fresh.write_base(self.read(spark))
         return fresh
 
     def _empty_schema(self, spark: SparkSession) -> str:
-        return ", ".join(f"`{c}` string" for c in (*self.keys, *self.columns))
+        """Schema of a table nothing was merged into yet: ``schema`` if given, else text columns."""
+        return self.schema or ", ".join(f"`{c}` string" for c in (*self.keys, *self.columns))

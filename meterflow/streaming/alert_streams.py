@@ -119,7 +119,8 @@ def start_alert_routing(
 
 def hourly_counts_table(path: str) -> KeyedTable:
     """Hourly counts keyed on hour and code, merged as per-batch partial counts."""
-    return KeyedTable(path, ("hour_start", "code"), ("alerts", "critical"), additive=True)
+    schema = "hour_start timestamp, code string, alerts bigint, critical bigint"
+    return KeyedTable(path, ("hour_start", "code"), ("alerts", "critical"), additive=True, schema=schema)
 
 
 def hourly_counts_view(table: KeyedTable, spark: SparkSession) -> DataFrame:

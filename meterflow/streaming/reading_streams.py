@@ -29,6 +29,7 @@ from meterflow.streaming.common import DEFAULT_COPY_WINDOW, DRAIN, Trigger, dedu
 READING_TABLE = "reading_events"
 METER_TABLE = "meter_state"
 TOTALS_WINDOW = "5 seconds"
+TOTALS_SCHEMA = "interval_timestamp string, pce string, total_volume double"
 # Totals windows stay open this long after the newest send time for late records.
 DEFAULT_LATENESS = "1 day"
 
@@ -40,7 +41,7 @@ def _volume() -> F.Column:
 
 def totals_table(path: str) -> KeyedTable:
     """The totals store keyed on window label and meter."""
-    return KeyedTable(path, ("interval_timestamp", "pce"), ("total_volume",))
+    return KeyedTable(path, ("interval_timestamp", "pce"), ("total_volume",), schema=TOTALS_SCHEMA)
 
 
 def start_volume_totals(
@@ -78,7 +79,7 @@ def start_volume_totals(
 
 def daily_totals_table(path: str) -> KeyedTable:
     """Daily totals keyed on day label and meter, merged as per-batch partial sums."""
-    return KeyedTable(path, ("interval_timestamp", "pce"), ("total_volume",), additive=True)
+    return KeyedTable(path, ("interval_timestamp", "pce"), ("total_volume",), additive=True, schema=TOTALS_SCHEMA)
 
 
 def start_daily_totals(

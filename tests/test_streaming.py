@@ -239,3 +239,8 @@ def test_late_alert_log_follows_the_batch_watermark(spark, scratch):
     assert [(r.code, r.timestamp, r.watermark) for r in rows] == [
         ("200", dt.datetime(1970, 1, 1, 0, 0, 5), dt.datetime(1970, 1, 1, 0, 0, 36))
     ]
+
+
+def test_empty_keyed_table_has_its_schema(spark, scratch):
+    table = totals_table(f"{scratch}/never")
+    assert table.read(spark).schema.simpleString() == "struct<interval_timestamp:string,pce:string,total_volume:double>"
