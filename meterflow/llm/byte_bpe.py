@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -30,7 +32,19 @@ WORDS = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"""
     r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 )
+#: A space that the next word does not take along, so that cutting before spaces would part a run of white space.
+LOOSE_SPACE = regex.compile(r"\x20(?:\p{White_Space}|$)")
 ID = np.dtype("<u4")
+#: Words are dealt to so many buckets; one task encodes all words of a bucket.
+BUCKETS = 4096
+
+
+def pieces(text: str) -> list[str]:
+    """A text cut before its spaces wherever no match of the split pattern can cross the cut."""
+    if LOOSE_SPACE.search(text):
+        return [text]
+    first, *rest = text.split(" ")
+    return [first, *[" " + piece for piece in rest]]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -46,37 +60,58 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", id_colu
     texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
 
     def word_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in blocks(batches, WORDS.findall):
-            yield pd.DataFrame({"block": block.name, "place": np.arange(len(block.words)), "word": block.words})
+        for block in blocks(batches, pieces, WORDS.findall):
+            words = np.array(block.words, object)
+            buckets = np.fromiter((crc32(word.encode()) % BUCKETS for word in words), np.uint32, len(words))
+            order = np.argsort(buckets, kind="stable")
+            rows = [part for part in np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1) if len(part)]
+            yield pd.DataFrame(
+                {
+                    "bucket": [int(buckets[part[0]]) for part in rows],
+                    "block": block.name,
+                    "places": [pack(part) for part in rows],
+                    "sizes": [pack(np.fromiter(map(len, words[part]), np.int64, len(part))) for part in rows],
+                    "words": np.array(["".join(words[part]) for part in rows], object),
+                }
+            )
 
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in blocks(batches, WORDS.findall):
+        for block in blocks(batches, pieces, WORDS.findall):
             yield block.rows.assign(block=block.name, places=[pack(places) for places in block.positions])
 
     def encode_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=vocabulary.value, special_tokens={})
+        known: dict[str, list[int]] = {}
         for batch in batches:
-            codes, words = pd.factorize(batch["word"])
-            ids = [np.array(encoding.encode_ordinary(word), ID).tobytes() for word in words]
-            yield pd.DataFrame({"block": batch["block"], "place": batch["place"], "ids": [ids[code] for code in codes]})
+            sizes, ids = [], []
+            for text, lengths in zip(batch["words"], map(unpack, batch["sizes"])):
+                ends = np.cumsum(lengths).tolist()
+                words = [text[start:end] for start, end in zip([0, *ends], ends)]
+                for word in words:
+                    if word not in known:
+                        known[word] = encoding.encode_ordinary(word)
+                found = [known[word] for word in words]
+                sizes.append(pack(np.fromiter(map(len, found), np.int64, len(found))))
+                ids.append(pack(np.fromiter(chain.from_iterable(found), np.int64)))
+            yield pd.DataFrame({"block": batch["block"], "places": batch["places"], "sizes": sizes, "ids": ids})
 
     def reassemble(documents: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        by_place = words.drop_duplicates("place").sort_values("place")["ids"]
-        size = by_place.str.len().to_numpy(np.int64) // ID.itemsize
-        start, flat = np.cumsum(size) - size, np.frombuffer(b"".join(by_place), ID)
+        places, sizes, ids = (unpack(b"".join(words[name])) for name in ("places", "sizes", "ids"))
+        size, start = (np.zeros(places.max(initial=-1) + 1, np.int64) for _ in range(2))
+        size[places], start[places], ids = sizes, np.cumsum(sizes) - sizes, ids.astype(ID)
         found = []
         for places in map(unpack, documents["places"]):
             n = size[places]
             before = np.cumsum(n) - n
-            found.append(flat[np.repeat(start[places] - before, n) + np.arange(n.sum())].tobytes())
-        return pd.DataFrame({"id": documents["id"], "n_tokens": [len(ids) // ID.itemsize for ids in found], "ids": found})
+            found.append(ids[np.repeat(start[places] - before, n) + np.arange(n.sum())].tobytes())
+        return pd.DataFrame({"id": documents["id"], "n_tokens": [len(data) // ID.itemsize for data in found], "ids": found})
 
     encoded = (
         texts.select("text")
-        .mapInPandas(word_lists, "block binary, place int, word string")
-        .repartition("word")
-        .sortWithinPartitions("word")
-        .mapInPandas(encode_words, "block binary, place int, ids binary")
+        .mapInPandas(word_lists, "bucket int, block binary, places binary, sizes binary, words string")
+        .repartition("bucket")
+        .drop("bucket")
+        .mapInPandas(encode_words, "block binary, places binary, sizes binary, ids binary")
     )
     placed = texts.mapInPandas(documents, f"id {id_type}, block binary, places binary")
     return (

@@ -11,15 +11,16 @@ word lists.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 
 #: A block ends with the document that takes it past so many characters.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 12_000_000
 
 
 @dataclass
@@ -30,30 +31,47 @@ class Block:
     positions: list[np.ndarray]
 
 
-def blocks(batches: Iterator[pd.DataFrame], split: Callable[[str], list], text: str = "text") -> Iterator[Block]:
-    """The blocks of one task's documents; ``split`` gives the words of a text."""
+class Places(dict):
+    """For pieces of text, the places of their words in the word list of a block."""
+
+    def __init__(self, words_of: Callable[[object], Iterable]):
+        self.words_of = words_of
+        self.words: defaultdict = defaultdict()
+        self.words.default_factory = self.words.__len__
+
+    def __missing__(self, piece: object) -> tuple[int, ...]:
+        self[piece] = found = tuple(self.words[word] for word in self.words_of(piece))
+        return found
+
+
+def blocks(
+    batches: Iterator[pd.DataFrame], pieces: Callable[[str], list], words_of: Callable[[object], Iterable]
+) -> Iterator[Block]:
+    """The blocks of one task's documents, whose texts are in the column ``text``.
+
+    ``pieces`` cuts a text into pieces, many of which recur; ``words_of`` gives the words of
+    a piece and is called once for each distinct piece of a block.
+    """
 
     def finish() -> Block:
-        return Block(digest.digest(), pd.concat(held, ignore_index=True), list(index), positions)
+        return Block(digest.digest(), pd.concat(held, ignore_index=True), list(places.words), positions)
 
     held, positions, chars = [], [], 0
     for batch in batches:
         first = 0
-        for row, value in enumerate(batch[text]):
+        for row, value in enumerate(batch["text"]):
             if not positions:
-                digest, index = blake2b(digest_size=16), defaultdict()
-                index.default_factory = index.__len__
+                digest, places = blake2b(digest_size=8), Places(words_of)
             value = value or ""
-            words = split(value)
-            positions.append(np.fromiter(map(index.__getitem__, words), np.uint32, len(words)))
+            positions.append(np.fromiter(chain.from_iterable(map(places.__getitem__, pieces(value))), np.uint32))
             digest.update(f"{len(value)}:".encode() + value.encode("utf-8", "surrogatepass"))
             chars += len(value)
             if chars >= BLOCK_CHARS:
-                held.append(batch.iloc[first : row + 1].drop(columns=text))
+                held.append(batch.iloc[first : row + 1].drop(columns="text"))
                 yield finish()
                 held, positions, chars, first = [], [], 0, row + 1
         if first < len(batch):
-            held.append(batch.iloc[first:].drop(columns=text))
+            held.append(batch.iloc[first:].drop(columns="text"))
     if positions:
         yield finish()
 
