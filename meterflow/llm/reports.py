@@ -3,11 +3,24 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import byte_bpe, line_runs, mixing, ngram_join, quality_rules
+from meterflow.llm import (
+    byte_bpe,
+    context_tree,
+    embedding_groups,
+    line_runs,
+    mixing,
+    ngram_join,
+    pseudonyms,
+    quality_rules,
+    secret_scan,
+    weak_labels,
+)
 from meterflow.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -63,3 +76,53 @@ def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
 def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
     """Sampling probability and fate of every document for flattened source, language and topic shares."""
     return mixing.mix(read_table(spark, tables, "documents")).select("doc_id", "source", "lang", "_mix.*")
+
+
+def near_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Links and groups of all vectors with a cosine of 0.95 or more; the smallest id of a group is kept."""
+    found = embedding_groups.near_vectors(read_table(spark, tables, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def classified_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Probability that each document is good, by the heuristics' votes and by the trained scorer."""
+    scored = weak_labels.classify(read_table(spark, tables, "documents").select("doc_id", "text"))
+    return scored.select("doc_id", F.col("_label").alias("label"), F.col("_quality").alias("quality"), (F.col("_quality") >= 0.5).alias("kept"))
+
+
+def pseudonymised_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's text with its personal data replaced under the key in PSEUDONYM_KEY, and the number of values."""
+    key = os.environ.get("PSEUDONYM_KEY", "unset").encode()
+
+    def replace(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            rows = [(None, 0) if text is None else pseudonyms.pseudonymised(text, key) for text in texts]
+            yield pd.DataFrame(rows, columns=["text", "n_replaced"])
+
+    docs = read_table(spark, tables, "documents")
+    return docs.select("doc_id", F.pandas_udf(replace, "text string, n_replaced long")("text").alias("new")).select("doc_id", "new.*")
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Log10 probability of every document, by word counts and by the context-tree model; a tenth of the ids is held out."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(10)) == 0
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", (~held_out).alias("trains"))
+    scored = context_tree.score(docs, "trains")
+    return scored.select("doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts and digest of the secrets in plain sight, and the spans of all, in every document."""
+
+    def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            rows = []
+            for plain, spans in map(secret_scan.scan, texts):
+                counts = [sum(span[0] == kind for span in plain) for kind in secret_scan.KINDS]
+                rows.append((*counts, secret_scan.listed(plain), secret_scan.listed(spans)))
+            yield pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "base", "spans"])
+
+    found = F.pandas_udf(find, "n_assign long, n_access long, n_hex long, base string, spans string")("text")
+    return read_table(spark, tables, "documents").select("doc_id", found.alias("found")).select(
+        "doc_id", "found.n_assign", "found.n_access", "found.n_hex", F.sha2("found.base", 256).alias("base_sha256"), "found.spans"
+    )
