@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from meterflow.functions.time import parse_alert_time, utc_text
 
 ALERT_FIELDS = ("timestamp", "level", "code", "message")
-# One field per match, read left to right: the start or a separating comma, then runs of
+# One field per match, read left to right: a comma (one is put before the line), then runs of
 # characters other than comma and quote, or quoted sections running to the next quote (or
-# the end of an unbalanced line). Commas inside quoted sections belong to the field.
-FIELD_PATTERN = r'(?:^|,)((?:[^,"]|"[^"]*(?:"|$))*)'
+# the end of an unbalanced line). Commas inside quoted sections belong to the field. No run
+# is ever given back, so long fields need no deep stack.
+FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+(?:"|$))*+)'
 ALERT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 CRITICAL_LEVEL = "CRITICAL"
 
@@ -30,7 +31,7 @@ def decode_utf8(value: Column) -> Column:
 
 def split_outside_quotes(line: Column) -> Column:
     """Raw pieces of a line split at commas outside double quotes (each quote toggles)."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), F.lit(1))
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), F.lit(1))
 
 
 def clean_field(piece: Column) -> Column:

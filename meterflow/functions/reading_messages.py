@@ -55,10 +55,15 @@ def decode_messages(
     keep = list(keep)
     raw = df.select(*keep, F.col(value).alias("_raw"))
     text = raw.select(*keep, "_raw", decode_utf8(F.col("_raw")).alias("_text"))
-    parsed = text.select(*keep, "_raw", "_text", F.try_parse_json("_text").alias("_parsed"))
-    # A JSON text that parses and starts with "{" is an object; the closing "}" rules out trailing text.
-    is_object = F.col("_parsed").isNotNull() & F.ltrim("_text").startswith("{") & F.rtrim("_text").endswith("}")
-    docs = parsed.select(*keep, "_raw", "_text", F.when(is_object, F.col("_parsed")).alias("_doc"))
+    parsed = text.select(*keep, "_raw", "_text", _in_list(F.col("_text")).alias("_parsed"))
+    # The list then holds an object, 0 and nothing else exactly if the text is one complete object.
+    is_object = (
+        F.btrim("_text", F.lit(" \t\r\n")).startswith("{")
+        & (F.try_variant_get("_parsed", "$[1]", "int") == 0)
+        & F.try_variant_get("_parsed", "$[2]", "variant").isNull()
+    )
+    document = F.variant_get("_parsed", "$[0]", "variant")
+    docs = parsed.select(*keep, "_raw", "_text", F.when(is_object, document).alias("_doc"))
     fields = docs.select(
         *keep,
         "_raw",
@@ -88,6 +93,11 @@ def decode_messages(
     return typed.select(*out)
 
 
+def _in_list(text: Column) -> Column:
+    """The text parsed as the first item of a JSON list that ends with 0."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+
+
 def _kind(field: Column) -> Column:
     """Type name of a JSON field, ``missing`` when absent, ``null`` for JSON null."""
     return (

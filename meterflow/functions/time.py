@@ -72,8 +72,21 @@ def parse_alert_time(text: Column) -> Column:
 
 
 def utc_text(ts: Column, pattern: str) -> Column:
-    """Render ``ts`` as its UTC wall-clock time with a ``date_format`` pattern."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
+    """Render ``ts`` as UTC date and time; the session time zone and its clock changes play no part.
+
+    ``pattern`` is ``yyyy-MM-dd HH:mm:ss`` with an optional ``'T'`` between date and
+    time, a fraction of up to six ``S`` and a final ``'Z'``.
+    """
+    second = F.unix_seconds(ts)
+    day = F.floor(second / F.lit(SECONDS_PER_DAY)).cast("int")
+    since = F.make_dt_interval(day, F.lit(0), F.lit(0), F.pmod(second, F.lit(SECONDS_PER_DAY)).cast("decimal(18,6)"))
+    text = (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since).cast("string")
+    if "'T'" in pattern:
+        text = F.replace(text, F.lit(" "), F.lit("T"))
+    if digits := pattern.count("S"):
+        micros = F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_SECOND)).cast("string")
+        text = F.concat(text, F.lit("."), F.substring(F.lpad(micros, 6, "0"), 1, digits))
+    return F.concat(text, F.lit("Z")) if pattern.endswith("'Z'") else text
 
 
 def bucket_start(ts: Column, seconds: int) -> Column:

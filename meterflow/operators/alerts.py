@@ -84,14 +84,16 @@ def alert_parse_failures(df: DataFrame) -> DataFrame:
     return assessed.where(F.col("reason").isNotNull())
 
 
-def may_be_critical(df: DataFrame, level: str = CRITICAL_LEVEL) -> DataFrame:
+def may_be_critical(df: DataFrame, level: str = CRITICAL_LEVEL, drop_quotes: bool = False) -> DataFrame:
     """Landed records whose raw line mentions ``level`` in any case: a cheap, exact pre-filter.
 
     A record whose parsed level normalises to ``level`` always contains it in
     its upper-cased line, so dropping the others first loses nothing and keeps
-    non-critical alerts out of the de-duplication shuffle.
+    non-critical alerts out of the de-duplication shuffle. The legacy parser
+    needs ``drop_quotes``, since it also drops quotes inside a level.
     """
-    return df.where(F.upper(F.col("msg_value").cast("string")).contains(level.upper()))
+    line = F.col("msg_value").cast("string")
+    return df.where(F.upper(F.translate(line, '"', "") if drop_quotes else line).contains(level.upper()))
 
 
 def critical_payloads(alerts: DataFrame, time_text: F.Column, keep=RECORD_KEY) -> DataFrame:

@@ -139,13 +139,17 @@ def late_reading_records(df: DataFrame, delay_seconds: int = 5) -> DataFrame:
     )
 
 
-def distinct_meters_per_day(df: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct meters per UTC day of send time (HyperLogLog++, mergeable map-side)."""
+# Sketches of 2 ** 14 registers are off by about 1%.
+SKETCH_BITS = 14
+
+
+def distinct_meters_per_day(df: DataFrame) -> DataFrame:
+    """Estimated distinct meters per UTC day of send time (sketches, mergeable map-side)."""
     decoded = with_decoded(df, ["msg_time"])
     # NULL meters are not counted by either aggregate; days with none are dropped afterwards,
     # so the filter never reaches below the decoding.
     per_day = decoded.groupBy(utc_day(F.col("msg_time")).alias("day_utc")).agg(
-        F.approx_count_distinct("num_pce", relative_error).cast("double").alias("meters"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("num_pce", F.lit(SKETCH_BITS))).cast("double").alias("meters"),
         F.count("num_pce").alias("_records"),
     )
     return per_day.where(F.col("_records") > 0).drop("_records")

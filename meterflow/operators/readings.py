@@ -96,7 +96,7 @@ def latest_revision_per_period(df: DataFrame) -> DataFrame:
 
 def has_meter(df: DataFrame) -> Column:
     """True for rows that carry a meter number (neither NULL nor empty)."""
-    return F.coalesce(F.col("num_pce") != "", F.lit(False))
+    return F.col("num_pce").isNotNull() & (F.col("num_pce") != "")
 
 
 def meter_load(df: DataFrame) -> DataFrame:

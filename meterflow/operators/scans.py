@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 
 def max_before(
@@ -17,27 +18,32 @@ def max_before(
 ) -> DataFrame:
     """Adds ``out``: the greatest ``value`` among earlier rows of the same ``groups`` in ``order``.
 
-    Rows are range-partitioned on ``groups + order`` into ``parts`` slices of
-    about equal size (Spark samples the keys), so a group holding a large share
-    of all rows is cut across many tasks. Each slice computes its own running
-    maximum; a small table of per-slice maxima, one row per slice and group,
-    carries the maximum of all earlier slices into each slice. ``order`` must
-    identify rows uniquely within a group for the result to be deterministic.
-    With ``distinct=True`` rows equal in ``groups + order`` are taken as copies
-    and one is kept; the range partitioning already clusters them, so this
-    costs no extra shuffle.
+    The span of the first column of ``order`` is cut into ``parts`` slices of equal
+    width, so a group holding a large share of all rows is cut across many tasks.
+    A row's slice follows from its own value, however often the rows are read. Each
+    slice computes its own running maximum; a small table of per-slice maxima, one
+    row per slice and group, carries the maximum of all earlier slices into each
+    slice. ``order`` must identify rows uniquely within a group for the result to
+    be deterministic. With ``distinct=True`` rows equal in ``groups + order`` are
+    taken as copies and one is kept, within the same shuffle.
     """
-    spark = df.sparkSession
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    groups = list(groups)
-    keys = [*groups, *order]
-    ranged = df.repartitionByRange(parts, *keys)
+    parts = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups, first = list(groups), F.col(order[0])
+    place = F.unix_micros(first) if df.schema[order[0]].dataType == TimestampType() else first.cast("long")
+    low, high = df.agg(F.min(place), F.max(place)).first()
+    width = ((high or 0) - (low or 0)) // parts + 1
+    # NULLs come first in the order.
+    number = F.coalesce(F.floor((place - F.lit(low or 0)) / F.lit(width)), F.lit(-1)).cast("long")
+    sliced = df.withColumn("_slice", number).repartition("_slice", *groups)
     if distinct:
-        ranged = ranged.dropDuplicates(keys)
-    sliced = ranged.withColumn("_slice", F.spark_partition_id())
+        sliced = sliced.dropDuplicates(["_slice", *groups, *order])
     slice_max = sliced.groupBy("_slice", *groups).agg(F.max(value).alias("_slice_max"))
     earlier_slices = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carry = slice_max.select("_slice", *groups, F.max("_slice_max").over(earlier_slices).alias("_carry"))
     inside = Window.partitionBy("_slice", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = sliced.withColumn("_local", F.max(value).over(inside)).join(carry, ["_slice", *groups], "left")
-    return scanned.withColumn(out, F.greatest("_local", "_carry")).drop("_slice", "_local", "_carry")
+    same = F.col("_slice") == F.col("_of")
+    for name in groups:
+        same &= F.col(name).eqNullSafe(F.col(f"_of_{name}"))
+    carry = carry.withColumnsRenamed({"_slice": "_of"} | {name: f"_of_{name}" for name in groups})
+    scanned = sliced.withColumn("_local", F.max(value).over(inside)).join(carry, same, "left")
+    return scanned.withColumn(out, F.greatest("_local", "_carry")).drop("_slice", "_local", "_carry", "_of", *(f"_of_{name}" for name in groups))

@@ -15,7 +15,7 @@ from meterflow.operators.ids import dense_serials
 
 STORE_COLUMNS = ("id", "interval_timestamp", "pce", "total_volume")
 STORE_KEY = ("interval_timestamp", "pce")
-LABEL_REGEX = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) - (\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})$"
+LABEL_REGEX = r"\A(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) - (\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\z"
 LABEL_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -27,17 +27,11 @@ def nan_as_null(value: F.Column) -> F.Column:
 def volume_store_dedupe(store: DataFrame) -> DataFrame:
     """Newest row (greatest id) per window label and meter; NaN totals as NULL. Idempotent.
 
-    A ``max`` over ``(id, row)`` is combined map-side, so many repeats of one
+    Both maxima are combined map-side, so many repeats of one
     window and meter never gather in one task.
     """
-    newest = store.groupBy(*STORE_KEY).agg(
-        F.max(F.struct("id", "total_volume")).alias("newest")
-    )
-    return newest.select(
-        F.col("newest.id").alias("id"),
-        *STORE_KEY,
-        nan_as_null(F.col("newest.total_volume")).alias("total_volume"),
-    )
+    newest = store.groupBy(*STORE_KEY).agg(F.max("id").alias("id"), F.max_by("total_volume", "id").alias("total_volume"))
+    return newest.select("id", *STORE_KEY, nan_as_null(F.col("total_volume")).alias("total_volume"))
 
 
 def rows_kept_by_merge(store: DataFrame, totals: DataFrame) -> DataFrame:
@@ -55,6 +49,12 @@ def numbered_totals(totals: DataFrame, first_id: int) -> DataFrame:
     return fresh.select(F.col("serial").alias("id"), *STORE_KEY, "total_volume")
 
 
+def totals_with_free_ids(totals: DataFrame, first_id: int) -> DataFrame:
+    """Fresh totals as store rows with increasing unused ids from ``first_id`` on, with gaps between partitions."""
+    serial = F.monotonically_increasing_id() + F.lit(first_id)
+    return totals.select(serial.alias("id"), *STORE_KEY, "total_volume")
+
+
 def merge_totals(store: DataFrame, totals: DataFrame) -> DataFrame:
     """The store after a keyed merge of fresh totals ``(interval_timestamp, pce, total_volume)``.
 
@@ -74,14 +74,15 @@ def merge_totals(store: DataFrame, totals: DataFrame) -> DataFrame:
 def parse_interval_labels(store: DataFrame) -> DataFrame:
     """Window start and end read from the text label; NULL unless the label has the exact shape."""
     label = F.col("interval_timestamp")
-    shaped = label.rlike(LABEL_REGEX)
-    start = F.when(shaped, parse_utc(F.regexp_extract(label, LABEL_REGEX, 1), LABEL_TIME_PATTERN))
-    end = F.when(shaped, parse_utc(F.regexp_extract(label, LABEL_REGEX, 2), LABEL_TIME_PATTERN))
-    both = start.isNotNull() & end.isNotNull()
-    return store.select(
+    texts = F.when(label.rlike(LABEL_REGEX), F.split(label, " - "))
+    times = store.select("id", "pce", "total_volume", texts.alias("_t")).select(
+        "id", "pce", "total_volume", *(parse_utc(F.get("_t", i), LABEL_TIME_PATTERN).alias(f"_{i}") for i in (0, 1))
+    )
+    both = F.col("_0").isNotNull() & F.col("_1").isNotNull()
+    return times.select(
         "id",
-        F.when(both, start).alias("window_start"),
-        F.when(both, end).alias("window_end"),
+        F.when(both, F.col("_0")).alias("window_start"),
+        F.when(both, F.col("_1")).alias("window_end"),
         "pce",
         nan_as_null(F.col("total_volume")).alias("total_volume"),
     ).select(

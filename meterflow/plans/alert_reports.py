@@ -42,7 +42,7 @@ def alert_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def critical_alerts_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Critical-alert payloads from the legacy parser (leading spaces, cut messages)."""
-    candidates = ops.may_be_critical(_landed(spark, tables_dir))
+    candidates = ops.may_be_critical(_landed(spark, tables_dir), drop_quotes=True)
     return ops.critical_alerts(ops.parse_alerts_split(candidates).dropDuplicates(list(RECORD_KEY)))
 
 

@@ -60,7 +60,7 @@ def volume_store_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     # written id column alone, so the store is joined against the totals only once.
     ops.rows_kept_by_merge(_store(spark, tables_dir), totals).write.mode("errorifexists").parquet(merged)
     top = spark.read.parquet(merged).agg(F.max("id")).first()[0] or 0
-    ops.numbered_totals(totals, top + 1).write.mode("append").parquet(merged)
+    ops.totals_with_free_ids(totals, top + 1).write.mode("append").parquet(merged)
     return spark.read.parquet(merged)
 
 

@@ -2,11 +2,12 @@
 
 A streaming ``foreachBatch`` function may run again for the same batch id
 after a restart. Each batch is written into a fresh attempt folder
-``batch=<id>/attempt=<uuid>``; once the write has finished, a marker
-``_commits/<id>`` records which attempt holds the batch. A replayed batch that
-is already committed is skipped, so nothing is written twice and nothing is
-removed; readers see only committed attempts. Marker files and listings are
-metadata operations on the driver; all rows are written and read by executors.
+``batch=<number>/attempt=<uuid>``; once the write has finished, an empty marker
+file in ``_commits`` names the commit's number, the writing query, its batch id and
+the attempt. A batch that its query has committed is skipped when replayed; other
+queries, and a query with a new checkpoint, add batches of their own. Nothing is
+removed, and readers see only committed attempts. One listing on the driver finds
+them; all rows are written and read by executors.
 """
 
 from __future__ import annotations
@@ -28,51 +29,53 @@ class BatchFolders:
         hadoop_path = jvm.org.apache.hadoop.fs.Path(location)
         return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _marker(self, batch_id: int) -> str:
-        return f"{self.path.rstrip('/')}/_commits/{batch_id}"
+    def _commits(self, spark: SparkSession) -> list[list[str]]:
+        """Number, writer, batch and attempt of every commit, in order."""
+        folder, fs = self._fs(spark, f"{self.path.rstrip('/')}/_commits")
+        if not fs.exists(folder):
+            return []
+        names = (status.getPath().getName().split(".") for status in fs.listStatus(folder))
+        return sorted(name for name in names if len(name) == 4 and name[0].isdigit())
+
+    @staticmethod
+    def _writer(spark: SparkSession) -> str:
+        """The streaming query that is writing; its id lives in its checkpoint, so restarts keep it."""
+        return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
 
     def committed(self, spark: SparkSession, batch_id: int) -> bool:
-        """Whether batch ``batch_id`` has been written completely."""
-        marker, fs = self._fs(spark, self._marker(batch_id))
-        return bool(fs.exists(marker))
+        """Whether this writer has written batch ``batch_id`` completely."""
+        return [self._writer(spark), str(batch_id)] in [commit[1:3] for commit in self._commits(spark)]
 
     def write(self, df: DataFrame, batch_id: int) -> bool:
-        """Write the rows of one batch unless it is already committed; True when written."""
+        """Write the rows of one batch unless this writer has committed it; True when written."""
         spark = df.sparkSession
         if self.committed(spark, batch_id):
             return False
+        commits = self._commits(spark)
+        number = int(commits[-1][0]) + 1 if commits else 0
         # A letter first, so partition discovery always reads the attempt as text.
         attempt = f"a{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(f"{self.path.rstrip('/')}/batch={batch_id}/attempt={attempt}")
-        marker, fs = self._fs(spark, self._marker(batch_id))
-        stream = fs.create(marker, False)
-        try:
-            stream.write(bytearray(attempt.encode("ascii")))
-        finally:
-            stream.close()
+        df.write.mode("errorifexists").parquet(self._folder(number, attempt))
+        # The name says it all, so a marker is never there in part.
+        marker, fs = self._fs(spark, f"{self.path.rstrip('/')}/_commits/{number:012d}.{self._writer(spark)}.{batch_id}.{attempt}")
+        fs.create(marker, False).close()
         return True
 
+    def _folder(self, number: int, attempt: str) -> str:
+        return f"{self.path.rstrip('/')}/batch={number}/attempt={attempt}"
+
     def committed_folders(self, spark: SparkSession) -> list[str]:
-        """Folders of the committed attempts, one per batch, in batch order."""
-        commits, fs = self._fs(spark, f"{self.path.rstrip('/')}/_commits")
-        if not fs.exists(commits):
-            return []
-        jvm = spark.sparkContext._jvm
-        folders = []
-        markers = [s for s in fs.listStatus(commits) if s.getPath().getName().lstrip("-").isdigit()]
-        for status in sorted(markers, key=lambda s: int(s.getPath().getName())):
-            stream = fs.open(status.getPath())
-            try:
-                attempt = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
-            finally:
-                stream.close()
-            folders.append(f"{self.path.rstrip('/')}/batch={status.getPath().getName()}/attempt={attempt}")
-        return folders
+        """Folders of the committed attempts, one per batch, in the order of their commits."""
+        return [self._folder(int(number), attempt) for number, _, _, attempt in self._commits(spark)]
 
     def latest_before(self, spark: SparkSession, batch_id: int) -> str | None:
-        """Folder of the newest committed batch with an id below ``batch_id``, if any."""
-        earlier = [f for f in self.committed_folders(spark) if int(f.split("/batch=")[-1].split("/")[0]) < batch_id]
-        return earlier[-1] if earlier else None
+        """Folder of the newest commit before this writer's batch ``batch_id``, if any."""
+        own, latest = [self._writer(spark), str(batch_id)], None
+        for number, writer, batch, attempt in self._commits(spark):
+            if [writer, batch] == own:
+                break
+            latest = self._folder(int(number), attempt)
+        return latest
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """All committed rows, with the ``batch`` id as a column."""

@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_table_stream(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming read of one landed-topic table (files matching ``<name>.parquet``).
+    """Streaming read of one landed-topic table, whether a single file or a folder of files.
 
     A landed table stands in for the topic: the stream sees its files as they
     arrive, with the fixed landed schema.
@@ -28,11 +28,12 @@ def read_table_stream(
     reader = (
         spark.readStream.format("parquet")
         .schema(LANDED_RECORD)
-        .option("pathGlobFilter", f"{name}.parquet")
+        .option("recursiveFileLookup", "true")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    # Only a pattern may name a file as well as a folder.
+    return reader.load(f"{folder.rstrip('/')}/{name}.[p]arquet")
 
 
 def read_landed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

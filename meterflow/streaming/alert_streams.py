@@ -32,7 +32,8 @@ HOUR_SECONDS = 3_600
 
 
 def _parsed(stream: DataFrame, keep=RECORD_KEY) -> DataFrame:
-    return ops.parse_alerts(stream, keep)
+    """Alerts parsed from landed records; a stream that is parsed already stays as it is."""
+    return stream if "level" in stream.columns else ops.parse_alerts(stream, keep)
 
 
 def start_critical_alerts(
@@ -45,7 +46,7 @@ def start_critical_alerts(
     each offset once. A folder target takes each batch once
     (``BatchFolders``), so a replayed batch does not publish twice there.
     """
-    parsed = _parsed(ops.may_be_critical(stream))
+    parsed = stream if "level" in stream.columns else _parsed(ops.may_be_critical(stream))
     folders = None if isinstance(target, KafkaTopic) else BatchFolders(target.path)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -69,8 +70,10 @@ def high_volume_stream(stream: DataFrame, threshold: int = ops.THRESHOLD, drop_c
     """
     # Rows without a time fall out of the windowing itself (its own not-NULL filter).
     parsed = _parsed(stream).withWatermark("timestamp", DELAY)
-    unique = parsed.dropDuplicatesWithinWatermark(list(RECORD_KEY)) if drop_copies else parsed
-    counts = unique.groupBy(F.window("timestamp", WINDOW), "code").count().where(F.col("count") > threshold)
+    windowed = parsed.withColumn("window", F.window("timestamp", WINDOW))
+    # With the window in the key, a copy is remembered and an alert accepted until its window closes.
+    unique = windowed.dropDuplicates(["window", *RECORD_KEY]) if drop_copies else windowed
+    counts = unique.groupBy("window", "code").count().where(F.col("count") > threshold)
     return counts.select(
         F.col("window.start").alias("window_start"),
         "code",
@@ -104,11 +107,12 @@ def start_alert_routing(
 ) -> list[StreamingQuery]:
     """One alert stream feeding two independent outputs, each with its own checkpoint.
 
-    ``enrich`` may add or filter rows of the landed stream before both outputs
-    (it must keep the landed-record columns). Use
+    The stream is parsed first; ``enrich`` may change, add or filter the parsed
+    alerts before both outputs (it must keep the record key and the alert's fields). Use
     ``meterflow.streaming.common.run_until_any_stops`` to end the job when
     either output stops.
     """
+    stream = _parsed(stream)
     if enrich is not None:
         stream = stream.transform(enrich)
     return [

@@ -10,21 +10,26 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterflow.operators.landed import RECORD_KEY
 
-# How long a landed copy of a record may trail the first copy, in send time.
-DEFAULT_COPY_WINDOW = "1 day"
+# Copies are dropped however long after the first one they are landed.
+ALL_COPIES = "all"
+DEFAULT_COPY_WINDOW = ALL_COPIES
 
 
 def dedupe_records(
     stream: DataFrame, within: str | None = DEFAULT_COPY_WINDOW, time_column: str = "msg_time"
 ) -> DataFrame:
-    """Drop landed copies of a record seen within ``within`` of its first copy.
+    """Drop landed copies of a record.
 
-    State is kept only for the watermark delay, so it stays bounded however
-    long the stream runs. A Kafka source delivers each offset once; pass
+    By default every copy goes and every record stays, however late; the state
+    holds the key of each record seen. A duration such as ``"1 day"`` bounds the
+    state by a watermark, at the price of losing records sent longer than that
+    before the newest one. A Kafka source delivers each offset once; pass
     ``within=None`` there to skip the step.
     """
     if within is None:
         return stream
+    if within == ALL_COPIES:
+        return stream.dropDuplicates(list(RECORD_KEY))
     return stream.withWatermark(time_column, within).dropDuplicatesWithinWatermark(list(RECORD_KEY))
 
 
@@ -61,17 +66,17 @@ def finish(*queries: StreamingQuery) -> None:
             raise RuntimeError(f"streaming query {query.name} failed: {error}")
 
 
-def run_until_any_stops(spark, queries: list[StreamingQuery]) -> None:
+def run_until_any_stops(queries: list[StreamingQuery]) -> None:
     """Block until one of ``queries`` stops, then stop the others and re-raise any failure.
 
     A job made of several outputs over one source ends as a whole: when one
     output fails or is stopped, the others are stopped too.
     """
     try:
-        spark.streams.awaitAnyTermination()
+        while all(query.isActive for query in queries):
+            queries[0].awaitTermination(1)
     finally:
         for query in queries:
             if query.isActive:
                 query.stop()
-        spark.streams.resetTerminated()
     finish(*queries)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.functions.numbers import shortest_double_text
-from meterflow.functions.time import bucket_start, interval_label
+from meterflow.functions.time import bucket_label, bucket_start, interval_label
 from meterflow.operators.landed import RECORD_KEY
 from meterflow.operators.messages import DAY_SECONDS, split_by_quality, with_decoded
 from meterflow.operators.readings import MEASURE_COLUMNS, METER_COLUMNS
@@ -28,10 +28,9 @@ from meterflow.streaming.common import DEFAULT_COPY_WINDOW, DRAIN, Trigger, dedu
 
 READING_TABLE = "reading_events"
 METER_TABLE = "meter_state"
-TOTALS_WINDOW = "5 seconds"
+TOTALS_SECONDS = 5
+TOTALS_WINDOW = f"{TOTALS_SECONDS} seconds"
 TOTALS_SCHEMA = "interval_timestamp string, pce string, total_volume double"
-# Totals windows stay open this long after the newest send time for late records.
-DEFAULT_LATENESS = "1 day"
 
 
 def _volume() -> F.Column:
@@ -40,41 +39,35 @@ def _volume() -> F.Column:
 
 
 def totals_table(path: str) -> KeyedTable:
-    """The totals store keyed on window label and meter."""
-    return KeyedTable(path, ("interval_timestamp", "pce"), ("total_volume",), schema=TOTALS_SCHEMA)
+    """The totals store keyed on window label and meter, merged as per-batch partial sums."""
+    return KeyedTable(path, ("interval_timestamp", "pce"), ("total_volume",), additive=True, schema=TOTALS_SCHEMA)
 
 
 def start_volume_totals(
     stream: DataFrame,
     table: KeyedTable,
     checkpoint: str,
-    lateness: str = DEFAULT_LATENESS,
-    drop_copies: bool = True,
+    copy_window: str | None = DEFAULT_COPY_WINDOW,
     trigger: Trigger = Trigger(),
 ) -> StreamingQuery:
-    """5-second send-time totals of raw plus converted volume per meter, merged into ``table``.
+    """5-second send-time totals of raw plus converted volume per meter, merged into an additive ``table``.
 
     Records without a meter are dropped and counted in the query's observed
-    metric ``no_meter``. Update mode emits only the windows a micro-batch
-    changed; the sink merges them keyed on (label, meter), and a replayed batch
-    rewrites the same rows. Windows accept records up to ``lateness`` behind
-    the newest send time, and landed copies are dropped within that time
-    (``drop_copies=False`` for a Kafka source, which delivers each offset once).
+    metric ``no_meter``. Each micro-batch sums its own records and merges the
+    partial sums, so a record counts however late it arrives and no window is
+    kept open; a replayed batch adds nothing.
     """
-    decoded = with_decoded(stream, [*RECORD_KEY, "msg_time"])
-    records = dedupe_records(decoded, lateness) if drop_copies else decoded.withWatermark("msg_time", lateness)
+    records = dedupe_records(with_decoded(stream, [*RECORD_KEY, "msg_time"]), copy_window)
     counted = records.observe("no_meter", F.count_if(F.col("num_pce").isNull()).alias("records"))
-    timed = counted.where(F.col("num_pce").isNotNull())
-    totals = timed.groupBy(F.window("msg_time", TOTALS_WINDOW), F.col("num_pce").alias("pce")).agg(
-        F.sum(_volume()).alias("total_volume")
-    )
-    labelled = totals.select(
-        interval_label(F.col("window.start"), F.col("window.end")).alias("interval_timestamp"),
-        "pce",
-        "total_volume",
-    )
-    writer = labelled.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return trigger.apply(writer.foreachBatch(table.foreach_batch())).queryName(query_name("volume_totals")).start()
+
+    def partial_sums(batch: DataFrame) -> DataFrame:
+        start = bucket_start(F.col("msg_time"), TOTALS_SECONDS)
+        timed = batch.where(F.col("num_pce").isNotNull())
+        sums = timed.groupBy(start.alias("start"), F.col("num_pce").alias("pce")).agg(F.sum(_volume()).alias("total_volume"))
+        return sums.select(bucket_label(F.col("start"), TOTALS_SECONDS).alias("interval_timestamp"), "pce", "total_volume")
+
+    writer = counted.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    return trigger.apply(writer.foreachBatch(table.foreach_batch(partial_sums))).queryName(query_name("volume_totals")).start()
 
 
 def daily_totals_table(path: str) -> KeyedTable:
@@ -93,7 +86,7 @@ def start_daily_totals(
 
     No record is dropped for lateness: a reading for any past day adds to that
     day. Each micro-batch sums its own records and merges the partial sums, so
-    the query keeps no aggregation state (only the bounded state that drops
+    the query keeps no aggregation state (only the state that drops
     landed copies); a replayed batch rewrites the same partial sums.
     """
     decoded = dedupe_records(with_decoded(stream, [*RECORD_KEY, "msg_time"]), copy_window)

@@ -187,7 +187,7 @@ def test_routing_ends_when_one_output_stops(spark, scratch):
     )
     queries[0].processAllAvailable()
     queries[0].stop()
-    run_until_any_stops(spark, queries)
+    run_until_any_stops(queries)
     assert not any(q.isActive for q in queries)
 
 
