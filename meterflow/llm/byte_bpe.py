@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 from zlib import crc32
 
@@ -81,7 +80,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", id_colu
 
     def encode_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=vocabulary.value, special_tokens={})
-        known: dict[str, list[int]] = {}
+        known: dict[str, bytes] = {}
         for batch in batches:
             sizes, ids = [], []
             for text, lengths in zip(batch["words"], map(unpack, batch["sizes"])):
@@ -89,10 +88,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", id_colu
                 words = [text[start:end] for start, end in zip([0, *ends], ends)]
                 for word in words:
                     if word not in known:
-                        known[word] = encoding.encode_ordinary(word)
+                        known[word] = np.array(encoding.encode_ordinary(word), ID).tobytes()
                 found = [known[word] for word in words]
-                sizes.append(pack(np.fromiter(map(len, found), np.int64, len(found))))
-                ids.append(pack(np.fromiter(chain.from_iterable(found), np.int64)))
+                sizes.append(pack(np.fromiter(map(len, found), np.int64, len(found)) // ID.itemsize))
+                ids.append(pack(np.frombuffer(b"".join(found), ID)))
             yield pd.DataFrame({"block": batch["block"], "places": batch["places"], "sizes": sizes, "ids": ids})
 
     def reassemble(documents: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:

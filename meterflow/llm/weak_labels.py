@@ -23,9 +23,9 @@ from meterflow.llm.quality_rules import MEASURES, measures, shares
 #: The scorer is trained on so many documents at most, on average, chosen by a hash of their id.
 SAMPLE = 4_000
 BUCKETS = 1 << 16
-#: Most good documents that a heuristic may call bad. Without this bound the two classes can
-#: settle on any split of the corpus, such as one kind of junk against all else.
-FALSE_ALARMS = 0.002
+#: Most good documents that a heuristic may call bad, and least bad ones that it must. Without
+#: these bounds the two classes can settle on any split, such as one kind of junk against all else.
+FALSE_ALARMS, LEAST_HITS = 0.002, 0.1
 STEPS, RATE, DECAY = 150, 0.5, 1e-5
 
 
@@ -53,10 +53,12 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.
     good = np.where((patterns == -1).any(axis=1), 0.05, 0.95)  # a start at which every heuristic counts
     for _ in range(rounds):
         logs = []
-        for weight, alarms in ((counts * good, FALSE_ALARMS), (counts * (1 - good), 1)):
+        for weight, alarms in ((counts * good, (0.0, FALSE_ALARMS)), (counts * (1 - good), (LEAST_HITS, 0.99))):
             chance = np.einsum("p,vph->vh", weight, seen) + 1
             chance /= chance.sum(axis=0)
-            chance[0] = np.minimum(chance[0], alarms)
+            bounded = np.clip(chance[0], *alarms)
+            chance[1:] *= (1 - bounded) / np.maximum(1 - chance[0], 1e-9)
+            chance[0] = bounded
             logs.append(np.log(weight.sum() + 1) + np.einsum("vph,vh->p", seen, np.log(chance)))
         good = 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -500, 500)))
     return good

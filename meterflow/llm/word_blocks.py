@@ -68,12 +68,14 @@ def blocks(
             chars += len(value)
             if chars >= BLOCK_CHARS:
                 held.append(batch.iloc[first : row + 1].drop(columns="text"))
-                yield finish()
-                held, positions, chars, first = [], [], 0, row + 1
+                block, places = finish(), None  # frees the pieces before the block is worked on
+                yield block
+                block, held, positions, chars, first = None, [], [], 0, row + 1
         if first < len(batch):
             held.append(batch.iloc[first:].drop(columns="text"))
     if positions:
-        yield finish()
+        block, places = finish(), None
+        yield block
 
 
 def pack(numbers: np.ndarray) -> bytes:
