@@ -39,8 +39,9 @@ Span = tuple[str, int, int]
 
 def finds(text: str) -> Iterator[Span]:
     """Secrets in the text as it stands: per kind the leftmost matches that do not overlap."""
+    lowered = text.lower()
     for kind, (pattern, part, least) in KINDS.items():
-        if kind == "assign" and not any(mark in text.lower() for mark in MARKS):
+        if kind == "assign" and not any(mark in lowered for mark in MARKS):
             continue
         for match in pattern.finditer(text):
             if len(match[part]) >= least:
