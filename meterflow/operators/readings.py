@@ -8,7 +8,7 @@ number, ``volume_brut`` raw volume, ``volume_converti`` converted volume,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.numbers import integer_key, measure_out_of_range, to_measure
@@ -192,3 +192,81 @@ def monthly_consumption(normalized: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("periods"),
         *[F.sum(c).alias(c) for c in MEASURE_COLUMNS],
     )
+
+
+def read_periods(normalized: DataFrame) -> DataFrame:
+    """Rows with a meter whose period has a start and a later end."""
+    ends_later = F.col("date_fin_consommation") > F.col("date_debut_consommation")  # NULL when either is
+    return normalized.where(has_meter(normalized) & ends_later)
+
+
+def reading_gaps(normalized: DataFrame) -> DataFrame:
+    """Longest stretches between a meter's first start and last end that no reading covers.
+
+    Equal starts are reduced map-side first. Periods are then joined into
+    stretches per meter and month of their start, and only these few stretches
+    meet per meter, so a meter with very many readings is spread over its months.
+    """
+    start, end = F.col("start"), F.col("end")
+    month = F.trunc(utc_day(start), "month")
+    periods = read_periods(normalized).groupBy("num_pce", F.col("date_debut_consommation").alias("start"))
+    periods = periods.agg(F.max("date_fin_consommation").alias("end")).withColumn("month", month)
+
+    def covered_until(*keys: str) -> Column:
+        """Latest end among the earlier periods."""
+        return F.max(end).over(Window.partitionBy(*keys).orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
+
+    so_far = Window.partitionBy("num_pce", "month").orderBy("start")
+    opens = periods.withColumn("opens", F.coalesce(start > covered_until("num_pce", "month"), F.lit(False)).cast("int"))
+    stretches = opens.withColumn("stretch", F.sum("opens").over(so_far)).groupBy("num_pce", "month", "stretch")
+    joined = stretches.agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    gaps = joined.withColumn("gap_start", covered_until("num_pce")).where(start > F.col("gap_start"))
+    hours = (F.unix_micros("start") - F.unix_micros("gap_start")) / F.lit(3_600_000_000)
+    return gaps.select("num_pce", "gap_start", start.alias("gap_end"), hours.alias("hours"))
+
+
+def unusual_consumption(normalized: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Periods whose volume per day lies more than ``factor`` quartile ranges outside the meter's quartiles.
+
+    Only the latest revision of a period counts. The quartiles are exact
+    aggregates, combined map-side, and join the periods again, so the readings
+    of one meter never gather in one task.
+    """
+    latest = read_periods(latest_revision_per_period(normalized)).where(F.col("volume_brut").isNotNull())
+    micros = F.unix_micros("date_fin_consommation") - F.unix_micros("date_debut_consommation")
+    rate = F.col("volume_brut").cast("double") * F.lit(DAY_SECONDS * 1_000_000) / micros
+    rated = latest.select("num_pce", *DATE_COLUMNS, "volume_brut", rate.alias("daily_rate"))
+    usual = rated.groupBy("num_pce").agg(F.percentile("daily_rate", F.array(F.lit(0.25), F.lit(0.75))).alias("q"))
+    usual = usual.select("num_pce", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
+    reach, rounded = factor * (F.col("q3") - F.col("q1")), F.round("daily_rate", 6)
+    side = F.when(rounded > F.round(F.col("q3") + reach, 6), "high").when(rounded < F.round(F.col("q1") - reach, 6), "low")
+    return rated.join(usual, "num_pce").withColumn("side", side).where(F.col("side").isNotNull())
+
+
+def reconcile_readings(normalized: DataFrame, messages: DataFrame) -> DataFrame:
+    """Export and messages side by side per meter and period, with what differs in ``status``.
+
+    ``messages`` are decoded records with their record key and ``msg_time``;
+    the last one sent for a period counts, as does the export's latest revision.
+    """
+    keys = ["num_pce", *DATE_COLUMNS]
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        known = df.where(has_meter(df) & F.col(DATE_COLUMNS[0]).isNotNull() & F.col(DATE_COLUMNS[1]).isNotNull())
+        return known.select(*keys, F.lit(True).alias(name), *[F.col(c).alias(f"{name}_{c}") for c in MEASURE_COLUMNS])
+
+    sent = messages.withColumns({c: to_measure(F.col(c)) for c in MEASURE_COLUMNS})
+    order = [F.col(c) for c in ("msg_time", "topic", "partition_no", "msg_offset")]
+    last_sent = keep_latest(sent, keys, order, [*keys, *MEASURE_COLUMNS])
+    both = side(latest_revision_per_period(normalized), "export").join(side(last_sent, "message"), keys, "full_outer")
+    same = F.lit(True)
+    for c in MEASURE_COLUMNS:
+        same = same & F.col(f"export_{c}").eqNullSafe(F.col(f"message_{c}"))
+    status = (
+        F.when(F.col("message").isNull(), "export_only")
+        .when(F.col("export").isNull(), "message_only")
+        .when(same, "same")
+        .otherwise("different")
+    )
+    measures = [f"{name}_{c}" for name in ("export", "message") for c in MEASURE_COLUMNS]
+    return both.select(*keys, status.alias("status"), *measures)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.reading_messages import encode_reading
 from meterflow.functions.time import parse_export_date
 from meterflow.operators import readings as ops
+from meterflow.operators.messages import decoded_records
 from meterflow.operators.meters import as_meter_rows, meter_changes, stale_meters, upsert_meters
 from meterflow.plans.workspace import work_folder
 from meterflow.sinks import jdbc as jdbc_sink
@@ -24,6 +25,7 @@ from meterflow.sources.tables import read_table
 
 EXPORT_TABLE = "meter_readings"
 METER_TABLE = "meter_state"
+MESSAGE_TABLE = "reading_events"
 
 
 def _export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,6 +76,11 @@ def reload_readings(export: DataFrame, table: DataFrame) -> DataFrame:
     return upsert_meters(table, as_meter_rows(ops.meter_load(export)))
 
 
+def reload_readings_in_database(export: DataFrame, target: JdbcTarget, staging: str) -> None:
+    """Merge the export's load into a meter table in a database, through the table ``staging``."""
+    jdbc_sink.merge_rows(as_meter_rows(ops.meter_load(export)), target, staging, ["num_pce"])
+
+
 def reload_readings_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the export's load into the current meter table and return the merged table."""
     table = read_table(spark, tables_dir, METER_TABLE)
@@ -201,3 +208,19 @@ def monthly_meter_consumption(spark: SparkSession, tables_dir: str) -> DataFrame
 def stale_meter_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Meters of the meter table more than 35 days behind the export's newest period."""
     return stale_meters(read_table(spark, tables_dir, METER_TABLE), _export(spark, tables_dir))
+
+
+def reading_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of time without a reading, per meter, so that missing consumption can be requested."""
+    return ops.reading_gaps(ops.normalize_readings(_export(spark, tables_dir)))
+
+
+def unusual_consumption_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods far outside the meter's own usual consumption, a sign of leaks or faulty meters."""
+    return ops.unusual_consumption(ops.normalize_readings(_export(spark, tables_dir)))
+
+
+def reconcile_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the export and the reading messages lack or state differently, period by period."""
+    messages = decoded_records(read_table(spark, tables_dir, MESSAGE_TABLE), ["msg_time"])
+    return ops.reconcile_readings(ops.normalize_readings(_export(spark, tables_dir)), messages)

@@ -23,7 +23,7 @@ from meterflow.sinks.batch_folders import BatchFolders
 from meterflow.sinks.keyed_table import KeyedTable
 from meterflow.sinks.keyvalue import KeyValueFolder, KafkaTopic, Target, write_key_values
 from meterflow.sources.tables import read_table, read_table_stream
-from meterflow.streaming.common import DEFAULT_COPY_WINDOW, DRAIN, Trigger, dedupe_records, finish, query_name
+from meterflow.streaming.common import ALL_COPIES, DEFAULT_COPY_WINDOW, DRAIN, Trigger, dedupe_records, finish, query_name
 
 ALERT_TABLE = "alert_events"
 WINDOW = "10 seconds"
@@ -37,26 +37,27 @@ def _parsed(stream: DataFrame, keep=RECORD_KEY) -> DataFrame:
 
 
 def start_critical_alerts(
-    stream: DataFrame, target: Target, checkpoint: str, trigger: Trigger = Trigger()
+    stream: DataFrame, target: Target, checkpoint: str, trigger: Trigger = Trigger(), drop_copies: bool = True
 ) -> StreamingQuery:
-    """Forward every critical alert as ``<time µs>,<code>,<message>`` as it arrives.
+    """Forward every critical alert as ``<time µs>,<code>,<message>`` as it arrives, however late.
 
-    Stateless: each micro-batch is parsed, filtered and published on its own.
-    Landed copies inside a micro-batch are dropped; a Kafka source delivers
-    each offset once. A folder target takes each batch once
-    (``BatchFolders``), so a replayed batch does not publish twice there.
+    The state holds the keys of the critical records forwarded so far, so a copy
+    landed later is not forwarded again. A Kafka source delivers each offset
+    once; ``drop_copies=False`` saves that state. A folder target takes each batch
+    once (``BatchFolders``), so a replayed batch does not publish twice there.
     """
     parsed = stream if "level" in stream.columns else _parsed(ops.may_be_critical(stream))
+    critical = dedupe_records(ops.critical_alerts(parsed), ALL_COPIES if drop_copies else None)
     folders = None if isinstance(target, KafkaTopic) else BatchFolders(target.path)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = ops.critical_alerts(batch.dropDuplicates(list(RECORD_KEY)), ()).select("value")
+        rows = batch.select("value")
         if folders is None:
             write_key_values(rows, target)
         else:
             folders.write(rows, batch_id)
 
-    writer = parsed.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    writer = critical.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     return trigger.apply(writer.foreachBatch(publish)).queryName(query_name("critical_alerts")).start()
 
 
@@ -104,15 +105,17 @@ def start_alert_routing(
     checkpoint_root: str,
     trigger: Trigger = Trigger(),
     enrich: Callable[[DataFrame], DataFrame] | None = None,
+    carry: tuple[str, ...] = (),
 ) -> list[StreamingQuery]:
     """One alert stream feeding two independent outputs, each with its own checkpoint.
 
     The stream is parsed first; ``enrich`` may change, add or filter the parsed
-    alerts before both outputs (it must keep the record key and the alert's fields). Use
+    alerts before both outputs (it must keep the record key and the alert's fields) and
+    also sees the columns of the landed records named in ``carry``. Use
     ``meterflow.streaming.common.run_until_any_stops`` to end the job when
     either output stops.
     """
-    stream = _parsed(stream)
+    stream = _parsed(stream, (*RECORD_KEY, *carry))
     if enrich is not None:
         stream = stream.transform(enrich)
     return [
@@ -121,6 +124,21 @@ def start_alert_routing(
     ]
 
 
+def drop_retries(alerts: DataFrame) -> DataFrame:
+    """One alert per topic, ``msg_key`` and ``msg_value``, which producers repeat at new offsets when they retry.
+
+    Alerts without a key or value are told apart by their record. Retries are
+    dropped however far apart they come; the state holds a digest per alert.
+    """
+    unnamed = F.col("msg_key").isNull() | F.col("msg_value").isNull()
+    identity = {
+        "_digest": F.sha2("msg_value", 256),
+        "_partition": F.when(unnamed, F.col("partition_no")),
+        "_offset": F.when(unnamed, F.col("msg_offset")),
+    }
+    return alerts.withColumns(identity).drop("msg_value").dropDuplicates(["topic", "msg_key", *identity]).drop("msg_key", *identity)
+
+
 def hourly_counts_table(path: str) -> KeyedTable:
     """Hourly counts keyed on hour and code, merged as per-batch partial counts."""
     schema = "hour_start timestamp, code string, alerts bigint, critical bigint"
@@ -203,12 +221,11 @@ def _source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table_stream(spark, tables_dir, ALERT_TABLE)
 
 
-def stream_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drain the alert topic through both routes; return ``(route, value)`` as published."""
+def _routed(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """Drain the alert topic through both routes; ``(route, value)`` as published."""
     critical = KeyValueFolder(work_folder(spark, "critical_topic"))
     high = KeyValueFolder(work_folder(spark, "high_volume_topic"))
-    queries = start_alert_routing(_source(spark, tables_dir), critical, high, work_folder(spark, "cp"), DRAIN)
-    finish(*queries)
+    finish(*start_alert_routing(_source(spark, tables_dir), critical, high, work_folder(spark, "cp"), DRAIN, **options))
     critical_rows = BatchFolders(critical.path).read(spark, "value string").select(
         F.lit("critical").alias("route"), "value"
     )
@@ -216,6 +233,16 @@ def stream_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return critical_rows.unionByName(high_rows)
 
 
+def stream_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the alert topic through both routes; return ``(route, value)`` as published."""
+    return _routed(spark, tables_dir)
+
+
+def stream_alerts_without_retries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both routes of the alert topic after producer retries were dropped, so no alert is reported or counted twice."""
+    return _routed(spark, tables_dir, enrich=drop_retries, carry=("msg_key", "msg_value"))
+
+
 def stream_critical_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the alert topic through the critical route; return the published values."""
     target = KeyValueFolder(work_folder(spark, "critical_topic"))

@@ -244,3 +244,52 @@ def test_late_alert_log_follows_the_batch_watermark(spark, scratch):
 def test_empty_keyed_table_has_its_schema(spark, scratch):
     table = totals_table(f"{scratch}/never")
     assert table.read(spark).schema.simpleString() == "struct<interval_timestamp:string,pce:string,total_volume:double>"
+
+
+def test_late_copies_of_critical_alerts_are_forwarded_once(spark, scratch):
+    from meterflow.sinks.batch_folders import BatchFolders
+    from meterflow.streaming.alert_streams import start_critical_alerts
+
+    source, target, checkpoint = f"{scratch}/in", KeyValueFolder(f"{scratch}/out"), f"{scratch}/cp"
+    os.makedirs(source)
+    sent = dt.datetime(2024, 1, 5, tzinfo=dt.timezone.utc)
+
+    def record(offset: int, days_late: int = 0) -> tuple:
+        time_sent = sent - dt.timedelta(days=days_late)
+        return b"k", b'"2024-01-01 00:00:01", "CRITICAL", "100", "made up"', "alerts", 0, offset, time_sent, 0
+
+    def forwarded() -> int:
+        finish(start_critical_alerts(alert_stream(spark, source), target, checkpoint, DRAIN))
+        return BatchFolders(target.path).read(spark, "value string").count()
+
+    for index, rows in enumerate([[record(1), record(2)], [record(1), record(3, days_late=3)]]):
+        write_batch(source, index, rows)
+    assert forwarded() == 3
+    write_batch(source, 2, [record(2), record(4)])
+    assert forwarded() == 4
+
+
+def test_retries_in_later_batches_are_dropped_before_both_outputs(spark, scratch):
+    from meterflow.sinks.batch_folders import BatchFolders
+    from meterflow.streaming.alert_streams import drop_retries, start_alert_routing
+
+    source = f"{scratch}/in"
+    os.makedirs(source)
+
+    def record(key: bytes | None, offset: int, second: int) -> tuple:
+        line = f'"2024-01-01 00:00:{second:02d}", "CRITICAL", "100", "made up"'.encode()
+        return key, line, "alerts", 0, offset, dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), 0
+
+    batches = [
+        [record(b"1", 1, 1), record(b"2", 2, 2), record(None, 3, 3)],
+        [record(b"1", 4, 1), record(None, 5, 3), record(None, 5, 3)],  # a retry, and two records without a key
+        [record(b"6", 6, 45)],
+        [record(b"7", 7, 46)],
+    ]
+    for index, rows in enumerate(batches):
+        write_batch(source, index, rows)
+    critical, high = KeyValueFolder(f"{scratch}/critical"), KeyValueFolder(f"{scratch}/high")
+    stream = alert_stream(spark, source)
+    finish(*start_alert_routing(stream, critical, high, f"{scratch}/cp", DRAIN, drop_retries, ("msg_key", "msg_value")))
+    assert BatchFolders(critical.path).read(spark, "value string").count() == 6
+    assert [row.value.split(",")[1:] for row in spark.read.parquet(high.path).collect()] == [["100", "4"]]
