@@ -1,15 +1,17 @@
 """Grouping near-equal vectors with spherical k-means cells and blocked cosine products.
 
-Cell centres are fitted on a bounded sample; every vector is then assigned to its nearest
-centre, its home. It also visits the cells whose border is so near that a vector within the
-wanted similarity may live beyond it. Inside a cell, blocks of vectors are multiplied with
-each other in double precision; a vector's links are counted in its home cell only.
-
-A neighbour lies at a sine of at most sqrt(1 - similarity ** 2) from a vector, in a direction
-whose part along the way to a border has a deviation of 1 / sqrt(dimensions). ``REACH`` such
-deviations are searched; up to ``REACH ** 2`` dimensions that is the whole way, so no neighbour
-is missed. Above, the chance to miss one is below one in a million, for differences that do
-not follow the borders.
+Cell centres are fitted on a bounded sample. Every vector then visits the cell of its nearest
+centre, its home, and the cells whose border to it is near. Inside a cell, blocks of vectors are
+multiplied with each other in double precision; a pair that meets in several cells is linked in
+the first of them only.
+
+Two similar vectors are sure to meet in the cell that holds their mean direction, if both visit
+every cell whose border is no farther than half the way between them. That way is at most
+sqrt((1 - similarity) / 2), in a direction whose part along the way to a border has a deviation
+of 1 / sqrt(dimensions). ``REACH`` such deviations are searched; up to ``REACH ** 2`` dimensions
+that is the whole way, so no neighbour is missed. Above, a neighbour at the very limit of
+similarity is missed with a chance below one in ten thousand, for differences that do not follow
+the borders; nearer ones are safer still.
 
 Vectors that are NULL, empty or zero, or hold NULL or non-finite components, are linked with
 nothing; so are vectors of another length than most. Repeated ids count once.
@@ -17,23 +19,24 @@ nothing; so are vectors of another length than most. Repeated ids count once.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.graph import components, local_roots
+from meterflow.llm.graph import by_rows, components, local_roots
 from meterflow.llm.storage import settled
 
 SIMILARITY = 0.95
 #: Centres are fitted on so many vectors at most, those with the least hash of their id.
 SAMPLE = 20_000
-CELL, MAX_CELLS = 2048, 8192
+CELL, MAX_CELLS = 512, 8192
 STEPS = 10
-REACH = 5.0
-BLOCK = 1024
+REACH = 4.0
+BLOCK = 4096
 
 
 def unit_rows(vectors: pd.Series) -> np.ndarray:
@@ -54,66 +57,79 @@ def fit_centres(rows: np.ndarray, cells: int) -> np.ndarray:
     return centres
 
 
-def cells_of(rows: np.ndarray, centres: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """For each vector its home cell, and which cells it is compared in."""
+def cells_of(rows: np.ndarray, centres: np.ndarray, similarity: float) -> np.ndarray:
+    """Which cells (columns) each vector is compared in."""
     near = rows @ centres.T
-    home = near.argmax(axis=1)
-    apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 1e-12))
-    reach = min(1.0, REACH / np.sqrt(rows.shape[1])) * np.sqrt(1 - similarity**2) + 1e-9
-    visits = near.max(axis=1, keepdims=True) - near <= reach * apart[home]
-    visits[np.arange(len(rows)), home] = True
-    return home, visits
+    apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
+    reach = min(1.0, REACH / np.sqrt(rows.shape[1])) * np.sqrt((1 - similarity) / 2)
+    return near.max(axis=1, keepdims=True) - near <= reach * apart[near.argmax(axis=1)] + 1e-9
 
 
 def near_vectors(vectors: DataFrame, vector: str = "embedding", id_column: str = "vec_id", similarity: float = SIMILARITY) -> DataFrame:
     """One row per id: ``n_links``, other vectors at least this similar, and ``component_id``, the smallest id reached."""
-    rows = vectors.filter(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"))
+    rows = vectors.filter(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"), F.col(vector).alias("v"))
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.filter((F.size("v") > 0) & finite & F.exists("v", lambda x: x != 0))
-    # Equal vectors are compared once; a group of copies then has the size of one vector.
-    copies = settled(usable.groupBy("v").agg(F.min("id").alias("node"), F.countDistinct("id").alias("copies")))
-    width = copies.groupBy(F.size("v").alias("width")).count().orderBy(F.desc("count"), "width").first()
     everyone = rows.select("id").distinct()
+    width = usable.groupBy(F.size("v").alias("width")).count().orderBy(F.desc("count"), "width").first()
     if width is None:
         return everyone.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    nodes = copies.filter(F.size("v") == width["width"])
-    sample = nodes.select("v").orderBy(F.xxhash64("node")).limit(SAMPLE).toPandas()
-    centres = fit_centres(unit_rows(sample["v"]), min(MAX_CELLS, 1 + width["count"] // CELL))
+    usable = usable.filter(F.size("v") == width["width"])
+    sample = usable.select("v").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()
+    centres = fit_centres(np.unique(unit_rows(sample["v"]), axis=0), min(MAX_CELLS, 1 + width["count"] // CELL))
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), BLOCK):
                 part = batch.iloc[start : start + BLOCK]
-                home, visits = cells_of(unit_rows(part["v"]), centres, similarity)
-                row, cell = np.nonzero(visits)
-                yield part.iloc[row].assign(cell=cell, resident=home[row] == cell)
+                visits = cells_of(unit_rows(part["v"]), centres, similarity)
+                yield part.assign(cells=[np.flatnonzero(row) for row in visits])
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        ids, copies, block, resident = (group[name].to_numpy() for name in ("node", "copies", "block", "resident"))
-        first, second = group["i"].iat[0], group["j"].iat[0]
+        ids, copies, block = (group[name].to_numpy() for name in ("node", "copies", "block"))
+        first, second = (np.flatnonzero(block == group[name].iat[0]) for name in ("i", "j"))
         unit = unit_rows(group["v"])
-        linked = unit @ unit.T >= similarity
-        linked &= ((block[:, None] == first) & (block == second)) | ((block[:, None] == second) & (block == first))
+        linked = np.zeros((len(group), len(group)), bool)
+        linked[np.ix_(first, second)] = unit[first] @ unit[second].T >= similarity
+        linked |= linked.T
         np.fill_diagonal(linked, False)
-        return pd.DataFrame({"a": ids, "b": local_roots(linked, ids), "n_links": np.where(resident, linked @ copies, 0)})
+        met_before = defaultdict(list)
+        for row in np.flatnonzero(linked.any(axis=1)):
+            for cell in group["cells"].iat[row]:
+                if cell < group["cell"].iat[0]:
+                    met_before[cell].append(row)
+        for met in met_before.values():
+            linked[np.ix_(met, met)] = False
+        some = np.flatnonzero(linked.any(axis=1))
+        linked, ids, copies = linked[np.ix_(some, some)], ids[some], copies[some]
+        return pd.DataFrame({"a": ids, "b": local_roots(linked, ids), "n_links": by_rows(linked, lambda part: part @ copies)})
 
-    placed = settled(nodes.mapInPandas(assign, "v array<double>, node long, copies long, cell int, resident boolean"))
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    # Equal vectors are compared once; a group of copies then has the size of one vector.
+    copies = usable.groupBy("v").agg(F.min("id").alias("node"), F.countDistinct("id").alias("copies"))
+    kind = usable.schema["v"].dataType.simpleString()
+    nodes = settled(copies.mapInPandas(assign, f"v {kind}, node long, copies long, cells array<int>"))
+    visits = nodes.withColumn("cell", F.explode("cells"))
+    sizes = visits.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     dealt = (
-        placed.join(F.broadcast(sizes), "cell")  # at most MAX_CELLS rows
+        visits.join(F.broadcast(sizes), "cell")  # at most MAX_CELLS rows
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
+        .drop("blocks", "other")
     )
     links = settled(dealt.groupBy("cell", "i", "j").applyInPandas(compare, "a long, b long, n_links long"))
     roots = components(links.select("a", "b")).withColumnRenamed("node", "_node")
     counts = links.groupBy(F.col("a").alias("_counted")).agg(F.sum("n_links").alias("found"))
+    # Two hashes of a vector stand for it, so that the vectors themselves need not be moved again.
+    digest = {"_forward": F.xxhash64("v"), "_backward": F.xxhash64(F.reverse("v"))}
     grouped = (
-        nodes.join(roots, F.col("node") == F.col("_node"), "left")
+        nodes.withColumns(digest)
+        .join(roots, F.col("node") == F.col("_node"), "left")
         .join(counts, F.col("node") == F.col("_counted"), "left")
-        .select("v", (F.col("found") + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id"))
+        .select(*digest, (F.coalesce("found", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id"))
     )
-    linked = usable.join(grouped, "v").groupBy("id").agg(F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
+    linked = usable.select("id", *(value.alias(name) for name, value in digest.items())).join(grouped, list(digest))
+    linked = linked.groupBy("id").agg(F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
     return everyone.join(linked, "id", "left").select(
         F.col("id").alias(id_column),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),

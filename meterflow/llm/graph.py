@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,12 +41,16 @@ def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
 
 
+def by_rows(matrix: np.ndarray, reduce: Callable[[np.ndarray], np.ndarray], rows: int = 512) -> np.ndarray:
+    """One value per row, from a few rows at a time, so that no second matrix of full size is needed."""
+    return np.concatenate([reduce(matrix[start : start + rows]) for start in range(0, max(len(matrix), 1), rows)])
+
+
 def local_roots(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """For each row of a symmetric matrix of links, the smallest id among the rows it reaches."""
-    roots = ids.copy()
+    roots, none = ids.copy(), np.iinfo(np.int64).max
     while True:
-        reached = np.where(linked, roots, np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max)
-        reached = np.minimum(reached, roots)
+        reached = np.minimum(by_rows(linked, lambda part: np.where(part, roots, none).min(axis=1, initial=none)), roots)
         if (reached == roots).all():
             return roots
         roots = reached

@@ -85,10 +85,16 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 140)}
 
 
-def test_near_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize("cell, block", [(512, 4096), (30, 16)])
+def test_near_vectors_equal_brute_force(spark, monkeypatch, cell, block):
+    monkeypatch.setattr(embedding_groups, "CELL", cell)
+    monkeypatch.setattr(embedding_groups, "BLOCK", block)
     rng = np.random.default_rng(1)
     rows = rng.normal(size=(300, 8))
     rows[100:200] = rows[:100] + rng.normal(size=(100, 8)) * 0.2
+    rows[200:240] = rows[0] + rng.normal(size=(40, 8)) * 0.05
+    rows[240:260] = rows[1]
+    rows[260], rows[261] = [0.0, *rows[2][1:]], [-0.0, *rows[2][1:]]
     unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
     linked = unit @ unit.T >= 0.95
     odd = [(900, None), (901, [0.0] * 8), (902, [float("nan")] * 8), (903, [None] * 8), (904, [])]
@@ -106,10 +112,9 @@ def test_cells_miss_no_neighbour():
     near = rows + rng.normal(size=rows.shape) * 0.07
     near /= np.linalg.norm(near, axis=1, keepdims=True)
     centres = embedding_groups.fit_centres(rows, 20)
-    home, _ = embedding_groups.cells_of(near, centres, 0.95)
-    _, visits = embedding_groups.cells_of(rows, centres, 0.95)
+    common = embedding_groups.cells_of(near, centres, 0.95) & embedding_groups.cells_of(rows, centres, 0.95)
     close = (rows * near).sum(axis=1) >= 0.95
-    assert close.sum() > 500 and visits[np.flatnonzero(close), home[close]].all()
+    assert close.sum() > 500 and common[close].any(axis=1).all()
 
 
 def test_shared_lines_go_everywhere(spark):
