@@ -21,8 +21,10 @@ from meterflow.operators.messages import DAY_SECONDS, split_by_quality, with_dec
 from meterflow.operators.readings import MEASURE_COLUMNS, METER_COLUMNS
 from meterflow.plans.workspace import work_folder
 from meterflow.operators.ids import dense_serials
+from meterflow.sinks import jdbc
 from meterflow.sinks.batch_folders import BatchFolders
 from meterflow.sinks.keyed_table import KeyedTable
+from meterflow.sources.jdbc import JdbcTarget
 from meterflow.sources.tables import read_table, read_table_stream
 from meterflow.streaming.common import DEFAULT_COPY_WINDOW, DRAIN, Trigger, dedupe_records, finish, query_name
 
@@ -70,6 +72,34 @@ def start_volume_totals(
     return trigger.apply(writer.foreachBatch(table.foreach_batch(partial_sums))).queryName(query_name("volume_totals")).start()
 
 
+def start_volume_totals_in_database(
+    stream: DataFrame,
+    target: JdbcTarget,
+    staging: str,
+    checkpoint: str,
+    copy_window: str | None = None,
+    trigger: Trigger = Trigger(),
+) -> StreamingQuery:
+    """The same totals merged into a database table keyed on ``interval_timestamp`` and ``pce``.
+
+    The query's state holds the running total of every window and meter. Each micro-batch
+    merges the totals it changed, through the table ``staging``; a replayed batch merges
+    the same totals again. A Kafka source delivers each offset once, so copies are not
+    looked for unless ``copy_window`` asks for it.
+    """
+    records = dedupe_records(with_decoded(stream, [*RECORD_KEY, "msg_time"]), copy_window)
+    start = bucket_start(F.col("msg_time"), TOTALS_SECONDS)
+    timed = records.where(F.col("num_pce").isNotNull())
+    sums = timed.groupBy(start.alias("start"), F.col("num_pce").alias("pce")).agg(F.sum(_volume()).alias("total_volume"))
+    totals = sums.select(bucket_label(F.col("start"), TOTALS_SECONDS).alias("interval_timestamp"), "pce", "total_volume")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        jdbc.merge_rows(batch, target, staging, ["interval_timestamp", "pce"])
+
+    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return trigger.apply(writer.foreachBatch(merge)).queryName(query_name("volume_totals")).start()
+
+
 def daily_totals_table(path: str) -> KeyedTable:
     """Daily totals keyed on day label and meter, merged as per-batch partial sums."""
     return KeyedTable(path, ("interval_timestamp", "pce"), ("total_volume",), additive=True, schema=TOTALS_SCHEMA)

@@ -11,12 +11,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from meterflow.schemas import LANDED_RECORD
+from meterflow.sources.jdbc import JdbcTarget
 from meterflow.sources.tables import read_landed_stream
+from meterflow.sinks import jdbc
 from meterflow.sinks.keyed_table import KeyedTable
 from meterflow.sinks.keyvalue import KeyValueFolder
 from meterflow.streaming.alert_streams import start_high_volume_codes
 from meterflow.streaming.common import DRAIN, finish
-from meterflow.streaming.reading_streams import start_volume_totals, totals_table
+from meterflow.streaming.reading_streams import start_volume_totals, start_volume_totals_in_database, totals_table
 from tests.conftest import data_dir
 from tests.sqlcheck import assert_same_rows, sql_text
 
@@ -293,3 +295,30 @@ def test_retries_in_later_batches_are_dropped_before_both_outputs(spark, scratch
     finish(*start_alert_routing(stream, critical, high, f"{scratch}/cp", DRAIN, drop_retries, ("msg_key", "msg_value")))
     assert BatchFolders(critical.path).read(spark, "value string").count() == 6
     assert [row.value.split(",")[1:] for row in spark.read.parquet(high.path).collect()] == [["100", "4"]]
+
+
+def test_totals_merge_into_a_database_batch_by_batch(spark, scratch, monkeypatch):
+    """Each micro-batch merges the whole totals it changed; no database takes part."""
+    source = f"{scratch}/in"
+    os.makedirs(source)
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    # meter, volume and second of sending; the last reading comes two days late
+    batches = [[("a", 1.5, 200_000), ("a", 2.0, 200_004), ("b", 4.0, 200_000)], [("a", 8.0, 200_001)], [("b", 1.0, 3)]]
+    for i, readings in enumerate(batches):
+        rows = [
+            (None, b'{"num_pce":"%s","volume_brut":%f,"volume_converti":1}' % (meter.encode(), volume), "readings", i, n, start + dt.timedelta(seconds=second), 0)
+            for n, (meter, volume, second) in enumerate(readings)
+        ]
+        write_batch(source, i, rows)
+    merged = []
+
+    def merge_rows(rows, target, staging, keys):
+        assert (target.table, staging, keys) == ("volume_total", "volume_total_stage", ["interval_timestamp", "pce"])
+        merged.append({(row.interval_timestamp, row.pce): row.total_volume for row in rows.collect()})
+
+    monkeypatch.setattr(jdbc, "merge_rows", merge_rows)
+    stream = spark.readStream.schema(LANDED_RECORD).option("maxFilesPerTrigger", "1").parquet(source)
+    target = JdbcTarget("jdbc:postgresql://db/meters", "volume_total", {})
+    finish(start_volume_totals_in_database(stream, target, "volume_total_stage", f"{scratch}/cp", trigger=DRAIN))
+    window, early = "2024-01-03 07:33:20 - 2024-01-03 07:33:25", "2024-01-01 00:00:00 - 2024-01-01 00:00:05"
+    assert merged == [{(window, "a"): 5.5, (window, "b"): 5.0}, {(window, "a"): 14.5}, {(early, "b"): 2.0}]
