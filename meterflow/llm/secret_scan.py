@@ -1,10 +1,10 @@
 """Finding secrets in texts and in what is encoded inside them.
 
 A text is a first layer. Its URL and Unicode escapes are undone, and its base64 runs are
-decoded and decompressed where they hold text; each result is a further layer that is scanned
-and unwrapped alike, until no layer gives a new one. Layers seen before are not visited again,
-so data that decodes to itself ends. Finds in inner layers are reported by the span of the
-original text that encodes them.
+decoded and decompressed; each result is a further layer that is scanned and unwrapped alike,
+until no layer gives a new one. Equal layers are unwrapped once, so data that decodes to itself
+ends, but their secrets count wherever they are encoded. Finds in inner layers are reported by
+the span of the original text that encodes them.
 
 A NULL or empty text has no secrets. Compressed data that grows past ``MAX_LAYER`` bytes is
 reported as a find of kind ``packed`` instead of being unwrapped.
@@ -18,6 +18,7 @@ import bz2
 import lzma
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,6 +51,8 @@ def finds(text: str) -> Iterator[Span]:
 
 def without_escapes(text: str) -> tuple[str, np.ndarray, np.ndarray] | None:
     """The text with its escapes undone, and for each character where its source starts and ends."""
+    if "%" not in text and "\\u" not in text:
+        return None
     parts, starts, ends, done = [], [], [], 0
     for match in ESCAPES.finditer(text):
         first, last = match.span()
@@ -87,36 +90,68 @@ def decompressed(data: bytes) -> bytes | None:
     return plain if len(plain) <= MAX_LAYER else None
 
 
+def content(data: bytes) -> str | None:
+    """The text in data that may be compressed, empty if there is none; None if it grows too large."""
+    if (plain := decompressed(data)) is None:
+        return None
+    try:
+        text = plain.decode("utf-8")
+    except UnicodeDecodeError:
+        return ""
+    return text if all(char.isprintable() or char.isspace() for char in text) else ""
+
+
+def encoded(text: str) -> Iterator[tuple[int, int, str | None]]:
+    """The span of every base64 run and the text that it encodes; None for one that grows too large."""
+    for match in BASE64.finditer(text):
+        run = match[0].rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
+        try:
+            data = base64.b64decode(run + "=" * (-len(run) % 4))
+        except binascii.Error:
+            continue
+        yield *match.span(), content(data)
+
+
+def kinds_within(layers: set[str | None]) -> dict[str | None, set[str]]:
+    """The kinds of secrets in each layer, with those in all further layers inside it."""
+    kinds: dict[str | None, set[str]] = {}
+    holders, work = defaultdict(list), list(layers)
+    while work:
+        layer = work.pop()
+        if layer in kinds:
+            continue
+        if layer is None:
+            kinds[layer] = {"packed"}
+            continue
+        kinds[layer] = {kind for kind, _, _ in finds(layer)}
+        inner = {text for _, _, text in encoded(layer)}
+        if undone := without_escapes(layer):
+            inner.add(undone[0])
+        for text in inner:
+            holders[text].append(layer)
+        work += inner
+    work = [layer for layer in kinds if kinds[layer]]
+    while work:
+        layer = work.pop()
+        for holder in holders[layer]:
+            if not kinds[layer] <= kinds[holder]:
+                kinds[holder] |= kinds[layer]
+                work.append(holder)
+    return kinds
+
+
 def scan(text: str | None) -> tuple[list[Span], list[Span]]:
     """The secrets in plain sight, and all secrets with those in inner layers, both in order."""
-    text = text or ""
-    plain = list(finds(text))
-    found, seen, work = set(plain), {text}, [(text, None, None)]
-    while work:
-        layer, starts, ends = work.pop()
-
-        def source(first: int, last: int) -> tuple[int, int]:
-            return (first, last) if starts is None else (int(starts[first]), int(ends[last - 1]))
-
-        if starts is not None:
-            found.update((kind, *source(first, last)) for kind, first, last in finds(layer))
-        if ("%" in layer or "\\u" in layer) and (undone := without_escapes(layer)) and undone[0] not in seen:
-            inner, first, end = undone
-            seen.add(inner)
-            work.append((inner, first, end) if starts is None else (inner, starts[first], ends[end - 1]))
-        for match in BASE64.finditer(layer):
-            run = match[0].rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
-            try:
-                data = decompressed(base64.b64decode(run + "=" * (-len(run) % 4)))
-                inner = None if data is None else data.decode("utf-8")
-            except (binascii.Error, UnicodeDecodeError):
-                continue
-            first, last = source(*match.span())
-            if inner is None:
-                found.add(("packed", first, last))
-            elif inner and inner not in seen and all(char.isprintable() or char.isspace() for char in inner):
-                seen.add(inner)
-                work.append((inner, np.full(len(inner), first), np.full(len(inner), last)))
+    layer = text or ""
+    plain = list(finds(layer))
+    found, runs, starts, ends = set(plain), list(encoded(layer)), None, None
+    while undone := without_escapes(layer):
+        layer, first, end = undone
+        starts, ends = (first, end) if starts is None else (starts[first], ends[end - 1])
+        found.update((kind, int(starts[first]), int(ends[last - 1])) for kind, first, last in finds(layer))
+        runs += [(int(starts[first]), int(ends[last - 1]), inner) for first, last, inner in encoded(layer)]
+    kinds = kinds_within({inner for _, _, inner in runs})
+    found.update((kind, first, last) for first, last, inner in runs for kind in kinds[inner])
     in_order = lambda span: (span[1], ORDER[span[0]], span[2])
     return sorted(plain, key=in_order), sorted(found, key=in_order)
 

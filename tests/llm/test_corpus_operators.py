@@ -170,6 +170,14 @@ def test_secrets_in_inner_layers():
     assert secret_scan.scan(None) == ([], [])
 
 
+def test_every_copy_of_an_encoded_secret_is_found():
+    inner = base64.b64encode(b"token = abcdefghijklmnop").decode()
+    outer = base64.b64encode(f"see {inner}".encode()).decode().rstrip("=")
+    text = f"{inner} {outer} {inner}"
+    places = [(0, len(inner)), (len(inner) + 1, len(inner) + 1 + len(outer)), (len(text) - len(inner), len(text))]
+    assert secret_scan.scan(text) == ([], [("assign", *place) for place in places])
+
+
 def test_word_probabilities_are_a_distribution_and_learn(spark):
     counts = Counter({b"": 50, b"the": 400, b"then": 60, b"they": 60, b"zzz": 0})
     table = spark.createDataFrame([(bytearray(word), count) for word, count in counts.items()], "word binary, count long")
