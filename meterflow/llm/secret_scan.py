@@ -91,14 +91,14 @@ def decompressed(data: bytes) -> bytes | None:
 
 
 def content(data: bytes) -> str | None:
-    """The text in data that may be compressed, empty if there is none; None if it grows too large."""
-    if (plain := decompressed(data)) is None:
-        return None
-    try:
-        text = plain.decode("utf-8")
-    except UnicodeDecodeError:
-        return ""
-    return text if all(char.isprintable() or char.isspace() for char in text) else ""
+    """The text in data that may be compressed several times over; None if it grows too large."""
+    seen: set[bytes] = set()
+    while data not in seen:
+        seen.add(data)
+        if (plain := decompressed(data)) is None:
+            return None
+        data = plain
+    return data.decode("utf-8", "replace")
 
 
 def encoded(text: str) -> Iterator[tuple[int, int, str | None]]:

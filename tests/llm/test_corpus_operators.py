@@ -6,6 +6,7 @@ All texts, secrets and personal data here are made up for these tests.
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
 import math
 import os
@@ -178,6 +179,19 @@ def test_every_copy_of_an_encoded_secret_is_found():
     assert secret_scan.scan(text) == ([], [("assign", *place) for place in places])
 
 
+@pytest.mark.parametrize(
+    "data",
+    [
+        gzip.compress(gzip.compress(b"token = abcdefghijklmnop")),
+        gzip.compress(bz2.compress(b"token = abcdefghijklmnop")),
+        *(mark + b"token = abcdefghijklmnop" for mark in (b"\xef\xbb\xbf", b"\x1b[1m ", b"\0", b"\xff ")),
+    ],
+)
+def test_packed_twice_or_unprintable_layers_hide_no_secret(data):
+    hidden = base64.b64encode(data).decode()
+    assert secret_scan.scan(hidden) == ([], [("assign", 0, len(hidden))])
+
+
 def test_word_probabilities_are_a_distribution_and_learn(spark):
     counts = Counter({b"": 50, b"the": 400, b"then": 60, b"they": 60, b"zzz": 0})
     table = spark.createDataFrame([(bytearray(word), count) for word, count in counts.items()], "word binary, count long")
