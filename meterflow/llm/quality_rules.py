@@ -3,7 +3,9 @@
 Every document is measured once. Mergeable quantile sketches of the measures are kept per
 language and source; sketches of small groups are merged up to their language, and those
 of small languages to the whole corpus. A document fails a rule if its measure lies far
-outside the middle half of its group.
+above the median of its group. The allowed distance follows the spread below the median, which
+junk does not reach, and no limit is higher than that of most groups, so that a source full of
+junk does not set its own standard.
 
 Documents without text have no words and fail the minimum length. NULL languages and
 sources form groups of their own. Repeated rows are measured and judged alike.
@@ -27,11 +29,14 @@ CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-#: Shares that are high in junk, with the distance above a group's upper quartile that is
+#: Shares that are high in junk, with the distance above a group's median that is
 #: always allowed, so that a group without any spread does not reject harmless documents.
 SHARES = {"symbol_share": 0.05, "capital_share": 0.2, "duplicate_line_share": 0.5, "repeated_word_share": 0.3}
-#: Allowed distance from the quartiles, in widths of the middle half.
-SPREADS = 4.0
+#: Allowed distance from the median, in widths between the lowest twentieth and the lower quartile.
+#: For normally distributed measures, that is six standard deviations.
+SPREADS = 6.2
+#: The rank among all groups' limits that bounds every limit: of two equal groups, the stricter one counts.
+USUAL = 0.49
 #: Groups with fewer documents use the thresholds of their language, then of all documents.
 MIN_GROUP = 200
 
@@ -97,27 +102,35 @@ def thresholds(docs: DataFrame, found: str, lang: str = "lang", source: str = "s
 
     def limits(sketched: DataFrame, *keys: str) -> DataFrame:
         def limit(name: str, always: float) -> Column:
-            quartile = lambda rank: F.kll_sketch_get_quantile_double(name, F.lit(rank))
-            return quartile(0.75) + F.greatest(F.lit(always), SPREADS * (quartile(0.75) - quartile(0.25)))
+            quantile = lambda rank: F.kll_sketch_get_quantile_double(name, F.lit(rank))
+            return quantile(0.5) + F.greatest(F.lit(always), SPREADS * (quantile(0.25) - quantile(0.05)))
 
         return sketched.select(*keys, "_n", F.struct(*(limit(n, a).alias(n) for n, a in SHARES.items())).alias("limits"))
 
     of_language = limits(languages, "_lang").withColumnsRenamed({"_lang": "_l", "_n": "_ln", "limits": "_ll"})
     of_all = limits(everything).select(F.lit(1).alias("_all"), F.col("limits").alias("_al"))
-    return (
-        limits(groups, "_lang", "_source")
+    of_groups = limits(groups, "_lang", "_source")
+    # A group counts by its documents up to MIN_GROUP; rounding keeps the number of distinct limits small.
+    usual = lambda name: F.percentile(F.round(f"limits.{name}", 4), USUAL, F.least("_n", F.lit(MIN_GROUP)))
+    bounds = of_groups.agg(F.struct(*(usual(name).alias(name) for name in SHARES)).alias("_bounds"))
+    found = (
+        of_groups
         .join(of_language, F.col("_lang").eqNullSafe(F.col("_l")))
         .withColumn("_all", F.lit(1))
         .join(of_all, "_all")
+        .join(bounds.withColumn("_all", F.lit(1)), "_all")
         .select(
             "_lang",
             "_source",
+            "_bounds",
             F.when(F.col("_n") >= MIN_GROUP, F.col("limits"))
             .when(F.col("_ln") >= MIN_GROUP, F.col("_ll"))
             .otherwise(F.col("_al"))
             .alias("_limits"),
         )
     )
+    bounded = F.struct(*(F.least(f"_limits.{name}", f"_bounds.{name}").alias(name) for name in SHARES))
+    return found.select("_lang", "_source", bounded.alias("_limits"))
 
 
 def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:

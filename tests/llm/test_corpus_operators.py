@@ -139,6 +139,16 @@ def test_quality_thresholds_follow_the_group(spark, texts):
     assert found == {i: True for i in range(len(plain))} | {len(plain): False, len(plain) + 1: False}
 
 
+def test_junk_does_not_set_its_own_limits(spark, texts, monkeypatch):
+    monkeypatch.setattr(quality_rules, "MIN_GROUP", 10)
+    plain = next(text for text in texts if text and len(text.split()) >= 60)
+    junk = " ".join(f"{word}###" for word in plain.split())
+    groups = [(f"s{i}", 12, 8) for i in range(4)] + [("hot", 5, 95)]
+    rows = [(source, text) for source, good, bad in groups for text in [plain] * good + [junk] * bad]
+    judged = quality_rules.judge(spark.createDataFrame([(text, "en", source) for source, text in rows], "text string, lang string, source string"))
+    assert {(row.text == plain, row._kept) for row in judged.collect()} == {(True, True), (False, False)}
+
+
 def test_raking_meets_its_targets(spark):
     cells = [(s, l, t, 100 * n + 50) for n, (s, l, t) in enumerate((s, l, t) for s in "ab" for l in ("x", None) for t in "pq")]
     cells = spark.createDataFrame(cells, "source string, lang string, topic string, tokens long")
