@@ -1,17 +1,13 @@
 """Grouping near-equal vectors with spherical k-means cells and blocked cosine products.
 
-Cell centres are fitted on a bounded sample. Every vector then visits the cell of its nearest
-centre, its home, and the cells whose border to it is near. Inside a cell, blocks of vectors are
-multiplied with each other in double precision; a pair that meets in several cells is linked in
-the first of them only.
-
-Two similar vectors are sure to meet in the cell that holds their mean direction, if both visit
-every cell whose border is no farther than half the way between them. That way is at most
-sqrt((1 - similarity) / 2), in a direction whose part along the way to a border has a deviation
-of 1 / sqrt(dimensions). ``REACH`` such deviations are searched; up to ``REACH ** 2`` dimensions
-that is the whole way, so no neighbour is missed. Above, a neighbour at the very limit of
-similarity is missed with a chance below one in ten thousand, for differences that do not follow
-the borders; nearer ones are safer still.
+Cell centres are fitted on a bounded sample. The cell of its nearest centre is a vector's home,
+where it is compared with everyone there. For two vectors with different homes, the numbers of
+the cells decide which of them is the host and which the guest, so that every pair meets once.
+
+The difference of two similar vectors is at most sqrt(2 - 2 * similarity) long. A vector is
+therefore a guest in every cell whose border is no farther than that, and no neighbour is missed,
+whatever the vectors' number of dimensions or main directions. Hosts and guests of a cell are
+multiplied in blocks, in double precision.
 
 Vectors that are NULL, empty or zero, or hold NULL or non-finite components, are linked with
 nothing; so are vectors of another length than most. Repeated ids count once.
@@ -19,7 +15,6 @@ nothing; so are vectors of another length than most. Repeated ids count once.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,9 +28,8 @@ from meterflow.llm.storage import settled
 SIMILARITY = 0.95
 #: Centres are fitted on so many vectors at most, those with the least hash of their id.
 SAMPLE = 20_000
-CELL, MAX_CELLS = 512, 8192
+CELL, MAX_CELLS = 4096, 8192
 STEPS = 10
-REACH = 4.0
 BLOCK = 4096
 
 
@@ -58,11 +52,12 @@ def fit_centres(rows: np.ndarray, cells: int) -> np.ndarray:
 
 
 def cells_of(rows: np.ndarray, centres: np.ndarray, similarity: float) -> np.ndarray:
-    """Which cells (columns) each vector is compared in."""
+    """Which cells (columns) each vector is compared in: its home and those where it is a guest."""
     near = rows @ centres.T
     apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
-    reach = min(1.0, REACH / np.sqrt(rows.shape[1])) * np.sqrt((1 - similarity) / 2)
-    return near.max(axis=1, keepdims=True) - near <= reach * apart[near.argmax(axis=1)] + 1e-9
+    home, cell = near.argmax(axis=1)[:, None], np.arange(len(centres))
+    hosts = (cell == home) | (((cell + home) % 2 == 0) == (cell < home))
+    return hosts & (near.max(axis=1, keepdims=True) - near <= np.sqrt(2 - 2 * similarity) * apart[home[:, 0]] + 1e-9)
 
 
 def near_vectors(vectors: DataFrame, vector: str = "embedding", id_column: str = "vec_id", similarity: float = SIMILARITY) -> DataFrame:
@@ -82,41 +77,41 @@ def near_vectors(vectors: DataFrame, vector: str = "embedding", id_column: str =
         for batch in batches:
             for start in range(0, len(batch), BLOCK):
                 part = batch.iloc[start : start + BLOCK]
-                visits = cells_of(unit_rows(part["v"]), centres, similarity)
-                yield part.assign(cells=[np.flatnonzero(row) for row in visits])
+                unit = unit_rows(part["v"])
+                visits = cells_of(unit, centres, similarity)
+                yield part.assign(home=(unit @ centres.T).argmax(axis=1), cells=[np.flatnonzero(row) for row in visits])
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        ids, copies, block = (group[name].to_numpy() for name in ("node", "copies", "block"))
-        first, second = (np.flatnonzero(block == group[name].iat[0]) for name in ("i", "j"))
-        unit = unit_rows(group["v"])
-        linked = np.zeros((len(group), len(group)), bool)
-        linked[np.ix_(first, second)] = unit[first] @ unit[second].T >= similarity
-        linked |= linked.T
-        np.fill_diagonal(linked, False)
-        met_before = defaultdict(list)
-        for row in np.flatnonzero(linked.any(axis=1)):
-            for cell in group["cells"].iat[row]:
-                if cell < group["cell"].iat[0]:
-                    met_before[cell].append(row)
-        for met in met_before.values():
-            linked[np.ix_(met, met)] = False
-        some = np.flatnonzero(linked.any(axis=1))
-        linked, ids, copies = linked[np.ix_(some, some)], ids[some], copies[some]
-        return pd.DataFrame({"a": ids, "b": local_roots(linked, ids), "n_links": by_rows(linked, lambda part: part @ copies)})
+        hosts, guests = group[group["hosts"]], group[~group["hosts"]]
+        linked = unit_rows(hosts["v"]) @ unit_rows(guests["v"]).T >= similarity if len(hosts) and len(guests) else np.zeros((len(hosts), len(guests)), bool)
+        linked &= hosts["node"].to_numpy()[:, None] != guests["node"].to_numpy()
+        rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+        linked, hosts, guests = linked[np.ix_(rows, columns)], hosts.iloc[rows], guests.iloc[columns]
+        ids = np.union1d(hosts["node"], guests["node"]).astype(np.int64)
+        host, guest = np.searchsorted(ids, hosts["node"]), np.searchsorted(ids, guests["node"])
+        n_links = np.zeros(len(ids), np.int64)
+        n_links[host] += by_rows(linked, lambda part: part @ guests["copies"].to_numpy())
+        # Guests that are at home here count their links as hosts.
+        away = (guests["home"] != guests["cell"]).to_numpy()
+        n_links[guest[away]] += by_rows(linked.T[away], lambda part: part @ hosts["copies"].to_numpy())
+        both = np.zeros((len(ids), len(ids)), bool)
+        both[np.ix_(host, guest)] = linked
+        both |= both.T
+        return pd.DataFrame({"a": ids, "b": local_roots(both, ids), "n_links": n_links})
 
     # Equal vectors are compared once; a group of copies then has the size of one vector.
     copies = usable.groupBy("v").agg(F.min("id").alias("node"), F.countDistinct("id").alias("copies"))
     kind = usable.schema["v"].dataType.simpleString()
-    nodes = settled(copies.mapInPandas(assign, f"v {kind}, node long, copies long, cells array<int>"))
-    visits = nodes.withColumn("cell", F.explode("cells"))
-    sizes = visits.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    dealt = (
-        visits.join(F.broadcast(sizes), "cell")  # at most MAX_CELLS rows
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
-        .drop("blocks", "other")
-    )
+    nodes = settled(copies.mapInPandas(assign, f"v {kind}, node long, copies long, home int, cells array<int>"))
+    visits = nodes.withColumn("cell", F.explode("cells")).drop("cells")
+    blocks = lambda rows: F.ceil(rows / BLOCK).alias
+    sizes = visits.groupBy("cell").agg(blocks(F.count_if(F.col("cell") == F.col("home")))("i"), blocks(F.count("*"))("j"))
+    placed = visits.join(F.broadcast(sizes.filter("i > 0")), "cell")  # at most MAX_CELLS rows
+    own = lambda count: F.pmod(F.xxhash64("node"), F.col(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    hosts = placed.filter("cell = home").withColumn("i", own("i")).withColumn("j", every("j"))
+    guests = placed.withColumn("j", own("j")).withColumn("i", every("i"))
+    dealt = hosts.withColumn("hosts", F.lit(True)).unionByName(guests.withColumn("hosts", F.lit(False)))
     links = settled(dealt.groupBy("cell", "i", "j").applyInPandas(compare, "a long, b long, n_links long"))
     roots = components(links.select("a", "b")).withColumnRenamed("node", "_node")
     counts = links.groupBy(F.col("a").alias("_counted")).agg(F.sum("n_links").alias("found"))

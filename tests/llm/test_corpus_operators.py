@@ -118,6 +118,16 @@ def test_cells_miss_no_neighbour():
     assert close.sum() > 500 and common[close].any(axis=1).all()
 
 
+def test_near_vectors_with_few_main_directions(spark, monkeypatch):
+    monkeypatch.setattr(embedding_groups, "CELL", 50)
+    rng = np.random.default_rng(4)
+    rows = rng.normal(size=(3000, 4)) @ rng.normal(size=(4, 64)) + rng.normal(size=(3000, 64)) * 0.05
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    table = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    found = {row.vec_id: row.n_links for row in embedding_groups.near_vectors(table).collect()}
+    assert [found[i] for i in range(len(rows))] == ((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()
+
+
 def test_shared_lines_go_everywhere(spark):
     texts = [f" Shared LINE\t\nown {i}\n" for i in range(10)] + ["shared line", None, "", "a\nb"]
     batches = [documents(spark, texts[:5]), documents(spark, texts[5:9]), documents(spark, texts[9:])] + [documents(spark, [])] * 3
