@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
 from hashlib import blake2b
 from ipaddress import IPv4Address
 from math import isqrt
@@ -20,6 +20,11 @@ from math import isqrt
 ROUNDS = 8
 FIRST_DAY, DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - date(1900, 1, 1).toordinal()
 
+#: Country codes of two digits. Those that start with 1 or 7 have one digit, all others three.
+TWO_DIGIT_CODES = frozenset(
+    "20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split()
+)
+
 
 def permute(value: int, size: int, key: bytes) -> int:
     """Where a keyed permutation of the numbers below ``size`` sends ``value``."""
@@ -55,9 +60,11 @@ def card(text: str, key: bytes) -> str:
 
 
 def phone(text: str, key: bytes) -> str:
-    prefix, number = re.match(r"(\+[0-9]{1,3})(.*)", text, re.S).groups()
-    size = len(re.sub(r"[^0-9]", "", number))
-    return prefix + refill(number, f"{permute(int(re.sub(r'[^0-9]', '', number)), 10**size, key):0{size}}")
+    """The country code stays; the digits after it change, however they are set apart."""
+    digits = re.sub(r"[^0-9]", "", text)
+    code = 1 if digits[0] in "17" else 2 if digits[:2] in TWO_DIGIT_CODES else 3
+    size = len(digits) - code
+    return refill(text, f"{digits[:code]}{permute(int(digits[code:]), 10**size, key):0{size}}")
 
 
 def address(text: str, key: bytes) -> str:
@@ -68,17 +75,27 @@ def address(text: str, key: bytes) -> str:
 
 
 def day(text: str, key: bytes) -> str:
-    """Year first, or day, month and year."""
-    parts = [int(part) for part in re.findall(r"[0-9]+", text)]
-    year_first = parts[0] > 31
-    try:
-        number = date(*(parts if year_first else parts[::-1])).toordinal() - FIRST_DAY
-    except ValueError:
+    """Year first, or day, month and year, or month, day and year where that alone is a date.
+
+    Days after the 12th stay after it, so that the new date is read in the same order as the old one.
+    """
+    digits = re.sub(r"[^0-9]", "", text)
+    for order in ("%Y%m%d",) if text[:4].isdigit() else ("%d%m%Y", "%m%d%Y"):
+        try:
+            old = datetime.strptime(digits, order).date()
+            break
+        except ValueError:
+            continue
+    else:
         return text
+    number = old.toordinal() - FIRST_DAY
     if not 0 <= number < DAYS:
         return text
-    new = date.fromordinal(FIRST_DAY + permute(number, DAYS, key))
-    return refill(text, f"{new:%Y%m%d}" if year_first else f"{new:%d%m%Y}")
+    while True:
+        number = permute(number, DAYS, key)
+        new = date.fromordinal(FIRST_DAY + number)
+        if (new.day > 12) == (old.day > 12):
+            return refill(text, new.strftime(order))
 
 
 def mailbox(text: str, key: bytes) -> str:

@@ -181,6 +181,18 @@ def test_pseudonyms_keep_format_links_and_validity():
     assert len(day) == 11 and pseudonyms.pseudonymised("x 4845168114407329", key)[0] == f"x {number}"
 
 
+def test_one_phone_number_has_one_pseudonym():
+    for written in (["+1 (017) 555-7713", "+10175557713"], ["+44 20 7946 0958", "+442079460958"], ["+353 20 913 1234", "+353209131234"]):
+        new = {"".join(filter(str.isdigit, pseudonyms.pseudonymised(text, b"key")[0])) for text in written}
+        assert len(new) == 1 and new != {written[1][1:]}
+
+
+def test_dates_in_any_order_change_alike():
+    year_first, day_first, month_first = (pseudonyms.pseudonymised(text, b"key")[0] for text in ("2024-03-25", "25.03.2024", "03/25/2024"))
+    year, month, day = year_first.split("-")
+    assert year_first != "2024-03-25" and (day_first, month_first) == (f"{day}.{month}.{year}", f"{month}/{day}/{year}")
+
+
 def test_secrets_in_inner_layers():
     secret = 'token = "abcdefghijklmnop"'
     packed = base64.b64encode(gzip.compress(secret.encode())).decode()
