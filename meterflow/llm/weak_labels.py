@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.quality_rules import MEASURES, measures, shares
 
-#: The scorer is trained on so many documents at most, on average, chosen by a hash of their id.
+#: The scorer is trained on so many documents at most, chosen by a hash of their id and text; copies count once.
 SAMPLE = 4_000
 BUCKETS = 1 << 16
 #: Most good documents that a heuristic may call bad, and least bad ones that it must. Without
@@ -112,8 +112,9 @@ def classify(docs: DataFrame, text: str = "text", id_column: str = "doc_id") ->
 
     labelled = judged.withColumn("_label", F.pandas_udf(labels, "double")("_votes")).drop("_votes")
     part = min(1.0, SAMPLE / max(1, int(patterns["count"].sum())))
-    chosen = labelled.filter(F.pmod(F.xxhash64(id_column), F.lit(1 << 30)) < int(part * (1 << 30)))
-    sample = chosen.select(F.pandas_udf(hashed, "array<int>")(text).alias("words"), "_label").toPandas()
+    chosen = labelled.select(F.xxhash64(id_column, text).alias("key"), F.col(text).alias("text"), "_label")
+    chosen = chosen.filter(F.pmod("key", F.lit(1 << 30)) < int(part * (1 << 30))).dropDuplicates(["key"])
+    sample = chosen.select("key", F.pandas_udf(hashed, "array<int>")("text").alias("words"), "_label").orderBy("key").limit(SAMPLE).toPandas()
     sample = sample[sample["words"].str.len() > 0]
     weights = spark.sparkContext.broadcast(train(sample["words"].tolist(), sample["_label"].to_numpy(float)))
 

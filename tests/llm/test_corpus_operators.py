@@ -242,3 +242,13 @@ def test_votes_become_labels():
     patterns = np.array([[1, 1, 1], [1, 1, -1], [-1, 1, 1], [0, 0, 0]])
     good = weak_labels.estimate(patterns, np.array([900.0, 50, 50, 20]))
     assert good[0] > 0.5 and good[1] < 0.5 and good[2] < 0.5
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_training_sample_is_bounded_without_distinct_ids(spark, monkeypatch, doc_id):
+    sizes, train = [], weak_labels.train
+    monkeypatch.setattr(weak_labels, "SAMPLE", 40)
+    monkeypatch.setattr(weak_labels, "train", lambda rows, targets: sizes.append(len(rows)) or train(rows, targets))
+    docs = spark.createDataFrame([(doc_id, f"text number {i}") for i in range(400)], "doc_id long, text string")
+    assert weak_labels.classify(docs).count() == 400
+    assert 10 < sizes[0] <= 40
