@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from meterflow.llm import (
     byte_bpe,
+    contamination,
     context_tree,
     embedding_groups,
+    lexical_search,
     line_runs,
     mixing,
     ngram_join,
@@ -126,3 +128,21 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "documents").select("doc_id", found.alias("found")).select(
         "doc_id", "found.n_assign", "found.n_access", "found.n_hex", F.sha2("found.base", 256).alias("base_sha256"), "found.spans"
     )
+
+
+def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document, how many of its words stand in passages of ten words of a benchmark item, and of which items."""
+    found = contamination.contaminated(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def documents_for_items(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their terms."""
+    return lexical_search.search(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
