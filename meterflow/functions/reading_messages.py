@@ -15,7 +15,11 @@ per row rather than once per use.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.alert_lines import decode_utf8
@@ -55,13 +59,12 @@ def decode_messages(
     keep = list(keep)
     raw = df.select(*keep, F.col(value).alias("_raw"))
     text = raw.select(*keep, "_raw", decode_utf8(F.col("_raw")).alias("_text"))
-    parsed = text.select(*keep, "_raw", "_text", _in_list(F.col("_text")).alias("_parsed"))
-    # The list then holds an object, 0 and nothing else exactly if the text is one complete object.
-    is_object = (
-        F.btrim("_text", F.lit(" \t\r\n")).startswith("{")
-        & (F.try_variant_get("_parsed", "$[1]", "int") == 0)
-        & F.try_variant_get("_parsed", "$[2]", "variant").isNull()
-    )
+    # The list ends with text that no message can know, so nothing in the message can close it early.
+    end = uuid.uuid4().hex
+    with _repeated_fields_allowed(df.sparkSession):
+        parsed = text.select(*keep, "_raw", "_text", _in_list(F.col("_text"), end).alias("_parsed"))
+    # The list then holds an object and the end exactly if the text is one complete object.
+    is_object = F.btrim("_text", F.lit(" \t\r\n")).startswith("{") & (F.try_variant_get("_parsed", "$[1]", "string") == end)
     document = F.variant_get("_parsed", "$[0]", "variant")
     docs = parsed.select(*keep, "_raw", "_text", F.when(is_object, document).alias("_doc"))
     fields = docs.select(
@@ -93,9 +96,21 @@ def decode_messages(
     return typed.select(*out)
 
 
-def _in_list(text: Column) -> Column:
-    """The text parsed as the first item of a JSON list that ends with 0."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+@contextmanager
+def _repeated_fields_allowed(spark: SparkSession) -> Iterator[None]:
+    """JSON objects read by expressions built meanwhile may repeat a field; the last one counts."""
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _in_list(text: Column, end: str) -> Column:
+    """The text parsed as the first item of a JSON list whose second item is ``end``."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{end}"]')))
 
 
 def _kind(field: Column) -> Column:

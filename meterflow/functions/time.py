@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Export period dates: the day-first pattern of the export, then the ISO form.
+# Export period dates: the day-first pattern of the export, then the ISO form, always in UTC.
 DAY_FIRST_PATTERN = "dd/MM/yyyy HH:mm"
-ISO_OFFSET_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSZ"
+ISO_UTC_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSS'+0000'"
 # Reading messages carry dates as yyyy-MM-ddTHH:mm:ss.SSSZ with a literal Z.
 MESSAGE_DATE_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
-MESSAGE_DATE_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$"
+MESSAGE_DATE_REGEX = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z\z"
 # Alert times: yyyy-MM-dd HH:mm:ss with an optional fraction of 1 to 6 digits.
-ALERT_TIME_REGEX = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+ALERT_TIME_REGEX = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
@@ -29,7 +29,7 @@ def parse_utc(text: Column, pattern: str) -> Column:
     return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))
 
 
-EXPORT_DATE_PATTERNS = (DAY_FIRST_PATTERN, ISO_OFFSET_PATTERN)
+EXPORT_DATE_PATTERNS = (DAY_FIRST_PATTERN, ISO_UTC_PATTERN)
 # Pattern letters that read a zone or offset from the text itself.
 ZONE_LETTERS = ("Z", "X", "x", "O", "V", "z")
 
@@ -47,13 +47,13 @@ def parse_with_patterns(text: Column, patterns: tuple[str, ...] | list[str]) ->
 
 
 def parse_export_date(text: Column, patterns: tuple[str, ...] | list[str] = EXPORT_DATE_PATTERNS) -> Column:
-    """Parse an export date: day-first ``dd/MM/yyyy HH:mm``, else ISO with offset, else NULL."""
+    """Parse an export date: day-first ``dd/MM/yyyy HH:mm``, else ISO text ending in ``+0000``, else NULL."""
     return parse_with_patterns(text, patterns)
 
 
-def parse_iso_offset(text: Column) -> Column:
-    """Parse ``yyyy-MM-ddTHH:mm:ss.SSS+0000`` (the offset is in the text); NULL otherwise."""
-    return F.try_to_timestamp(text, F.lit(ISO_OFFSET_PATTERN))
+def parse_iso_utc(text: Column) -> Column:
+    """Parse ``yyyy-MM-ddTHH:mm:ss.SSS+0000``; NULL otherwise, also for other offsets."""
+    return parse_utc(text, ISO_UTC_PATTERN)
 
 
 def parse_message_date(text: Column) -> Column:

@@ -17,7 +17,7 @@ from meterflow.functions.time import (
     bucket_label,
     bucket_start,
     parse_export_date,
-    parse_iso_offset,
+    parse_iso_utc,
     utc_day,
 )
 from meterflow.functions.validate import is_meter_number
@@ -42,7 +42,7 @@ def normalize_readings(df: DataFrame, date_patterns: tuple[str, ...] = EXPORT_DA
     """Parse the period dates and cast the measures to ``decimal(10,2)``; keeps every row.
 
     Dates are read with the first of ``date_patterns`` that fits (by default
-    day-first ``dd/MM/yyyy HH:mm``, then ISO text with an offset), zone-less
+    day-first ``dd/MM/yyyy HH:mm``, then ISO text ending in ``+0000``), zone-less
     patterns in UTC; anything else becomes NULL. Measures that are NULL, NaN or
     reach 10^8 become NULL. Other columns are unchanged.
     """
@@ -72,8 +72,8 @@ def keep_latest(df: DataFrame, keys: list[str], order: list[Column], columns: li
 
 
 def revision_time(df: DataFrame) -> Column:
-    """Revision time of a row read as ISO text with offset; NULL when unparsable."""
-    return parse_iso_offset(F.col(REVISION_COLUMN))
+    """Revision time of a row read as ISO text in UTC; NULL when unparsable."""
+    return parse_iso_utc(F.col(REVISION_COLUMN))
 
 
 def dedupe_by_meter(df: DataFrame) -> DataFrame:

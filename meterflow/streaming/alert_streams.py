@@ -23,7 +23,7 @@ from meterflow.sinks.batch_folders import BatchFolders
 from meterflow.sinks.keyed_table import KeyedTable
 from meterflow.sinks.keyvalue import KeyValueFolder, KafkaTopic, Target, write_key_values
 from meterflow.sources.tables import read_table, read_table_stream
-from meterflow.streaming.common import ALL_COPIES, DEFAULT_COPY_WINDOW, DRAIN, Trigger, dedupe_records, finish, query_name
+from meterflow.streaming.common import ALL_COPIES, DEFAULT_COPY_WINDOW, DRAIN, Trigger, finish, query_name, write_new_records
 
 ALERT_TABLE = "alert_events"
 WINDOW = "10 seconds"
@@ -41,15 +41,16 @@ def start_critical_alerts(
 ) -> StreamingQuery:
     """Forward every critical alert as ``<time µs>,<code>,<message>`` as it arrives, however late.
 
-    The state holds the keys of the critical records forwarded so far, so a copy
+    The query remembers ranges of the offsets it has read, so a copy
     landed later is not forwarded again. A Kafka source delivers each offset
-    once; ``drop_copies=False`` saves that state. A folder target takes each batch
+    once; ``drop_copies=False`` saves that. A folder target takes each batch
     once (``BatchFolders``), so a replayed batch does not publish twice there.
     """
-    parsed = stream if "level" in stream.columns else _parsed(ops.may_be_critical(stream))
-    critical = dedupe_records(ops.critical_alerts(parsed), ALL_COPIES if drop_copies else None)
     folders = None if isinstance(target, KafkaTopic) else BatchFolders(target.path)
 
+    def critical(records: DataFrame) -> DataFrame:
+        return ops.critical_alerts(records if "level" in records.columns else _parsed(ops.may_be_critical(records)))
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("value")
         if folders is None:
@@ -57,8 +58,8 @@ def start_critical_alerts(
         else:
             folders.write(rows, batch_id)
 
-    writer = critical.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    return trigger.apply(writer.foreachBatch(publish)).queryName(query_name("critical_alerts")).start()
+    writer = write_new_records(stream, publish, checkpoint, ALL_COPIES if drop_copies else None, critical)
+    return trigger.apply(writer).queryName(query_name("critical_alerts")).start()
 
 
 def high_volume_stream(stream: DataFrame, threshold: int = ops.THRESHOLD, drop_copies: bool = True) -> DataFrame:
@@ -163,7 +164,7 @@ def start_hourly_code_counts(
     and code and merges the partial counts, so no aggregation state is kept;
     landed copies are dropped within ``copy_window`` of send time.
     """
-    parsed = dedupe_records(_parsed(stream, [*RECORD_KEY, "msg_time"]), copy_window)
+    parsed = _parsed(stream, [*RECORD_KEY, "msg_time"])
 
     def partial_counts(batch: DataFrame) -> DataFrame:
         timed = batch.where(F.col("timestamp").isNotNull())
@@ -172,8 +173,7 @@ def start_hourly_code_counts(
             F.count(F.lit(1)).alias("alerts"), F.count_if(is_level(F.col("level"))).alias("critical")
         )
 
-    writer = parsed.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(table.foreach_batch(partial_counts))
+    writer = write_new_records(parsed, table.foreach_batch(partial_counts), checkpoint, copy_window)
     return trigger.apply(writer).queryName(query_name("hourly_code_counts")).start()
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterflow.operators.landed import RECORD_KEY
+from meterflow.streaming.seen_offsets import SeenOffsets
 
 # Copies are dropped however long after the first one they are landed.
 ALL_COPIES = "all"
@@ -21,7 +23,8 @@ def dedupe_records(
     """Drop landed copies of a record.
 
     By default every copy goes and every record stays, however late; the state
-    holds the key of each record seen. A duration such as ``"1 day"`` bounds the
+    holds the key of each record seen, so jobs that write micro-batches themselves use
+    ``write_new_records`` instead. A duration such as ``"1 day"`` bounds the
     state by a watermark, at the price of losing records sent longer than that
     before the newest one. A Kafka source delivers each offset once; pass
     ``within=None`` there to skip the step.
@@ -33,6 +36,26 @@ def dedupe_records(
     return stream.withWatermark(time_column, within).dropDuplicatesWithinWatermark(list(RECORD_KEY))
 
 
+def write_new_records(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    within: str | None = DEFAULT_COPY_WINDOW,
+    prepare: Callable[[DataFrame], DataFrame] = lambda records: records,
+) -> DataStreamWriter:
+    """A writer that gives ``handle`` the records of each micro-batch, after ``prepare``, without landed copies.
+
+    By default every copy goes, however late, and every record stays; the query remembers
+    ranges of offsets beside its checkpoint (see ``meterflow.streaming.seen_offsets``).
+    ``within`` is as for ``dedupe_records``.
+    """
+    if within == ALL_COPIES:
+        handle = SeenOffsets(f"{checkpoint.rstrip('/')}/seen_offsets").only_new(handle, prepare)
+    else:
+        stream = dedupe_records(stream.transform(prepare), within)
+    return stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(handle)
+
+
 def query_name(job: str) -> str:
     """A query name for ``job`` that stays unique when the same job runs twice in one session."""
     return f"{job}_{uuid.uuid4().hex[:8]}"

@@ -26,7 +26,7 @@ from meterflow.sinks.batch_folders import BatchFolders
 from meterflow.sinks.keyed_table import KeyedTable
 from meterflow.sources.jdbc import JdbcTarget
 from meterflow.sources.tables import read_table, read_table_stream
-from meterflow.streaming.common import DEFAULT_COPY_WINDOW, DRAIN, Trigger, dedupe_records, finish, query_name
+from meterflow.streaming.common import DEFAULT_COPY_WINDOW, DRAIN, Trigger, dedupe_records, finish, query_name, write_new_records
 
 READING_TABLE = "reading_events"
 METER_TABLE = "meter_state"
@@ -54,12 +54,12 @@ def start_volume_totals(
 ) -> StreamingQuery:
     """5-second send-time totals of raw plus converted volume per meter, merged into an additive ``table``.
 
-    Records without a meter are dropped and counted in the query's observed
-    metric ``no_meter``. Each micro-batch sums its own records and merges the
+    Records without a meter are dropped; the query's observed metric ``no_meter``
+    counts them as they are landed, copies included. Each micro-batch sums its own records and merges the
     partial sums, so a record counts however late it arrives and no window is
     kept open; a replayed batch adds nothing.
     """
-    records = dedupe_records(with_decoded(stream, [*RECORD_KEY, "msg_time"]), copy_window)
+    records = with_decoded(stream, [*RECORD_KEY, "msg_time"])
     counted = records.observe("no_meter", F.count_if(F.col("num_pce").isNull()).alias("records"))
 
     def partial_sums(batch: DataFrame) -> DataFrame:
@@ -68,8 +68,8 @@ def start_volume_totals(
         sums = timed.groupBy(start.alias("start"), F.col("num_pce").alias("pce")).agg(F.sum(_volume()).alias("total_volume"))
         return sums.select(bucket_label(F.col("start"), TOTALS_SECONDS).alias("interval_timestamp"), "pce", "total_volume")
 
-    writer = counted.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    return trigger.apply(writer.foreachBatch(table.foreach_batch(partial_sums))).queryName(query_name("volume_totals")).start()
+    writer = write_new_records(counted, table.foreach_batch(partial_sums), checkpoint, copy_window)
+    return trigger.apply(writer).queryName(query_name("volume_totals")).start()
 
 
 def start_volume_totals_in_database(
@@ -116,10 +116,9 @@ def start_daily_totals(
 
     No record is dropped for lateness: a reading for any past day adds to that
     day. Each micro-batch sums its own records and merges the partial sums, so
-    the query keeps no aggregation state (only the state that drops
-    landed copies); a replayed batch rewrites the same partial sums.
+    the query keeps no aggregation state; a replayed batch adds nothing.
     """
-    decoded = dedupe_records(with_decoded(stream, [*RECORD_KEY, "msg_time"]), copy_window)
+    decoded = with_decoded(stream, [*RECORD_KEY, "msg_time"])
 
     def partial_sums(batch: DataFrame) -> DataFrame:
         rows = batch.where(F.col("num_pce").isNotNull() & F.col("date_debut_consommation").isNotNull())
@@ -129,8 +128,7 @@ def start_daily_totals(
         )
         return daily_totals_label(sums)
 
-    writer = decoded.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(table.foreach_batch(partial_sums))
+    writer = write_new_records(decoded, table.foreach_batch(partial_sums), checkpoint, copy_window)
     return trigger.apply(writer).queryName(query_name("daily_totals")).start()
 
 
@@ -190,18 +188,9 @@ def start_landing(
     copy_window: str | None = DEFAULT_COPY_WINDOW,
     trigger: Trigger = Trigger(),
 ) -> StreamingQuery:
-    """Append decoded seven-column rows, one per record, to a Parquet folder.
-
-    The file sink commits each micro-batch once through its log, so a restart
-    writes no record twice.
-    """
-    decoded = dedupe_records(with_decoded(stream, [*RECORD_KEY, "msg_time"]), copy_window)
-    writer = (
-        decoded.writeStream.format("parquet")
-        .option("path", folder)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    """Append decoded rows, one per record, to a folder (``BatchFolders``), which takes each micro-batch once."""
+    decoded = with_decoded(stream, [*RECORD_KEY, "msg_time"])
+    writer = write_new_records(decoded, BatchFolders(folder).write, checkpoint, copy_window)
     return trigger.apply(writer).queryName(query_name("reading_landing")).start()
 
 
@@ -265,7 +254,6 @@ def start_meter_latest(
     stream: DataFrame,
     table: KeyedTable,
     checkpoint: str,
-    copy_window: str | None = DEFAULT_COPY_WINDOW,
     trigger: Trigger = Trigger(),
 ) -> StreamingQuery:
     """Upsert each meter's latest decoded reading into the meter table every micro-batch.
@@ -273,12 +261,9 @@ def start_meter_latest(
     Per batch, each meter's candidate is its reading with the latest period
     start, then send time, partition and offset (one ``max`` per meter,
     combined map-side). The table keeps the higher-ranked of stored and
-    candidate rows, so replays and out-of-order batches converge.
+    candidate rows, so replays, landed copies and out-of-order batches change nothing.
     """
-    records = dedupe_records(with_decoded(stream, [*RECORD_KEY, "msg_time"]), copy_window)
-    decoded = records.where(
-        F.coalesce(F.col("num_pce") != "", F.lit(False))
-    )
+    decoded = with_decoded(stream, [*RECORD_KEY, "msg_time"]).where(F.coalesce(F.col("num_pce") != "", F.lit(False)))
 
     def candidates(batch: DataFrame) -> DataFrame:
         rows = batch.select(
@@ -343,7 +328,7 @@ def stream_decode_readings_job(spark: SparkSession, tables_dir: str) -> DataFram
     """Land the reading topic as decoded rows in a folder and return the folder's rows."""
     folder = work_folder(spark, "decoded_readings")
     finish(start_landing(_source(spark, tables_dir), folder, work_folder(spark, "cp"), trigger=DRAIN))
-    return spark.read.parquet(folder)
+    return BatchFolders(folder).read(spark).drop("batch")
 
 
 def stream_reading_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

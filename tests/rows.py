@@ -55,3 +55,9 @@ def landed(spark: SparkSession, values: list[bytes | None], topic: str = "t", st
         (str(i).encode(), v, topic, 0, i, start + dt.timedelta(seconds=i), 0) for i, v in enumerate(values)
     ]
     return spark.createDataFrame(rows, LANDED_SCHEMA)
+
+
+def landed_rows(spark: SparkSession, offsets: list[int], topic: str = "t") -> DataFrame:
+    """Landed records without content at the given offsets of one partition."""
+    rows = [(None, None, topic, 0, offset, dt.datetime(2024, 1, 1), 0) for offset in offsets]
+    return spark.createDataFrame(rows, LANDED_SCHEMA)

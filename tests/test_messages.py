@@ -94,3 +94,10 @@ def test_store_dedupe_merge_and_labels(spark):
     assert merged[("2024-03-01 00:00:05 - 2024-03-01 00:00:10", "b")] == (5, 9.0)
     assert merged[("2024-03-01 00:00:10 - 2024-03-01 00:00:15", "c")] == (6, None)
     assert once.count() == 5
+
+
+def test_text_after_an_object_and_repeated_fields(spark):
+    values = [b'{"num_pce":"x"},0] junk', b'{"num_pce":"x"},0', b'{"num_pce":"x","num_pce":"y"}', b'{"num_pce":"x"} ']
+    failures = ops.decode_failures(landed(spark, values)).collect()
+    assert {row.msg_offset: row.reason for row in failures} == {0: "not_json", 1: "not_json"}
+    assert [row.num_pce for row in ops.decode_readings(landed(spark, values)).collect()] == [None, None, "y", "x"]

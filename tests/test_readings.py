@@ -138,3 +138,15 @@ def test_keep_latest_with_any_keys_and_order(spark):
     df = spark.createDataFrame([("a", 1, "x"), ("a", 3, "y"), ("b", 2, "z"), ("a", 3, "w")], "k string, t int, v string")
     got = sorted(map(tuple, ops.keep_latest(df, ["k"], [F.col("t")]).collect()))
     assert got == [("a", 3, "y"), ("b", 2, "z")]
+
+
+def test_dates_are_read_in_utc_only_and_times_take_no_line_break(spark):
+    from meterflow.functions.time import parse_alert_time, parse_export_date, parse_message_date
+
+    texts = ["2024-01-01T00:00:00.000+0000", "2024-01-01T00:00:00.000+0200", "2024-01-01T00:00:00.000+0000\n"]
+    rows = spark.createDataFrame([(text,) for text in texts], "t string").select(parse_export_date(F.col("t")).isNotNull())
+    assert [row[0] for row in rows.collect()] == [True, False, False]
+    times = spark.createDataFrame([("2024-01-01 00:00:00", "2024-01-01T00:00:00.000Z")], "a string, m string")
+    for end, known in (("", True), ("\n", False)):
+        ended = times.select(*(F.concat(name, F.lit(end)).alias(name) for name in times.columns))
+        assert ended.select(parse_alert_time(F.col("a")).isNotNull(), parse_message_date(F.col("m")).isNotNull()).first() == (known, known)
