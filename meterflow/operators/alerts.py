@@ -8,7 +8,7 @@ Reports that speak of records first reduce landed copies to one row per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.alert_lines import (
@@ -278,3 +278,15 @@ def alert_bursts(alerts: DataFrame, gap_seconds: int = 60, block_seconds: int =
         F.sum("critical").alias("critical"),
     )
     return bursts.select("code", "burst_start", "burst_end", "alerts", "critical")
+
+
+def top_messages(alerts: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` most frequent messages of each UTC day, ranked from 1; equal counts in order of their text.
+
+    Alerts are counted map-side, and every task drops the messages that its own counts
+    already rule out before the days are put together.
+    """
+    known = alerts.where(F.col("timestamp").isNotNull() & F.col("message").isNotNull())
+    counts = known.groupBy(utc_day(F.col("timestamp")).alias("day_utc"), "message").agg(F.count(F.lit(1)).alias("alerts"))
+    order = Window.partitionBy("day_utc").orderBy(F.desc("alerts"), "message")
+    return counts.select("day_utc", F.row_number().over(order).alias("rank"), "message", "alerts").where(F.col("rank") <= top)

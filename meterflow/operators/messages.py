@@ -7,7 +7,7 @@ reduce landed copies to one row per (topic, partition, offset).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.reading_messages import READING_FIELDS, decode_messages
@@ -121,6 +121,31 @@ def meter_volume_totals(df: DataFrame) -> DataFrame:
     )
 
 
+def reading_corrections(records: DataFrame) -> DataFrame:
+    """Per meter and period sent: when first, how often and when last its measures changed, and from what to what.
+
+    ``records`` are distinct decoded records with their key and ``msg_time``. They are
+    compared in order of sending, so it does not matter in which order they arrived.
+    """
+    dates = ["date_debut_consommation", "date_fin_consommation"]
+    measures = ["volume_brut", "volume_converti", "energie"]
+    known = records.where((F.col("num_pce") != "") & F.col(dates[0]).isNotNull() & F.col(dates[1]).isNotNull())
+    sent = known.select(
+        "num_pce", *dates, F.struct("msg_time", *RECORD_KEY).alias("sent"), F.struct(*measures).alias("measures")
+    )
+    before = F.lag("measures").over(Window.partitionBy("num_pce", *dates).orderBy("sent"))
+    corrected = before.isNotNull() & ~before.eqNullSafe(F.col("measures"))
+    reading = F.struct("sent", "measures")
+    found = sent.withColumn("corrected", corrected).groupBy("num_pce", *dates).agg(
+        F.min(reading).alias("first"),
+        F.max(reading).alias("last"),
+        F.count_if("corrected").alias("corrections"),
+        F.max(F.when(F.col("corrected"), F.col("sent.msg_time"))).alias("last_corrected"),
+    )
+    values = [F.col(f"{side}.measures.{name}").alias(f"{side}_{name}") for name in measures for side in ("first", "last")]
+    return found.select("num_pce", *dates, F.col("first.sent.msg_time").alias("first_sent"), "corrections", "last_corrected", *values)
+
+
 def late_reading_records(df: DataFrame, delay_seconds: int = 5) -> DataFrame:
     """Records sent more than ``delay_seconds`` behind an earlier record of their partition.
 

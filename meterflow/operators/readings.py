@@ -225,22 +225,30 @@ def reading_gaps(normalized: DataFrame) -> DataFrame:
     return gaps.select("num_pce", "gap_start", start.alias("gap_end"), hours.alias("hours"))
 
 
-def unusual_consumption(normalized: DataFrame, factor: float = 3.0) -> DataFrame:
-    """Periods whose volume per day lies more than ``factor`` quartile ranges outside the meter's quartiles.
-
-    Only the latest revision of a period counts. The quartiles are exact
-    aggregates, combined map-side, and join the periods again, so the readings
-    of one meter never gather in one task.
-    """
+def rated_periods(normalized: DataFrame) -> DataFrame:
+    """Each meter's periods with a volume, latest revisions only, with their volume per day as ``daily_rate``."""
     latest = read_periods(latest_revision_per_period(normalized)).where(F.col("volume_brut").isNotNull())
     micros = F.unix_micros("date_fin_consommation") - F.unix_micros("date_debut_consommation")
     rate = F.col("volume_brut").cast("double") * F.lit(DAY_SECONDS * 1_000_000) / micros
-    rated = latest.select("num_pce", *DATE_COLUMNS, "volume_brut", rate.alias("daily_rate"))
+    return latest.select("num_pce", *DATE_COLUMNS, "volume_brut", rate.alias("daily_rate"))
+
+
+def rate_quartiles(rated: DataFrame) -> DataFrame:
+    """Exact quartiles ``q1`` and ``q3`` of each meter's daily rates."""
     usual = rated.groupBy("num_pce").agg(F.percentile("daily_rate", F.array(F.lit(0.25), F.lit(0.75))).alias("q"))
-    usual = usual.select("num_pce", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
+    return usual.select("num_pce", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
+
+
+def unusual_consumption(normalized: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Periods whose volume per day lies more than ``factor`` quartile ranges outside the meter's quartiles.
+
+    Only the latest revision of a period counts. The quartiles are exact aggregates: they
+    are combined map-side, but the distinct rates of one meter meet in one buffer.
+    """
+    rated = rated_periods(normalized)
     reach, rounded = factor * (F.col("q3") - F.col("q1")), F.round("daily_rate", 6)
     side = F.when(rounded > F.round(F.col("q3") + reach, 6), "high").when(rounded < F.round(F.col("q1") - reach, 6), "low")
-    return rated.join(usual, "num_pce").withColumn("side", side).where(F.col("side").isNotNull())
+    return rated.join(rate_quartiles(rated), "num_pce").withColumn("side", side).where(F.col("side").isNotNull())
 
 
 def reconcile_readings(normalized: DataFrame, messages: DataFrame) -> DataFrame:

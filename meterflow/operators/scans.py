@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from meterflow.functions.time import utc_day
+
+
+def _slice(place: Column, borders: list[int], number: int = 0) -> Column:
+    """``number`` plus how many of the ascending ``borders`` lie at or below ``place``, by halving."""
+    if not borders:
+        return F.lit(number)
+    middle = len(borders) // 2
+    below, above = borders[:middle], borders[middle + 1 :]
+    return F.when(place < borders[middle], _slice(place, below, number)).otherwise(_slice(place, above, number + middle + 1))
+
 
 def max_before(
     df: DataFrame,
@@ -18,9 +29,10 @@ def max_before(
 ) -> DataFrame:
     """Adds ``out``: the greatest ``value`` among earlier rows of the same ``groups`` in ``order``.
 
-    The span of the first column of ``order`` is cut into ``parts`` slices of equal
-    width, so a group holding a large share of all rows is cut across many tasks.
-    A row's slice follows from its own value, however often the rows are read. Each
+    The rows are cut into ``parts`` slices of about equal size at approximate quantiles
+    of the first column of ``order``, so a group holding a large share of all rows, or a
+    few values far from all others, are no burden to one task. The borders are part of
+    the plan: a row's slice follows from its own value, however often the rows are read. Each
     slice computes its own running maximum; a small table of per-slice maxima, one
     row per slice and group, carries the maximum of all earlier slices into each
     slice. ``order`` must identify rows uniquely within a group for the result to
@@ -30,10 +42,10 @@ def max_before(
     parts = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups, first = list(groups), F.col(order[0])
     place = F.unix_micros(first) if df.schema[order[0]].dataType == TimestampType() else first.cast("long")
-    low, high = df.agg(F.min(place), F.max(place)).first()
-    width = ((high or 0) - (low or 0)) // parts + 1
+    quantiles = F.percentile_approx(place, [at / parts for at in range(1, parts)] or [0.5], F.lit(max(10_000, 10 * parts)))
+    borders = sorted(set(df.agg(quantiles).first()[0] or [])) if parts > 1 else []
     # NULLs come first in the order.
-    number = F.coalesce(F.floor((place - F.lit(low or 0)) / F.lit(width)), F.lit(-1)).cast("long")
+    number = F.when(place.isNull(), F.lit(-1)).otherwise(_slice(place, borders))
     sliced = df.withColumn("_slice", number).repartition("_slice", *groups)
     if distinct:
         sliced = sliced.dropDuplicates(["_slice", *groups, *order])
@@ -47,3 +59,23 @@ def max_before(
     carry = carry.withColumnsRenamed({"_slice": "_of"} | {name: f"_of_{name}" for name in groups})
     scanned = sliced.withColumn("_local", F.max(value).over(inside)).join(carry, same, "left")
     return scanned.withColumn(out, F.greatest("_local", "_carry")).drop("_slice", "_local", "_carry", "_of", *(f"_of_{name}" for name in groups))
+
+
+def next_after(df: DataFrame, time: str, groups: list[str], out: str) -> DataFrame:
+    """Adds ``out``: the next greater ``time`` of the same ``groups``, NULL for the last; times are unique in a group.
+
+    Rows meet per group and calendar month; only the first time of each month is
+    looked at per group.
+    """
+    month = F.trunc(utc_day(F.col(time)), "month")
+    monthly = df.withColumn("_month", month)
+    later = Window.partitionBy(*groups).orderBy("_month")
+    first = monthly.groupBy(*groups, "_month").agg(F.min(time).alias("_first"))
+    first = first.withColumn("_first", F.lead("_first").over(later))
+    inside = Window.partitionBy(*groups, "_month").orderBy(time)
+    return (
+        monthly.withColumn(out, F.lead(time).over(inside))
+        .join(first, [*groups, "_month"])
+        .withColumn(out, F.coalesce(out, "_first"))
+        .drop("_month", "_first")
+    )

@@ -92,3 +92,8 @@ def alert_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alert_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bursts of alerts per code (alerts at most a minute apart), with alert and critical counts."""
     return ops.alert_bursts(_alerts(spark, tables_dir))
+
+
+def top_alert_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's ten most frequent alert messages."""
+    return ops.top_messages(_alerts(spark, tables_dir))

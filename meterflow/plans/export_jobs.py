@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.reading_messages import encode_reading
 from meterflow.functions.time import parse_export_date
+from meterflow.operators import consumption, history
 from meterflow.operators import readings as ops
 from meterflow.operators.messages import decoded_records
 from meterflow.operators.meters import as_meter_rows, meter_changes, stale_meters, upsert_meters
 from meterflow.plans.workspace import work_folder
 from meterflow.sinks import jdbc as jdbc_sink
+from meterflow.sinks.batch_folders import BatchFolders
 from meterflow.sinks.keyvalue import KeyValueFolder, Target, write_key_values
 from meterflow.sources.jdbc import JdbcTarget
 from meterflow.sources.tables import read_table
@@ -224,3 +226,47 @@ def reconcile_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the export and the reading messages lack or state differently, period by period."""
     messages = decoded_records(read_table(spark, tables_dir, MESSAGE_TABLE), ["msg_time"])
     return ops.reconcile_readings(ops.normalize_readings(_export(spark, tables_dir)), messages)
+
+
+def estimate_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each meter consumed during its reading gaps, estimated from its usual rates in that season."""
+    return consumption.estimate_gaps(ops.normalize_readings(_export(spark, tables_dir)))
+
+
+def overlapping_periods_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of a meter's periods that overlap, whose consumption is counted twice."""
+    return consumption.overlapping_periods(ops.normalize_readings(_export(spark, tables_dir)))
+
+
+def slow_leaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Small but lasting rises of a meter's consumption above its usual level for the season."""
+    return consumption.slow_leaks(ops.normalize_readings(_export(spark, tables_dir)))
+
+
+def extend_meter_history(export: DataFrame, folder: str) -> None:
+    """Add an export to the stored history in ``folder``; rows that it holds already are not stored again."""
+    spark, store = export.sparkSession, BatchFolders(folder)
+    revisions = history.meter_revisions(export)
+    stored = store.committed_folders(spark)
+    if stored:
+        revisions = revisions.subtract(store.read(spark).select(*revisions.columns))
+    store.write(revisions, len(stored))
+
+
+def read_meter_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each meter's row from the stored history."""
+    return history.meter_versions(BatchFolders(folder).read(spark).drop("batch"))
+
+
+def meter_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the export's history in a fresh folder and return every version of each meter's row."""
+    folder = work_folder(spark, "meter_history")
+    extend_meter_history(_export(spark, tables_dir), folder)
+    return read_meter_history(spark, folder)
+
+
+def messages_with_known_reading_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading message beside what the export said of its meter when the message was sent."""
+    versions = history.meter_versions(history.meter_revisions(_export(spark, tables_dir)))
+    messages = decoded_records(read_table(spark, tables_dir, MESSAGE_TABLE), ["msg_time"])
+    return history.messages_with_known_reading(messages, versions)

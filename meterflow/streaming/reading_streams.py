@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterflow.functions.numbers import shortest_double_text
 from meterflow.functions.time import bucket_label, bucket_start, interval_label
 from meterflow.operators.landed import RECORD_KEY
-from meterflow.operators.messages import DAY_SECONDS, split_by_quality, with_decoded
+from meterflow.operators.messages import DAY_SECONDS, reading_corrections, split_by_quality, with_decoded
 from meterflow.operators.readings import MEASURE_COLUMNS, METER_COLUMNS
 from meterflow.plans.workspace import work_folder
 from meterflow.operators.ids import dense_serials
@@ -228,6 +228,23 @@ def start_quarantine_split(
     return trigger.apply(writer.foreachBatch(write)).queryName(query_name("reading_quarantine")).start()
 
 
+def start_correction_log(
+    stream: DataFrame,
+    log: BatchFolders,
+    checkpoint: str,
+    copy_window: str | None = DEFAULT_COPY_WINDOW,
+    trigger: Trigger = Trigger(),
+) -> StreamingQuery:
+    """Keep what was sent for every meter and period in ``log``, each record once.
+
+    ``reading_corrections`` over the log gives the corrections known so far; a record that
+    arrives late takes its place there by its time of sending.
+    """
+    decoded = with_decoded(stream, [*RECORD_KEY, "msg_time"]).drop("arf_type_releve")
+    writer = write_new_records(decoded, log.write, checkpoint, copy_window)
+    return trigger.apply(writer).queryName(query_name("reading_corrections")).start()
+
+
 METER_RANK = ("date_debut_consommation", "_from_stream", "_sent", "_partition", "_offset")
 
 
@@ -351,3 +368,10 @@ def stream_meter_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     seed_meter_table(table, read_table(spark, tables_dir, METER_TABLE))
     finish(start_meter_latest(_source(spark, tables_dir), table, work_folder(spark, "cp"), trigger=DRAIN))
     return table.read(spark).select(*METER_COLUMNS)
+
+
+def stream_reading_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the reading topic and return for each meter and period whether and how later messages corrected it."""
+    log = BatchFolders(work_folder(spark, "reading_corrections"))
+    finish(start_correction_log(_source(spark, tables_dir), log, work_folder(spark, "cp"), trigger=DRAIN))
+    return reading_corrections(log.read(spark))

@@ -28,10 +28,14 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return names, cursor.fetchall()
 
 
+# Moves values off the exact halves, which sums added in another order would round apart.
+NUDGE = 3.7e-8
+
+
 def _significant(value: float, decimals: int) -> float:
     """Rounded to ``decimals`` places, or to 12 significant digits for large values,
     so sums added in another order still compare equal."""
-    return float(f"{round(value, decimals):.12g}")
+    return float(f"{round(value + NUDGE, decimals):.12g}")
 
 
 def _norm(value, digits: int):
