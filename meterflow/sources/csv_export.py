@@ -14,13 +14,14 @@ class MissingColumnError(ValueError):
     """An export lacks a declared column."""
 
 
-def read_export_declared(spark: SparkSession, path: str) -> DataFrame:
+def read_export_declared(spark: SparkSession, path: str, also: tuple[str, ...] = ()) -> DataFrame:
     """Scan an export binding the seven declared columns by header name.
 
     Every column is read as text first, so meter numbers keep leading zeros,
     spaces and commas; measures are then cast to double (unparsable text gives
     NULL) and dates stay text. Other columns are ignored, whatever their
-    position. A missing declared column raises ``MissingColumnError``.
+    position, but for those named in ``also``, which stay text and are NULL where
+    the export lacks them. A missing declared column raises ``MissingColumnError``.
     """
     raw = spark.read.options(**EXPORT_OPTIONS).option("inferSchema", "false").csv(path)
     missing = [f.name for f in DECLARED_EXPORT.fields if f.name not in raw.columns]
@@ -32,7 +33,8 @@ def read_export_declared(spark: SparkSession, path: str) -> DataFrame:
             if f.dataType.typeName() != "string"
             else F.col(f.name)
             for f in DECLARED_EXPORT.fields
-        ]
+        ],
+        *[F.col(name) if name in raw.columns else F.lit(None).cast("string").alias(name) for name in also],
     )
 
 
