@@ -11,18 +11,23 @@ A NULL or empty text has no tokens. Every input row gives one output row, repeat
 from __future__ import annotations
 
 import base64
+from collections import defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import chain
 from pathlib import Path
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.word_blocks import blocks, pack, unpack
+from meterflow.llm.word_blocks import pack, unpack
 
 #: Split pattern of the vocabulary files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,18 +37,74 @@ WORDS = regex.compile(
     r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 )
 #: A space that the next word does not take along, so that cutting before spaces would part a run of white space.
-LOOSE_SPACE = regex.compile(r"\x20(?:\p{White_Space}|$)")
+LOOSE_SPACE = (
+    r" (?:[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|\z)"
+)
+#: A block of documents ends with the one that takes it past so many bytes of text.
+BLOCK_BYTES = 12_000_000
 ID = np.dtype("<u4")
 #: Words are dealt to so many buckets; one task encodes all words of a bucket.
 BUCKETS = 4096
 
 
-def pieces(text: str) -> list[str]:
-    """A text cut before its spaces wherever no match of the split pattern can cross the cut."""
-    if LOOSE_SPACE.search(text):
-        return [text]
-    first, *rest = text.split(" ")
-    return [first, *[" " + piece for piece in rest]]
+def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, pa.Table]]:
+    """The blocks of one task's documents and their names, however the rows are dealt to batches.
+
+    A name is a digest of the texts, so two scans of the same rows name the same blocks.
+    """
+
+    def finish() -> tuple[bytes, pa.Table]:
+        table = pa.Table.from_batches(held)
+        digest = blake2b(digest_size=8)
+        for chunk in table["text"].chunks:
+            offsets = np.frombuffer(chunk.buffers()[1], np.int32)[chunk.offset : chunk.offset + len(chunk) + 1]
+            sizes.append(np.diff(offsets))
+            digest.update(memoryview(chunk.buffers()[2] or b"")[offsets[0] : offsets[-1]])
+        digest.update(np.concatenate(sizes).tobytes())
+        return digest.digest(), table
+
+    held, sizes, room = [], [], BLOCK_BYTES
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start, before = 0, 0
+        while start < len(batch):
+            stop = min(int(np.searchsorted(ends, before + room)) + 1, len(batch))
+            held.append(batch.slice(start, stop - start))
+            room -= int(ends[stop - 1]) - before
+            start, before = stop, int(ends[stop - 1])
+            if room <= 0:
+                yield finish()
+                held, sizes, room = [], [], BLOCK_BYTES
+    if held:
+        yield finish()
+
+
+def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words of the texts, the numbers of all words in order, and where each text ends in these.
+
+    Texts are cut before their spaces, where no match of the split pattern can cross, and each
+    distinct piece is split into words once. A text with loose spaces is a single piece.
+    """
+    loose = pc.match_substring_regex(texts, LOOSE_SPACE)
+    cut = pc.split_pattern(pc.if_else(loose, "", texts), " ")
+    offsets = cut.offsets.to_numpy()
+    coded = cut.flatten().dictionary_encode()
+    pieces = [*coded.dictionary.to_pylist(), *texts.filter(loose).to_pylist()]
+    # Even keys are pieces at the start of a text, odd ones those after a space.
+    keys = coded.indices.to_numpy().astype(np.int64) * 2 + 1
+    keys[offsets[:-1]] -= 1
+    whole = np.flatnonzero(loose.to_numpy(zero_copy_only=False))
+    keys[offsets[:-1][whole]] = 2 * np.arange(len(pieces) - len(whole), len(pieces))
+    used = np.flatnonzero(np.bincount(keys, minlength=2 * len(pieces)))
+    number: defaultdict[str, int] = defaultdict()
+    number.default_factory = number.__len__
+    found = [[number[word] for word in WORDS.findall(" " * (key & 1) + pieces[key >> 1])] for key in used.tolist()]
+    size, first = np.zeros((2, 2 * len(pieces)), np.int64)
+    size[used] = [len(words) for words in found]
+    first[used] = np.cumsum(size[used]) - size[used]
+    flat, n = np.fromiter(chain.from_iterable(found), np.uint32), size[keys]
+    ends = np.cumsum(n)
+    return list(number), flat[np.repeat(first[keys] - ends + n, n) + np.arange(n.sum())], ends[offsets[1:] - 1]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -56,34 +117,39 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", id_colu
     """One row per document: its id, ``n_tokens`` and ``ids`` as little-endian unsigned 32-bit integers."""
     vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
     id_type = docs.schema[id_column].dataType.simpleString()
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
-    def word_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in blocks(batches, pieces, WORDS.findall):
-            words = np.array(block.words, object)
-            buckets = np.fromiter((crc32(word.encode()) % BUCKETS for word in words), np.uint32, len(words))
+    def word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, table in text_blocks(batches):
+            words = np.array(split_words(table["text"].combine_chunks())[0], object)
+            buckets = np.fromiter((crc32(word.encode()) % BUCKETS for word in words), np.int32, len(words))
             order = np.argsort(buckets, kind="stable")
             rows = [part for part in np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1) if len(part)]
-            yield pd.DataFrame(
+            yield pa.RecordBatch.from_pydict(
                 {
-                    "bucket": [int(buckets[part[0]]) for part in rows],
-                    "block": block.name,
-                    "places": [pack(part) for part in rows],
-                    "sizes": [pack(np.fromiter(map(len, words[part]), np.int64, len(part))) for part in rows],
-                    "words": np.array(["".join(words[part]) for part in rows], object),
+                    "bucket": pa.array([int(buckets[part[0]]) for part in rows], pa.int32()),
+                    "block": pa.array([name] * len(rows), pa.binary()),
+                    "places": pa.array([pack(part) for part in rows], pa.binary()),
+                    "sizes": pa.array([pack(np.fromiter(map(len, words[part]), np.int64, len(part))) for part in rows], pa.binary()),
+                    "words": pa.array(["".join(words[part]) for part in rows], pa.string()),
                 }
             )
 
-    def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in blocks(batches, pieces, WORDS.findall):
-            yield block.rows.assign(block=block.name, places=[pack(places) for places in block.positions])
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, table in text_blocks(batches):
+            _, numbers, ends = split_words(table["text"].combine_chunks())
+            places = [pack(part) for part in np.split(numbers, ends[:-1])]
+            columns = [table["id"].combine_chunks(), pa.array([name] * len(table), pa.binary()), pa.array(places, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "block", "places"])
 
     def encode_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=vocabulary.value, special_tokens={})
-        known: dict[str, bytes] = {}
+        known, current = {}, None
         for batch in batches:
             sizes, ids = [], []
-            for text, lengths in zip(batch["words"], map(unpack, batch["sizes"])):
+            for bucket, text, lengths in zip(batch["bucket"], batch["words"], map(unpack, batch["sizes"])):
+                if bucket != current:
+                    known, current = {}, bucket
                 ends = np.cumsum(lengths).tolist()
                 words = [text[start:end] for start, end in zip([0, *ends], ends)]
                 for word in words:
@@ -107,12 +173,12 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", id_colu
 
     encoded = (
         texts.select("text")
-        .mapInPandas(word_lists, "bucket int, block binary, places binary, sizes binary, words string")
+        .mapInArrow(word_lists, "bucket int, block binary, places binary, sizes binary, words string")
         .repartition("bucket")
-        .drop("bucket")
+        .sortWithinPartitions("bucket")
         .mapInPandas(encode_words, "block binary, places binary, sizes binary, ids binary")
     )
-    placed = texts.mapInPandas(documents, f"id {id_type}, block binary, places binary")
+    placed = texts.mapInArrow(documents, f"id {id_type}, block binary, places binary")
     return (
         placed.groupBy("block")
         .cogroup(encoded.groupBy("block"))
