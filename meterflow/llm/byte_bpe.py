@@ -11,10 +11,9 @@ A NULL or empty text has no tokens. Every input row gives one output row, repeat
 from __future__ import annotations
 
 import base64
-from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
-from itertools import chain
+from itertools import pairwise
 from pathlib import Path
 from zlib import crc32
 
@@ -42,6 +41,8 @@ LOOSE_SPACE = (
 )
 #: A block of documents ends with the one that takes it past so many bytes of text.
 BLOCK_BYTES = 12_000_000
+#: Packing takes many times the memory of its numbers.
+PACKED_AT_ONCE = 100_000
 ID = np.dtype("<u4")
 #: Words are dealt to so many buckets; one task encodes all words of a bucket.
 BUCKETS = 4096
@@ -75,6 +76,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, pa.T
             if room <= 0:
                 yield finish()
                 held, sizes, room = [], [], BLOCK_BYTES
+                pa.default_memory_pool().release_unused()
     if held:
         yield finish()
 
@@ -89,22 +91,39 @@ def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     cut = pc.split_pattern(pc.if_else(loose, "", texts), " ")
     offsets = cut.offsets.to_numpy()
     coded = cut.flatten().dictionary_encode()
-    pieces = [*coded.dictionary.to_pylist(), *texts.filter(loose).to_pylist()]
+    pieces = [piece for part in (coded.dictionary, texts.filter(loose)) for piece in part.to_numpy(zero_copy_only=False)]
     # Even keys are pieces at the start of a text, odd ones those after a space.
-    keys = coded.indices.to_numpy().astype(np.int64) * 2 + 1
+    keys = coded.indices.to_numpy() * np.int32(2) + np.int32(1)
     keys[offsets[:-1]] -= 1
     whole = np.flatnonzero(loose.to_numpy(zero_copy_only=False))
     keys[offsets[:-1][whole]] = 2 * np.arange(len(pieces) - len(whole), len(pieces))
     used = np.flatnonzero(np.bincount(keys, minlength=2 * len(pieces)))
-    number: defaultdict[str, int] = defaultdict()
-    number.default_factory = number.__len__
-    found = [[number[word] for word in WORDS.findall(" " * (key & 1) + pieces[key >> 1])] for key in used.tolist()]
-    size, first = np.zeros((2, 2 * len(pieces)), np.int64)
-    size[used] = [len(words) for words in found]
+    number: dict[str, int] = {}
+    found, sizes = [], []
+    for key in used.tolist():
+        piece, before = pieces[key >> 1], len(found)
+        after_space = f" {piece}" if key & 1 else piece
+        if piece.isalpha():  # letters alone are one word
+            found.append(number.setdefault(after_space, len(number)))
+        else:
+            found.extend([number.setdefault(word, len(number)) for word in WORDS.findall(after_space)])
+        sizes.append(len(found) - before)
+    size, first = np.zeros((2, 2 * len(pieces)), np.int32)
+    size[used] = sizes
     first[used] = np.cumsum(size[used]) - size[used]
-    flat, n = np.fromiter(chain.from_iterable(found), np.uint32), size[keys]
-    ends = np.cumsum(n)
-    return list(number), flat[np.repeat(first[keys] - ends + n, n) + np.arange(n.sum())], ends[offsets[1:] - 1]
+    flat, n = np.array(found, np.uint32), size[keys]
+    ends = np.cumsum(n, dtype=np.int32)
+    places = np.repeat(first[keys] - ends + n, n)
+    places += np.arange(len(places), dtype=np.int32)
+    return list(number), flat[places], ends[offsets[1:] - 1]
+
+
+def pack_parts(numbers: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """``numbers`` packed and cut at ``ends``."""
+    data = b"".join(map(pack, np.array_split(numbers, 1 + len(numbers) // PACKED_AT_ONCE)))
+    # The last byte of a number is the one below 128.
+    stops = np.concatenate([[0], np.flatnonzero(np.frombuffer(data, np.uint8) < 128) + 1])
+    return [data[start:stop] for start, stop in pairwise(stops[np.concatenate([[0], ends])].tolist())]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -124,22 +143,24 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", id_colu
             words = np.array(split_words(table["text"].combine_chunks())[0], object)
             buckets = np.fromiter((crc32(word.encode()) % BUCKETS for word in words), np.int32, len(words))
             order = np.argsort(buckets, kind="stable")
-            rows = [part for part in np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1) if len(part)]
+            words, buckets = words[order], buckets[order]
+            ends = np.append(np.flatnonzero(np.diff(buckets)) + 1, len(words))[: len(words)]
+            sizes = np.fromiter(map(len, words), np.int64, len(words))
             yield pa.RecordBatch.from_pydict(
                 {
-                    "bucket": pa.array([int(buckets[part[0]]) for part in rows], pa.int32()),
-                    "block": pa.array([name] * len(rows), pa.binary()),
-                    "places": pa.array([pack(part) for part in rows], pa.binary()),
-                    "sizes": pa.array([pack(np.fromiter(map(len, words[part]), np.int64, len(part))) for part in rows], pa.binary()),
-                    "words": pa.array(["".join(words[part]) for part in rows], pa.string()),
+                    "bucket": pa.array(buckets[ends - 1], pa.int32()),
+                    "block": pa.array([name] * len(ends), pa.binary()),
+                    "places": pa.array(pack_parts(order, ends), pa.binary()),
+                    "sizes": pa.array(pack_parts(sizes, ends), pa.binary()),
+                    "words": pa.array(["".join(words[start:end]) for start, end in pairwise([0, *ends])], pa.string()),
                 }
             )
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, table in text_blocks(batches):
             _, numbers, ends = split_words(table["text"].combine_chunks())
-            places = [pack(part) for part in np.split(numbers, ends[:-1])]
-            columns = [table["id"].combine_chunks(), pa.array([name] * len(table), pa.binary()), pa.array(places, pa.binary())]
+            places = pa.array(pack_parts(numbers, ends), pa.binary())
+            columns = [table["id"].combine_chunks(), pa.array([name] * len(table), pa.binary()), places]
             yield pa.RecordBatch.from_arrays(columns, ["id", "block", "places"])
 
     def encode_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
