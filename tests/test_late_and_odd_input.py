@@ -19,7 +19,7 @@ from tests.conftest import data_dir
 
 def test_streams_read_tables_of_many_files_and_keep_late_records(spark, scratch):
     landed = read_table(spark, data_dir("sf0.001"), "reading_events")
-    late = landed.limit(1).withColumns({"msg_offset": F.lit(10**9), "msg_time": F.col("msg_time") - F.expr("interval 30 days")})
+    late = landed.limit(1).withColumns({"msg_offset": F.lit(10**9).cast("bigint"), "msg_time": F.col("msg_time") - F.expr("interval 30 days")})
     landed.repartition(3).write.parquet(f"{scratch}/reading_events.parquet")
     late.write.mode("append").parquet(f"{scratch}/reading_events.parquet")
     table = reading_streams.daily_totals_table(f"{scratch}/totals")
