@@ -5,7 +5,8 @@ with its silences and not with its readings, and a reading that arrives late joi
 adds a stretch as if it had come in time. An event-time timer raises the alarm once the newest
 reading of any meter is far enough past the meter's last one.
 
-The job needs the RocksDB state store, which it asks for when it starts.
+The job needs the RocksDB state store, which it asks for when it starts, and this package on the
+Python path of the driver and the executors.
 """
 
 from __future__ import annotations
@@ -56,7 +57,9 @@ class SilenceTracker(StatefulProcessor):
         self.stretches = handle.getValueState("stretches", "firsts array<long>, lasts array<long>")
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: Any) -> Iterator[pd.DataFrame]:
-        before = list(zip(*self.stretches.get())) if self.stretches.exists() else []
+        # Every call to the state is a round trip, so a new meter makes as few as it can.
+        known = self.stretches.get()
+        before = list(zip(*known)) if known else []
         found = [stretch for batch in rows for stretch in zip(batch["first"].tolist(), batch["last"].tolist())]
         after = join_stretches([*before, *found], self.limit)
         if after == before:
@@ -64,11 +67,11 @@ class SilenceTracker(StatefulProcessor):
         self.stretches.update(tuple(map(list, zip(*after))))
         last = after[-1][1]
         if not before or before[-1][1] != last:
-            for timer in list(self.handle.listTimers()):
+            for timer in list(self.handle.listTimers()) if before else ():
                 self.handle.deleteTimer(timer)
             # Silent means more than the limit, and a timer fires at its time.
             self.handle.registerTimer(last + self.limit + 1)
-        old, new = ({one[1]: two[0] for one, two in zip(known, known[1:])} for known in (before, after))
+        old, new = ({one[1]: two[0] for one, two in zip(stretches, stretches[1:])} for stretches in (before, after))
         changes = [(key[0], since, cleared, True) for since, cleared in new.items() if old.get(since) != cleared]
         gone = {stretch[1] for stretch in before} - {stretch[1] for stretch in after}
         changes += [(key[0], since, None, False) for since in sorted(gone)]
