@@ -5,19 +5,25 @@ which a Feistel network permutes under the key. The result is written in the sam
 check digits included. Equal values get equal pseudonyms in every document, different values
 different ones, and with the key the permutation can be undone.
 
-A NULL text stays NULL. Numbers that fail their check are not personal data and stay.
+A NULL text stays NULL. Numbers that fail their check are not personal data and stay. Repeated
+rows change alike, and the work grows in proportion to a text's length.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect, insort
 from collections.abc import Callable
 from datetime import date, datetime
-from hashlib import blake2b
+from functools import cache
+from hashlib import blake2b, shake_256
 from ipaddress import IPv4Address
 from math import isqrt
+from unicodedata import category
 
 ROUNDS = 8
+#: Names before an @ are permuted in parts of so many characters.
+PART = 64
 FIRST_DAY, DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - date(1900, 1, 1).toordinal()
 
 #: Country codes of two digits. Those that start with 1 or 7 have one digit, all others three.
@@ -27,13 +33,15 @@ TWO_DIGIT_CODES = frozenset(
 
 
 def permute(value: int, size: int, key: bytes) -> int:
-    """Where a keyed permutation of the numbers below ``size`` sends ``value``."""
+    """Where a keyed permutation of the numbers below ``size`` sends ``value``. Keys of any length count whole."""
     half = isqrt(size - 1) + 1
+    width = half.bit_length() // 8 + 1
+    secret = blake2b(key).digest() + size.to_bytes(2 * width, "big")
     while True:
         left, right = divmod(value, half)
         for step in range(ROUNDS):
-            mixed = blake2b(f"{size},{step},{right}".encode(), key=key, digest_size=16).digest()
-            left, right = right, (left + int.from_bytes(mixed)) % half
+            mixed = shake_256(secret + bytes([step]) + right.to_bytes(width, "big")).digest(width + 8)
+            left, right = right, (left + int.from_bytes(mixed, "big")) % half
         value = left * half + right
         if value < size:
             return value
@@ -69,9 +77,10 @@ def phone(text: str, key: bytes) -> str:
 
 def address(text: str, key: bytes) -> str:
     try:
-        return str(IPv4Address(permute(int(IPv4Address(text)), 1 << 32, key)))
+        number = int(IPv4Address(text))
     except ValueError:
         return text
+    return str(IPv4Address(permute(number, 1 << 32, key)))
 
 
 def day(text: str, key: bytes) -> str:
@@ -98,23 +107,40 @@ def day(text: str, key: bytes) -> str:
             return refill(text, new.strftime(order))
 
 
+@cache
+def alphabet(char: str) -> str:
+    """The characters that may stand for ``char``: digits or letters of its own script and case, or only itself."""
+    if not char.isalnum():
+        return char
+    first = ord(char) & ~0xFF
+    return "".join(other for other in map(chr, range(first, first + 0x100)) if category(other) == category(char) and other.isascii() == char.isascii())
+
+
 def mailbox(text: str, key: bytes) -> str:
-    """Letters and digits before the @ change, each within its own kind."""
+    """Letters and digits before the @ change, each within its own kind.
+
+    Each part of a long name is permuted under a key that depends on the parts before it.
+    """
     name, host = text.rsplit("@", 1)
-    kinds = [next((first, size) for first, last, size in (("0", "9", 10), ("a", "z", 26), ("A", "Z", 26), ("", "\U0010ffff", 1)) if first <= char <= last) for char in name]
-    value, total = 0, 1
-    for char, (first, size) in zip(name, kinds):
-        value, total = value * size + (ord(char) - ord(first) if first else 0), total * size
-    value, new = permute(value, total, key), []
-    for char, (first, size) in zip(reversed(name), reversed(kinds)):
-        value, digit = divmod(value, size)
-        new.append(chr(ord(first) + digit) if first else char)
-    return "".join(reversed(new)) + "@" + host
+    parts = []
+    for start in range(0, len(name), PART):
+        part = name[start : start + PART]
+        kinds = [alphabet(char) for char in part]
+        value, total = 0, 1
+        for char, kind in zip(part, kinds):
+            value, total = value * len(kind) + kind.index(char), total * len(kind)
+        value, new = permute(value, total, key), []
+        for kind in reversed(kinds):
+            value, place = divmod(value, len(kind))
+            new.append(kind[place])
+        parts.append("".join(reversed(new)))
+        key = blake2b(key + parts[-1].encode()).digest()
+    return "".join(parts) + "@" + host
 
 
 #: Formats in the order in which they are tried at one place.
 FORMATS: dict[str, tuple[str, Callable[[str, bytes], str]]] = {
-    "mailbox": (r"(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", mailbox),
+    "mailbox": (r"(?<![\w\u0300-\u036f.+-])[\w\u0300-\u036f.+-]+@[\w-]+(?:\.[\w-]+)+", mailbox),
     "phone": (r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])", phone),
     "day": (r"(?<![0-9])(?:[0-9]{4}([-/.])[0-9]{2}\1[0-9]{2}|[0-9]{2}([-/.])[0-9]{2}\2[0-9]{4})(?![0-9])", day),
     "address": (r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])", address),
@@ -131,10 +157,12 @@ def pseudonymised(text: str, key: bytes) -> tuple[str, int]:
             continue
         for match in pattern.finditer(text):
             first, last = match.span()
-            if all(last <= start or end <= first for start, end, _ in spans) and (new := change(match[0], key)) != match[0]:
-                spans.append((first, last, new))
+            place = bisect(spans, (first, last))
+            free = (place == 0 or spans[place - 1][1] <= first) and (place == len(spans) or last <= spans[place][0])
+            if free and (new := change(match[0], key)) != match[0]:
+                insort(spans, (first, last, new))
     parts, done = [], 0
-    for first, last, new in sorted(spans):
+    for first, last, new in spans:
         parts += text[done:first], new
         done = last
     return "".join([*parts, text[done:]]), len(spans)

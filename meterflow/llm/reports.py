@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import secrets
+import warnings
 from collections.abc import Iterator
 
 import pandas as pd
@@ -47,11 +49,10 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 def shared_line_removal(spark: SparkSession, tables: str) -> DataFrame:
     """Per document how many lines it loses because ten documents share them, and a digest of what stays.
 
-    Each file of the table is a batch that adds its own run.
+    The table's files are added in batches, each with its own run.
     """
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    batches = [spark.read.parquet(path).select("text") for path in sorted(docs.inputFiles())]
-    stripped = line_runs.strip_shared_lines(docs, batches)
+    stripped = line_runs.strip_shared_lines(docs, line_runs.file_batches(docs))
     return stripped.select(
         "doc_id", "_stripped.n_lines", "_stripped.n_dropped", F.sha2(F.col("_stripped.text"), 256).alias("kept_sha256")
     )
@@ -93,8 +94,14 @@ def classified_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def pseudonymised_texts(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's text with its personal data replaced under the key in PSEUDONYM_KEY, and the number of values."""
-    key = os.environ.get("PSEUDONYM_KEY", "unset").encode()
+    """Every document's text with its personal data replaced under the key in PSEUDONYM_KEY, and the number of values.
+
+    Without that key a random one is drawn, so that nobody can undo the pseudonyms or link them to those of another run.
+    """
+    key = os.environ.get("PSEUDONYM_KEY", "").encode()
+    if not key:
+        warnings.warn("PSEUDONYM_KEY is not set: the pseudonyms of this run have a random key", stacklevel=2)
+        key = secrets.token_bytes(32)
 
     def replace(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
