@@ -6,20 +6,27 @@ until no layer gives a new one. Equal layers are unwrapped once, so data that de
 ends, but their secrets count wherever they are encoded. Finds in inner layers are reported by
 the span of the original text that encodes them.
 
-A NULL or empty text has no secrets. Compressed data that grows past ``MAX_LAYER`` bytes is
-reported as a find of kind ``packed`` instead of being unwrapped.
+What stands before a base64 run, such as a path, may look like a part of it. Every run is
+therefore decoded from each of its first four characters, one of which is in step with the data,
+and compressed data is looked for anywhere in the result.
+
+A NULL or empty text has no secrets. Repeated rows have the same finds. Compressed data that grows
+past ``MAX_LAYER`` bytes is scanned in pieces, cut where no secret and no encoded run can stand.
+Only if there is no such place within ``MAX_LAYER`` bytes, the run is cut and also reported as a
+find of kind ``packed``.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import lzma
 import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
+from string import ascii_letters, digits
 
 import numpy as np
 
@@ -33,9 +40,15 @@ ORDER = {kind: place for place, kind in enumerate([*KINDS, "packed"])}
 MARKS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: How compressed data starts: gzip, zlib, bzip2 and xz.
+PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]1AY&SY|\xfd7zXZ\x00")
+#: The characters that secrets and encoded runs consist of.
+JOINED = (ascii_letters + digits + "+/_.=:\"'%\\ -").encode()
 MAX_LAYER = 1 << 26
 
 Span = tuple[str, int, int]
+#: A text, or only the kinds of secrets in one that is too large to be held.
+Layer = str | frozenset[str]
 
 
 def finds(text: str) -> Iterator[Span]:
@@ -73,55 +86,82 @@ def without_escapes(text: str) -> tuple[str, np.ndarray, np.ndarray] | None:
     return "".join([*parts, text[done:]]), np.concatenate([*starts, tail]), np.concatenate([*ends, tail + 1])
 
 
-def decompressed(data: bytes) -> bytes | None:
-    """The content of gzip, zlib, bzip2 or xz data, other data as it is; None if it grows too large."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        reader = zlib.decompressobj(wbits=47)
-    elif data[:3] == b"BZh":
-        reader = bz2.BZ2Decompressor()
-    elif data[:6] == b"\xfd7zXZ\x00":
-        reader = lzma.LZMADecompressor()
-    else:
-        return data
-    try:
-        plain = reader.decompress(data, MAX_LAYER + 1)
-    except (zlib.error, OSError, lzma.LZMAError, EOFError):
-        return data
-    return plain if len(plain) <= MAX_LAYER else None
-
-
-def content(data: bytes) -> str | None:
-    """The text in data that may be compressed several times over; None if it grows too large."""
-    seen: set[bytes] = set()
-    while data not in seen:
+def decompressed(data: bytes) -> Iterator[bytes]:
+    """The content of compressed data in pieces of bounded size, through all of its parts; it ends where the data is damaged."""
+    while PACKED.match(data):
+        if data[:1] in b"\x1f\x78":
+            reader = zlib.decompressobj(wbits=47)
+        else:
+            reader = bz2.BZ2Decompressor() if data[:1] == b"B" else lzma.LZMADecompressor()
+        while not reader.eof:
+            try:
+                piece = reader.decompress(data, MAX_LAYER)
+            except (zlib.error, OSError, lzma.LZMAError, EOFError):
+                return
+            data = getattr(reader, "unconsumed_tail", b"")
+            if not piece and not data and not reader.eof:
+                return
+            yield piece
+        data = reader.unused_data
+
+
+def kinds_in_pieces(pieces: Iterator[bytes]) -> frozenset[str]:
+    """The kinds of secrets in data too large to be held at once."""
+    kinds, rest = set(), b""
+    for piece in pieces:
+        rest += piece
+        cut = len(rest.rstrip(JOINED))
+        if not cut and len(rest) > MAX_LAYER:
+            kinds.add("packed")
+            cut = len(rest)
+        kinds.update(*kinds_within(set(contents(rest[:cut]))).values())
+        rest = rest[cut:]
+    return frozenset(kinds.union(*kinds_within(set(contents(rest))).values()))
+
+
+def contents(data: bytes) -> Iterator[Layer]:
+    """The text of the data and of all compressed data in it, which may be compressed several times over."""
+    seen, work = set(), [data]
+    while work:
+        data = work.pop()
+        if data in seen:
+            continue
         seen.add(data)
-        if (plain := decompressed(data)) is None:
-            return None
-        data = plain
-    return data.decode("utf-8", "replace")
-
-
-def encoded(text: str) -> Iterator[tuple[int, int, str | None]]:
-    """The span of every base64 run and the text that it encodes; None for one that grows too large."""
+        yield data.decode("utf-8", "replace")
+        done = 0
+        while start := PACKED.search(data, done):
+            pieces, plain = decompressed(data[start.start() :]), b""
+            done = start.end()
+            for piece in pieces:
+                plain += piece
+                if len(plain) > MAX_LAYER:
+                    yield kinds_in_pieces(chain([plain], pieces))
+                    break
+            else:
+                if plain:
+                    work.append(plain)
+
+
+def encoded(text: str) -> Iterator[tuple[int, int, Layer]]:
+    """The span of every base64 run with each text that it encodes."""
     for match in BASE64.finditer(text):
         run = match[0].rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        yield *match.span(), content(data)
+        for start in range(4):
+            part = run[start : len(run) - ((len(run) - start) % 4 == 1)]
+            for layer in contents(base64.b64decode(part + "=" * (-len(part) % 4))):
+                yield *match.span(), layer
 
 
-def kinds_within(layers: set[str | None]) -> dict[str | None, set[str]]:
+def kinds_within(layers: set[Layer]) -> dict[Layer, set[str]]:
     """The kinds of secrets in each layer, with those in all further layers inside it."""
-    kinds: dict[str | None, set[str]] = {}
+    kinds: dict[Layer, set[str]] = {}
     holders, work = defaultdict(list), list(layers)
     while work:
         layer = work.pop()
         if layer in kinds:
             continue
-        if layer is None:
-            kinds[layer] = {"packed"}
+        if isinstance(layer, frozenset):
+            kinds[layer] = set(layer)
             continue
         kinds[layer] = {kind for kind, _, _ in finds(layer)}
         inner = {text for _, _, text in encoded(layer)}
