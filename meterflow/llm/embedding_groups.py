@@ -9,8 +9,11 @@ therefore a guest in every cell whose border is no farther than that, and no nei
 whatever the vectors' number of dimensions or main directions. Hosts and guests of a cell are
 multiplied in blocks, in double precision.
 
+Only vectors of equal length are compared. The centres are fitted on those of the most common
+length; for others they are cut or filled up with zeros, which leaves every distance bound valid.
+
 Vectors that are NULL, empty or zero, or hold NULL or non-finite components, are linked with
-nothing; so are vectors of another length than most. Repeated ids count once.
+nothing. Repeated ids count once.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.graph import by_rows, components, local_roots
-from meterflow.llm.storage import settled
+from meterflow.llm.storage import broadcast_if_small, settled
 
 SIMILARITY = 0.95
 #: Centres are fitted on so many vectors at most, those with the least hash of their id.
@@ -51,9 +54,15 @@ def fit_centres(rows: np.ndarray, cells: int) -> np.ndarray:
     return centres
 
 
+def nearness(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Products of vectors with centres, where the shorter ones count as filled up with zeros."""
+    width = min(rows.shape[1], centres.shape[1])
+    return rows[:, :width] @ centres[:, :width].T
+
+
 def cells_of(rows: np.ndarray, centres: np.ndarray, similarity: float) -> np.ndarray:
     """Which cells (columns) each vector is compared in: its home and those where it is a guest."""
-    near = rows @ centres.T
+    near = nearness(rows, centres)
     apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
     home, cell = near.argmax(axis=1)[:, None], np.arange(len(centres))
     hosts = (cell == home) | (((cell + home) % 2 == 0) == (cell < home))
@@ -69,17 +78,18 @@ def near_vectors(vectors: DataFrame, vector: str = "embedding", id_column: str =
     width = usable.groupBy(F.size("v").alias("width")).count().orderBy(F.desc("count"), "width").first()
     if width is None:
         return everyone.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    usable = usable.filter(F.size("v") == width["width"])
-    sample = usable.select("v").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()
+    sample = usable.filter(F.size("v") == width["width"]).select("v").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()
     centres = fit_centres(np.unique(unit_rows(sample["v"]), axis=0), min(MAX_CELLS, 1 + width["count"] // CELL))
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), BLOCK):
-                part = batch.iloc[start : start + BLOCK]
-                unit = unit_rows(part["v"])
-                visits = cells_of(unit, centres, similarity)
-                yield part.assign(home=(unit @ centres.T).argmax(axis=1), cells=[np.flatnonzero(row) for row in visits])
+            for width, same in batch.groupby(batch["v"].str.len()):
+                for start in range(0, len(same), BLOCK):
+                    part = same.iloc[start : start + BLOCK]
+                    unit = unit_rows(part["v"])
+                    visits = cells_of(unit, centres, similarity)
+                    home = nearness(unit, centres).argmax(axis=1)
+                    yield part.assign(width=width, home=home, cells=[np.flatnonzero(row) for row in visits])
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         hosts, guests = group[group["hosts"]], group[~group["hosts"]]
@@ -102,17 +112,17 @@ def near_vectors(vectors: DataFrame, vector: str = "embedding", id_column: str =
     # Equal vectors are compared once; a group of copies then has the size of one vector.
     copies = usable.groupBy("v").agg(F.min("id").alias("node"), F.countDistinct("id").alias("copies"))
     kind = usable.schema["v"].dataType.simpleString()
-    nodes = settled(copies.mapInPandas(assign, f"v {kind}, node long, copies long, home int, cells array<int>"))
+    nodes = settled(copies.mapInPandas(assign, f"v {kind}, node long, copies long, width int, home int, cells array<int>"))
     visits = nodes.withColumn("cell", F.explode("cells")).drop("cells")
     blocks = lambda rows: F.ceil(rows / BLOCK).alias
-    sizes = visits.groupBy("cell").agg(blocks(F.count_if(F.col("cell") == F.col("home")))("i"), blocks(F.count("*"))("j"))
-    placed = visits.join(F.broadcast(sizes.filter("i > 0")), "cell")  # at most MAX_CELLS rows
+    sizes = visits.groupBy("width", "cell").agg(blocks(F.count_if(F.col("cell") == F.col("home")))("i"), blocks(F.count("*"))("j"))
+    placed = visits.join(broadcast_if_small(settled(sizes.filter("i > 0"))), ["width", "cell"])
     own = lambda count: F.pmod(F.xxhash64("node"), F.col(count))
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
     hosts = placed.filter("cell = home").withColumn("i", own("i")).withColumn("j", every("j"))
     guests = placed.withColumn("j", own("j")).withColumn("i", every("i"))
     dealt = hosts.withColumn("hosts", F.lit(True)).unionByName(guests.withColumn("hosts", F.lit(False)))
-    links = settled(dealt.groupBy("cell", "i", "j").applyInPandas(compare, "a long, b long, n_links long"))
+    links = settled(dealt.groupBy("width", "cell", "i", "j").applyInPandas(compare, "a long, b long, n_links long"))
     roots = components(links.select("a", "b")).withColumnRenamed("node", "_node")
     counts = links.groupBy(F.col("a").alias("_counted")).agg(F.sum("n_links").alias("found"))
     # Two hashes of a vector stand for it, so that the vectors themselves need not be moved again.

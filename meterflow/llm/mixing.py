@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.llm.storage import BROADCAST_ROWS, broadcast_if_small, settled
+from meterflow.llm.storage import BROADCAST_ROWS, broadcast_if_small, settled, unused_names
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Topics by words that mark them; the first that fits counts, else ``OTHER_TOPIC``.
@@ -80,25 +80,26 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float = KEEP) ->
 
 def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, text: str = "text", id_column: str = "doc_id", seed: int = 1) -> DataFrame:
     """``docs`` with the struct ``_mix``: topic, tokens, probability and whether the document is kept."""
-    source, lang, topic = (F.col(f"_cell.{margin}") for margin in MARGINS)
-    described = docs.withColumn("_cell", F.struct(F.col("source"), F.col("lang"), topic_of(text).alias("topic")))
-    described = described.withColumn("_tokens", F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long"))
-    cells = settled(described.groupBy(source, lang, topic).agg(F.sum("_tokens").alias("tokens")))
+    cell, tokens, of, weight = unused_names(docs, "_cell", "_tokens", "_of", "_weight")
+    source, lang, topic = (F.col(f"{cell}.{margin}") for margin in MARGINS)
+    described = docs.withColumn(cell, F.struct(F.col("source"), F.col("lang"), topic_of(text).alias("topic")))
+    described = described.withColumn(tokens, F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long"))
+    cells = settled(described.groupBy(source, lang, topic).agg(F.sum(tokens).alias("tokens")))
     weighted = rake(cells, targets or {margin: flattened_targets(cells, margin) for margin in MARGINS})
-    weights = broadcast_if_small(weighted.select(F.struct(*MARGINS).alias("_of"), F.col("weight").alias("_weight")))
+    weights = broadcast_if_small(weighted.select(F.struct(*MARGINS).alias(of), F.col("weight").alias(weight)))
     draw = F.pmod(F.xxhash64(F.lit(seed), id_column), F.lit(1 << 53)) / float(1 << 53)
     return (
-        described.join(weights, F.col("_cell").eqNullSafe(F.col("_of")), "left")
+        described.join(weights, F.col(cell).eqNullSafe(F.col(of)), "left")
         .withColumn(
             "_mix",
             F.struct(
                 topic.alias("topic"),
-                F.col("_tokens").alias("n_tokens"),
-                F.col("_weight").alias("probability"),
-                (draw < F.col("_weight")).alias("kept"),
+                F.col(tokens).alias("n_tokens"),
+                F.col(weight).alias("probability"),
+                (draw < F.col(weight)).alias("kept"),
             ),
         )
-        .drop("_cell", "_tokens", "_of", "_weight")
+        .drop(cell, tokens, of, weight)
     )
 
 

@@ -1,11 +1,14 @@
 """Quality rules whose thresholds follow each language and source.
 
 Every document is measured once. Mergeable quantile sketches of the measures are kept per
-language and source; sketches of small groups are merged up to their language, and those
-of small languages to the whole corpus. A document fails a rule if its measure lies far
-above the median of its group. The allowed distance follows the spread below the median, which
-junk does not reach, and no limit is higher than that of most groups, so that a source full of
-junk does not set its own standard.
+language and source, and merged for each language and for the whole corpus. The smaller a group,
+the more its limits lean on those of its language, and these on those of all. A document fails a
+rule if its measure lies far above the median of its group. The allowed distance follows the
+spread below the median, which junk does not reach, and no limit is higher than that of most
+groups, so that a source full of junk does not set its own standard.
+
+An empty table gives an empty result. Columns named ``_measures``, ``_base_failed`` or ``_kept``
+are replaced; all others stay.
 
 Documents without text have no words and fail the minimum length. NULL languages and
 sources form groups of their own. Repeated rows are measured and judged alike.
@@ -20,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.storage import broadcast_if_small, settled
+from meterflow.llm.storage import broadcast_if_small, settled, unused_names
 
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
@@ -37,8 +40,8 @@ SHARES = {"symbol_share": 0.05, "capital_share": 0.2, "duplicate_line_share": 0.
 SPREADS = 6.2
 #: The rank among all groups' limits that bounds every limit: of two equal groups, the stricter one counts.
 USUAL = 0.49
-#: Groups with fewer documents use the thresholds of their language, then of all documents.
-MIN_GROUP = 200
+#: A group of so many documents has limits halfway between its own and those of the next larger group.
+HALF_WEIGHT = 200
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_capitals long, n_lines long, n_dup_lines long, n_repeat_words long"
 
@@ -110,10 +113,15 @@ def thresholds(docs: DataFrame, found: str, lang: str = "lang", source: str = "s
     of_language = limits(languages, "_lang").withColumnsRenamed({"_lang": "_l", "_n": "_ln", "limits": "_ll"})
     of_all = limits(everything).select(F.lit(1).alias("_all"), F.col("limits").alias("_al"))
     of_groups = limits(groups, "_lang", "_source")
-    # A group counts by its documents up to MIN_GROUP; rounding keeps the number of distinct limits small.
-    usual = lambda name: F.percentile(F.round(f"limits.{name}", 4), USUAL, F.least("_n", F.lit(MIN_GROUP)))
+    # A group counts by its documents up to HALF_WEIGHT; rounding keeps the number of distinct limits small.
+    usual = lambda name: F.percentile(F.round(f"limits.{name}", 4), USUAL, F.least("_n", F.lit(HALF_WEIGHT)))
     bounds = of_groups.agg(F.struct(*(usual(name).alias(name) for name in SHARES)).alias("_bounds"))
-    found = (
+
+    def leaning(own: str, size: str, name: str, wider: Column) -> Column:
+        return (F.col(f"{own}.{name}") * F.col(size) + wider * HALF_WEIGHT) / (F.col(size) + HALF_WEIGHT)
+
+    limit = {name: leaning("limits", "_n", name, leaning("_ll", "_ln", name, F.col(f"_al.{name}"))) for name in SHARES}
+    return (
         of_groups
         .join(of_language, F.col("_lang").eqNullSafe(F.col("_l")))
         .withColumn("_all", F.lit(1))
@@ -122,31 +130,27 @@ def thresholds(docs: DataFrame, found: str, lang: str = "lang", source: str = "s
         .select(
             "_lang",
             "_source",
-            "_bounds",
-            F.when(F.col("_n") >= MIN_GROUP, F.col("limits"))
-            .when(F.col("_ln") >= MIN_GROUP, F.col("_ll"))
-            .otherwise(F.col("_al"))
-            .alias("_limits"),
+            F.struct(*(F.least(limit[name], f"_bounds.{name}").alias(name) for name in SHARES)).alias("_limits"),
         )
     )
-    bounded = F.struct(*(F.least(f"_limits.{name}", f"_bounds.{name}").alias(name) for name in SHARES))
-    return found.select("_lang", "_source", bounded.alias("_limits"))
 
 
 def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
     """``docs`` with ``_measures``, ``_base_failed`` and ``_kept``; every row stays."""
     measured = docs.withColumn("_measures", F.pandas_udf(measures, MEASURES)(text))
-    limits = broadcast_if_small(settled(thresholds(measured, "_measures", lang, source)))
+    own = dict(zip(("_lang", "_source", "_limits"), unused_names(measured, "_lang", "_source", "_limits")))
+    limits = broadcast_if_small(settled(thresholds(measured, "_measures", lang, source).withColumnsRenamed(own)))
     inside = F.lit(True)
     for name, share in shares("_measures").items():
-        inside &= share <= F.col(f"_limits.{name}")
+        inside &= share <= F.col(f"{own['_limits']}.{name}")
     n_words = F.col("_measures.n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("_measures.n_repeat_words") > MAX_REPEATED_PERCENT * n_words)
+    same = F.col(lang).eqNullSafe(F.col(own["_lang"])) & F.col(source).eqNullSafe(F.col(own["_source"]))
     return (
-        measured.join(limits, F.col(lang).eqNullSafe(F.col("_lang")) & F.col(source).eqNullSafe(F.col("_source")), "left")
+        measured.join(limits, same, "left")
         .withColumn("_base_failed", failed)
         .withColumn("_kept", ~F.col("_base_failed") & inside)
-        .drop("_lang", "_source", "_limits")
+        .drop(*own.values())
     )
 
 

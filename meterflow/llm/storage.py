@@ -27,3 +27,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     ``df`` should be settled and narrow, since its rows are counted here.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def unused_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, each lengthened until ``df`` has no column of that name."""
+    taken, free = {column.lower() for column in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        free.append(name)
+    return free

@@ -5,7 +5,8 @@ together; expectation maximisation on these few counts estimates how often each
 right, and with that how probably a pattern of votes means a good document. A linear model on
 hashed words then learns these probabilities from a bounded sample and scores every document.
 
-A NULL or empty text is judged by the votes on an empty text. Repeated rows score alike.
+A NULL or empty text is judged by the votes on an empty text. Repeated rows score alike. An
+empty table gives an empty result. Columns of ``docs`` named ``_label`` or ``_quality`` are replaced.
 """
 
 from __future__ import annotations
@@ -79,11 +80,11 @@ class Features(dict):
         return found
 
 
-def train(rows: list[np.ndarray], targets: np.ndarray) -> np.ndarray:
-    """Weights by bucket, the last one constant: logistic regression on each row's mean feature, by AdaGrad."""
-    sizes = np.array([len(row) for row in rows])
-    row, column = np.repeat(np.arange(len(rows)), sizes), np.concatenate([*rows, np.zeros(0, np.int64)]).astype(np.int64)
-    value = 1 / sizes[row]
+def train(rows: list[tuple[np.ndarray, np.ndarray]], targets: np.ndarray) -> np.ndarray:
+    """Weights by bucket, the last one constant: logistic regression by AdaGrad on each row's buckets and their shares."""
+    row = np.repeat(np.arange(len(rows)), np.array([len(buckets) for buckets, _ in rows], int))
+    column = np.concatenate([np.zeros(0, int), *(buckets for buckets, _ in rows)]).astype(int)
+    value = np.concatenate([np.zeros(0), *(parts for _, parts in rows)])
     weights, squares = np.zeros(BUCKETS + 1), np.full(BUCKETS + 1, 1e-8)
     for _ in range(STEPS):
         score = np.bincount(row, weights[column] * value, len(rows)) + weights[-1]
@@ -97,26 +98,30 @@ def train(rows: list[np.ndarray], targets: np.ndarray) -> np.ndarray:
 def classify(docs: DataFrame, text: str = "text", id_column: str = "doc_id") -> DataFrame:
     """``docs`` with ``_label`` (probability of a good document by the votes) and ``_quality`` (by the scorer)."""
     spark = docs.sparkSession
-    judged = docs.withColumn("_measures", F.pandas_udf(measures, MEASURES)(text))
-    judged = judged.withColumn("_votes", F.concat_ws(",", *votes("_measures").values())).drop("_measures")
-    patterns = judged.groupBy("_votes").count().toPandas()  # 3 ** 6 rows at most
-    cast = np.array([pattern.split(",") for pattern in patterns["_votes"]], int).reshape(len(patterns), -1)
-    good = dict(zip(patterns["_votes"], estimate(cast, patterns["count"].to_numpy(float)).tolist()))
+    judged = docs.withColumn("_label", F.pandas_udf(measures, MEASURES)(text))
+    judged = judged.withColumn("_label", F.concat_ws(",", *votes("_label").values()))
+    patterns = judged.groupBy("_label").count().toPandas()  # 3 ** 6 rows at most
+    cast = np.array([pattern.split(",") for pattern in patterns["_label"]], int).reshape(len(patterns), len(votes("_label")))
+    good = dict(zip(patterns["_label"], estimate(cast, patterns["count"].to_numpy(float)).tolist()))
 
     def labels(patterns: pd.Series) -> pd.Series:
-        return patterns.map(good)
+        return patterns.map(good).astype(float)
 
-    def hashed(texts: pd.Series) -> pd.Series:
-        known = Features()
-        return texts.map(lambda text: np.array([known[word] for word in (text or "").split()], np.int32).ravel(), na_action=None)
+    def hashed(texts: pd.Series) -> pd.DataFrame:
+        known, rows = Features(), []
+        for text in texts:
+            buckets, counts = np.unique(np.array([known[word] for word in (text or "").split()], np.int32), return_counts=True)
+            rows.append((buckets, counts / max(1, counts.sum())))
+        return pd.DataFrame(rows, columns=["buckets", "parts"])
 
-    labelled = judged.withColumn("_label", F.pandas_udf(labels, "double")("_votes")).drop("_votes")
+    labelled = judged.withColumn("_label", F.pandas_udf(labels, "double")("_label"))
     part = min(1.0, SAMPLE / max(1, int(patterns["count"].sum())))
     chosen = labelled.select(F.xxhash64(id_column, text).alias("key"), F.col(text).alias("text"), "_label")
-    chosen = chosen.filter(F.pmod("key", F.lit(1 << 30)) < int(part * (1 << 30))).dropDuplicates(["key"])
-    sample = chosen.select("key", F.pandas_udf(hashed, "array<int>")("text").alias("words"), "_label").orderBy("key").limit(SAMPLE).toPandas()
-    sample = sample[sample["words"].str.len() > 0]
-    weights = spark.sparkContext.broadcast(train(sample["words"].tolist(), sample["_label"].to_numpy(float)))
+    chosen = chosen.filter(F.pmod("key", F.lit(1 << 30)) < int(part * (1 << 30))).dropDuplicates(["key"]).orderBy("key").limit(SAMPLE)
+    words = F.pandas_udf(hashed, "buckets array<int>, parts array<double>")("text").alias("words")
+    sample = chosen.select(words, "_label").select("words.*", "_label").toPandas()
+    sample = sample[sample["buckets"].str.len() > 0]
+    weights = spark.sparkContext.broadcast(train(list(zip(sample["buckets"], sample["parts"])), sample["_label"].to_numpy(float)))
 
     def quality(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known, table = Features(), weights.value

@@ -106,6 +106,17 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch, cell, block):
     assert all((found[i].n_links, found[i].component_id) == (0, i) for i, _ in odd)
 
 
+def test_vectors_of_every_length_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(embedding_groups, "CELL", 20)
+    rng = np.random.default_rng(7)
+    rows = [row for width, count in ((8, 120), (5, 60), (11, 60)) for row in rng.normal(size=(count // 2, width)) for row in (row, row + rng.normal(size=width) * 0.05)]
+    unit = [row / np.linalg.norm(row) for row in rows]
+    n_links = [sum(len(a) == len(b) and a @ b >= 0.95 for b in unit) - 1 for a in unit]
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {row.vec_id: row.n_links for row in embedding_groups.near_vectors(table).collect()}
+    assert [found[i] for i in range(len(rows))] == n_links and sum(n_links) >= 200
+
+
 def test_cells_miss_no_neighbour():
     rng = np.random.default_rng(2)
     rows = rng.normal(size=(2000, 16))
@@ -135,6 +146,51 @@ def test_shared_lines_go_everywhere(spark):
     assert [tuple(found[i]) for i in (0, 10, 11, 12, 13)] == [("own 0\n", 3, 1), ("", 1, 1), ("", 1, 0), ("", 1, 0), ("a\nb", 2, 0)]
 
 
+def test_finished_lines_are_not_counted_again(spark, scratch):
+    runs = line_runs.LineRuns(spark, f"{scratch}/runs", min_docs=3, fan_in=3)
+    brute, texts = Counter(), []
+    for batch in range(7):
+        texts.append([f"common\nline {batch % 5}\nline {i}\nonly {batch} {i}" for i in range(4)])
+        runs.add(documents(spark, texts[-1]))
+        brute.update(line for text in texts[-1] for line in set(text.split("\n")))
+    newest = spark.read.parquet(runs.levels[0][-1])
+    assert newest.filter(F.col("line") == bytearray(line_runs.line_hash(b"common"))).count() == 0
+    expected = {line_runs.line_hash(line.encode()) for line, n_docs in brute.items() if n_docs >= 3}
+    assert {bytes(row.line) for row in runs.shared().collect()} == expected
+
+
+def test_lines_of_a_stored_table_with_a_space_in_its_path(spark, scratch):
+    docs = documents(spark, [f"shared\nown {i}" for i in range(40)]).withColumns({"_doc": F.lit(1), "_id": F.lit(2), "_row": F.lit(3)})
+    docs.repartition(20).write.parquet(f"{scratch}/a table")
+    stored = spark.read.parquet(f"{scratch}/a table")
+    batches = line_runs.file_batches(stored)
+    assert 1 < len(batches) <= line_runs.BATCHES and sum(batch.count() for batch in batches) == 40
+    stripped = line_runs.strip_shared_lines(stored, batches)
+    assert stripped.columns == [*docs.columns, "_stripped"]
+    assert {tuple(row._stripped) + (row._id,) for row in stripped.collect()} == {(f"own {i}", 2, 1, 2) for i in range(40)}
+
+
+def test_operators_keep_columns_and_accept_empty_tables(spark):
+    clashing = {name: F.lit(9) for name in ("_cell", "_tokens", "_lang", "_source", "_limits", "_votes", "_measures_")}
+    docs = documents(spark, ["some words", None, ""]).withColumns(clashing)
+    for operate in (mixing.mix, quality_rules.judge, weak_labels.classify, line_runs.strip_shared_lines):
+        rows = operate(docs).collect()
+        assert len(rows) == 3 and all(row[name] == 9 for row in rows for name in clashing)
+        assert operate(docs.limit(0)).count() == 0
+
+
+def test_limits_change_little_with_one_more_document(spark, texts):
+    plain = [text for text in texts if text and len(text.split()) >= 60]
+    marked = [" ".join(word + "#" * (i % 3 == 0) for i, word in enumerate(text.split())) for text in plain]
+
+    def limit(size):
+        rows = [(text, "en", source) for source, group in (("a", marked), ("b", plain), ("c", marked)) for text in (group * 20)[:size if source == "a" else 250]]
+        measured = spark.createDataFrame(rows, "text string, lang string, source string").withColumn("m", F.pandas_udf(quality_rules.measures, quality_rules.MEASURES)("text"))
+        return quality_rules.thresholds(measured, "m").filter("_source = 'a'").first()._limits.symbol_share
+
+    assert abs(limit(199) - limit(200)) < 0.005
+
+
 def test_quality_measures():
     words = "a b c a b c d".split()
     assert quality_rules.repeated_words([word.encode() for word in words]) == 6
@@ -150,7 +206,7 @@ def test_quality_thresholds_follow_the_group(spark, texts):
 
 
 def test_junk_does_not_set_its_own_limits(spark, texts, monkeypatch):
-    monkeypatch.setattr(quality_rules, "MIN_GROUP", 10)
+    monkeypatch.setattr(quality_rules, "HALF_WEIGHT", 10)
     plain = next(text for text in texts if text and len(text.split()) >= 60)
     junk = " ".join(f"{word}###" for word in plain.split())
     groups = [(f"s{i}", 12, 8) for i in range(4)] + [("hot", 5, 95)]
@@ -181,6 +237,23 @@ def test_pseudonyms_keep_format_links_and_validity():
     assert len(day) == 11 and pseudonyms.pseudonymised("x 4845168114407329", key)[0] == f"x {number}"
 
 
+def test_names_of_any_script_and_length_change_whole():
+    names = ["иван", "johnathanlivingstoneseagullthethird", "a" * 20_000, "zoë.müller"]
+    for key in (b"key", b"long" * 40):
+        for name in names:
+            new, changed = pseudonyms.pseudonymised(f"to {name}@mail.example, from 97.51.17.173", key)
+            new_name = new[3:].split("@")[0]
+            assert changed == 2 and len(new_name) == len(name) and "97.51.17.173" not in new
+            assert all(new_name[start : start + 4] != name[start : start + 4] for start in range(0, min(len(name), 32), 4))
+    assert len({pseudonyms.mailbox(f"{a}{b}@x.yz", b"key") for a in "абвгд" for b in "xyz"}) == 15
+
+
+def test_many_values_in_one_text():
+    text = "2024-03-25 " * 3_000
+    new, changed = pseudonyms.pseudonymised(text, b"key")
+    assert changed == 3_000 and len(set(new.split())) == 1
+
+
 def test_one_phone_number_has_one_pseudonym():
     for written in (["+1 (017) 555-7713", "+10175557713"], ["+44 20 7946 0958", "+442079460958"], ["+353 20 913 1234", "+353209131234"]):
         new = {"".join(filter(str.isdigit, pseudonyms.pseudonymised(text, b"key")[0])) for text in written}
@@ -224,6 +297,23 @@ def test_packed_twice_or_unprintable_layers_hide_no_secret(data):
     assert secret_scan.scan(hidden) == ([], [("assign", 0, len(hidden))])
 
 
+@pytest.mark.parametrize("before", ["", "/data/", "/dat/", "x-", "abc"])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, bz2.compress, lambda data: gzip.compress(b"first part ") + gzip.compress(data)])
+def test_text_before_a_run_and_further_parts_hide_no_secret(before, pack):
+    hidden = before + base64.b64encode(pack(b"token = abcdefghijklmnop")).decode()
+    ((kind, _, last),) = secret_scan.scan(hidden)[1]
+    assert (kind, last) == ("assign", len(hidden))
+
+
+@pytest.mark.parametrize("place", [0, 3_000, 9_990])
+def test_large_packed_data_is_scanned_in_pieces(monkeypatch, place):
+    monkeypatch.setattr(secret_scan, "MAX_LAYER", 1_000)
+    lines = ["x, y"] * 10_000
+    lines[place] = "token = abcdefghijklmnop"
+    hidden = base64.b64encode(gzip.compress("\n".join(lines).encode())).decode()
+    assert secret_scan.scan(hidden)[1] == [("assign", 0, len(hidden))]
+
+
 def test_word_probabilities_are_a_distribution_and_learn(spark):
     counts = Counter({b"": 50, b"the": 400, b"then": 60, b"they": 60, b"zzz": 0})
     table = spark.createDataFrame([(bytearray(word), count) for word, count in counts.items()], "word binary, count long")
