@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from hashlib import blake2b
 from itertools import pairwise
 from pathlib import Path
 from zlib import crc32
@@ -26,7 +25,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.word_blocks import pack, unpack
+from meterflow.llm.word_blocks import pack, text_blocks, unpack
 
 #: Split pattern of the vocabulary files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -39,8 +38,6 @@ WORDS = regex.compile(
 LOOSE_SPACE = (
     r" (?:[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|\z)"
 )
-#: A block of documents ends with the one that takes it past so many bytes of text.
-BLOCK_BYTES = 12_000_000
 #: Packing takes many times the memory of its numbers.
 PACKED_AT_ONCE = 100_000
 ID = np.dtype("<u4")
@@ -48,39 +45,6 @@ ID = np.dtype("<u4")
 BUCKETS = 4096
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, pa.Table]]:
-    """The blocks of one task's documents and their names, however the rows are dealt to batches.
-
-    A name is a digest of the texts, so two scans of the same rows name the same blocks.
-    """
-
-    def finish() -> tuple[bytes, pa.Table]:
-        table = pa.Table.from_batches(held)
-        digest = blake2b(digest_size=8)
-        for chunk in table["text"].chunks:
-            offsets = np.frombuffer(chunk.buffers()[1], np.int32)[chunk.offset : chunk.offset + len(chunk) + 1]
-            sizes.append(np.diff(offsets))
-            digest.update(memoryview(chunk.buffers()[2] or b"")[offsets[0] : offsets[-1]])
-        digest.update(np.concatenate(sizes).tobytes())
-        return digest.digest(), table
-
-    held, sizes, room = [], [], BLOCK_BYTES
-    for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False), dtype=np.int64)
-        start, before = 0, 0
-        while start < len(batch):
-            stop = min(int(np.searchsorted(ends, before + room)) + 1, len(batch))
-            held.append(batch.slice(start, stop - start))
-            room -= int(ends[stop - 1]) - before
-            start, before = stop, int(ends[stop - 1])
-            if room <= 0:
-                yield finish()
-                held, sizes, room = [], [], BLOCK_BYTES
-                pa.default_memory_pool().release_unused()
-    if held:
-        yield finish()
-
-
 def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The distinct words of the texts, the numbers of all words in order, and where each text ends in these.
 

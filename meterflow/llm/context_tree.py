@@ -1,11 +1,13 @@
-"""Scoring texts with a context-tree-weighting model of the bytes in their words.
+"""Scoring texts with a context-tree-weighting model of their bytes.
 
-Every word is coded byte by byte and ends with a space; the end of a text is an empty word.
-The bytes before, back to the start of the word and at most ``DEPTH``, are the context. A
-byte is eight binary decisions, and each decision mixes the Krichevsky-Trofimov estimates of
-all context lengths with the weights that context-tree weighting gives them. As contexts stay
-inside a word, each distinct word of the corpus is coded once, with its count, and its code
-length returns to the texts. Unseen words are coded from the shorter contexts they share.
+A text is its words, each followed by a space, and one more space for its end. It is coded byte
+by byte; the ``DEPTH`` bytes before, also those of earlier words, are the context. A byte is
+eight binary decisions, and each decision mixes the Krichevsky-Trofimov estimates of all context
+lengths with the weights that context-tree weighting gives them.
+
+A context and the byte after it make a gram. The grams of a block of documents are listed once
+each, with their counts, and dealt out by the two latest bytes of the context, so each task holds
+whole branches of the tree. The probabilities return to the blocks, where they are added up.
 
 Words are compared with A-Z in lower case. A NULL or empty text is its end alone. Rows are
 told apart by nothing but their text and whether they train, so repeated rows score alike.
@@ -13,21 +15,28 @@ told apart by nothing but their text and whether they train, so repeated rows sc
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.storage import broadcast_if_small, settled
-from meterflow.llm.word_blocks import blocks, pack, unpack
+from meterflow.llm.storage import settled
+from meterflow.llm.word_blocks import text_blocks
 from meterflow.plans.workspace import work_folder
 
 DEPTH = 5
 SMOOTHING = 0.1
-#: Most rows of the table of byte probabilities that are broadcast; 16 bytes each.
-BROADCAST_GRAMS = 3_000_000
+#: Branches of the tree are dealt to so many buckets; one task works on all grams of a bucket.
+BUCKETS = 127
+#: Grams that are held before equal ones are brought together.
+HELD_GRAMS = 1 << 20
+#: Most texts whose grams are sorted together; their numbers take the lowest bits.
+HELD_TEXTS = 1 << 8 * (7 - DEPTH)
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -37,38 +46,97 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return series - np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
 
 
-def byte_grams(words: list[bytes], depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of the words and their ends: the word's index, and context and byte as one number.
+def words_of(text: bytes) -> list[bytes]:
+    """The words of a text and its end, an empty word."""
+    return [*text.lower().split(), b""]
+
+
+def byte_grams(words: list[bytes]) -> np.ndarray:
+    """For every byte of a text with these words: context and byte as one number.
 
     The byte is the lowest of the number; the context follows with its latest byte on top.
     """
-    text = np.frombuffer(b"".join(bytes(depth) + word + b" " for word in words), np.uint8).astype(np.int64)
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    owner = np.repeat(np.arange(len(words)), sizes)
-    place = np.arange(len(owner)) + (owner + 1) * depth
-    grams = text[place]
-    for back in range(1, depth + 1):
-        grams = grams + (text[place - back] << 8 * (depth + 1 - back))
-    return owner, grams
+    text = b" ".join(words) + b" "
+    eight = np.ndarray(len(text), "<i8", bytes(DEPTH) + text + bytes(8 - DEPTH), strides=(1,))
+    return (eight & (1 << 8 * DEPTH) - 1) << 8 | np.frombuffer(text, np.uint8)
+
+
+def gathered(texts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """The grams of texts in lists of about ``HELD_GRAMS`` grams."""
+    held, size = [], 0
+    for grams in texts:
+        held.append(grams)
+        size += len(grams)
+        if size >= HELD_GRAMS or len(held) == HELD_TEXTS:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def runs(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of equal numbers start, and their lengths."""
+    first = np.flatnonzero(np.append(True, numbers[1:] != numbers[:-1]))
+    return first, np.diff(np.append(first, len(numbers)))
+
+
+def added_up(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of all parts in order, and the sums of their counts."""
+
+    def merge() -> tuple[np.ndarray, np.ndarray]:
+        grams, counts = map(np.concatenate, zip(*held))
+        order = np.argsort(grams, kind="stable")  # fast for sorted parts
+        first, _ = runs(grams[order])
+        return grams[order][first], np.add.reduceat(counts[order], first)
+
+    held, size, limit = [], 0, HELD_GRAMS
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size > limit:
+            held = [merge()]
+            size = len(held[0][0])
+            limit = 2 * size + HELD_GRAMS
+    return merge()
+
+
+def text_sums(texts: Iterable[np.ndarray], grams: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each text the sum of the ``values`` of its grams; ``grams`` are in order."""
+    sums, size = [], 8 * (DEPTH + 1)
+    for held in gathered(texts):
+        numbers = np.concatenate([own << 64 - size | number for number, own in enumerate(held)])
+        numbers.sort()
+        first, length = runs(numbers >> 64 - size)
+        found = values[np.searchsorted(grams, numbers[first] >> 64 - size & (1 << size) - 1)]
+        sums.append(np.bincount(numbers & HELD_TEXTS - 1, np.repeat(found, length), len(held)))
+    return np.concatenate(sums)
+
+
+def planes(numbers: np.ndarray) -> bytes:
+    """Numbers of eight bytes, all their first bytes first; neighbours share most bytes, which then compress well."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    """The numbers that ``planes`` wrote."""
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
 
 
 class Tree:
-    """The binary nodes of all context lengths from ``depth`` down to 1, for sorted byte grams and their counts."""
+    """The binary nodes of the context lengths from ``DEPTH`` down to 2, for sorted byte grams and their counts."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, depth: int = DEPTH):
-        self.grams, self.up = [grams], []
-        tallies = [counts]
-        for _ in range(1, depth):
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        self.grams, self.up, self.tallies = [grams], [], [counts]
+        for _ in range(2, DEPTH):
             shorter, up = np.unique((self.grams[-1] >> 16 << 8) | (self.grams[-1] & 255), return_inverse=True)
-            tallies.append(np.bincount(up, tallies[-1], len(shorter)))
+            self.tallies.append(np.bincount(up, self.tallies[-1], len(shorter)))
             self.grams.append(shorter)
             self.up.append(up)
-        self.nodes = [self._nodes(bit, tallies) for bit in range(8)]
 
-    def _nodes(self, bit: int, tallies: list[np.ndarray]) -> list[dict[str, np.ndarray]]:
+    def _nodes(self, bit: int) -> list[dict[str, np.ndarray]]:
         """Per context length the nodes that decide this bit of a byte, longest first."""
         found: list[dict[str, np.ndarray]] = []
-        for level, (grams, counts) in enumerate(zip(self.grams, tallies)):
+        for level, (grams, counts) in enumerate(zip(self.grams, self.tallies)):
             path = grams >> 8 - bit
             first = np.flatnonzero(np.append(True, path[1:] != path[:-1]))
             group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(grams))))
@@ -83,23 +151,26 @@ class Tree:
             found.append({"first": first, "group": group, "zeros": zeros, "ones": ones, "share": share, "total": total})
         return found
 
+    def _shortest(self, bit: int, node: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The latest byte and the path of bits of the nodes with the shortest contexts."""
+        grams = self.grams[-1][node["first"]]
+        return grams >> 16, 1 << bit | (grams & 255) >> 8 - bit
+
     def summary(self) -> pd.DataFrame:
-        """The nodes of the shortest contexts by their path of bits, for the node without context above them."""
+        """The nodes of the shortest contexts by latest byte and path, for the nodes above them."""
         rows = []
-        for bit, levels in enumerate(self.nodes):
-            path = 1 << bit | (self.grams[-1][levels[-1]["first"]] & 255) >> 8 - bit
-            rows.append(pd.DataFrame({"path": path} | {name: levels[-1][name] for name in ("zeros", "ones", "total")}))
-        return pd.concat(rows)
-
-    def log_probabilities(self, root: np.ndarray) -> np.ndarray:
-        """Natural log probability of each gram.
-
-        ``root`` has, by path, what the empty context adds to the probability of a one, and
-        the weight that it leaves to longer contexts.
-        """
+        for bit in range(8):
+            node = self._nodes(bit)[-1]
+            latest, path = self._shortest(bit, node)
+            rows.append(pd.DataFrame({"latest": latest, "path": path} | {name: node[name] for name in ("zeros", "ones", "total")}))
+        return pd.concat(rows).groupby(["latest", "path"], as_index=False).sum()
+
+    def log_probabilities(self, top: np.ndarray) -> np.ndarray:
+        """Natural log probability of each gram; ``top`` is what ``top_nodes`` returns."""
         result = np.zeros(len(self.grams[0]))
-        for bit, levels in enumerate(self.nodes):
-            added, left = root[1 << bit | (self.grams[-1][levels[-1]["first"]] & 255) >> 8 - bit].T
+        for bit in range(8):
+            levels = self._nodes(bit)
+            added, left = top[self._shortest(bit, levels[-1])].T
             for level in range(len(levels) - 1, -1, -1):
                 node = levels[level]
                 if level < len(levels) - 1:
@@ -122,40 +193,70 @@ def mixed(own: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return 1 / (1 + np.exp(np.clip(longer - own, -700, 700))), np.logaddexp(own, longer) - np.log(2)
 
 
-def word_log_probabilities(counts: DataFrame) -> DataFrame:
-    """``word`` and ``log_p``, its natural log probability, for distinct words with their ``count``."""
+def top_nodes(nodes: pd.DataFrame) -> np.ndarray:
+    """What contexts of one byte and none add to the probability of a one, and the weight they leave to longer contexts.
+
+    ``nodes`` has the sums of ``Tree.summary``; the result is indexed by latest byte and path.
+    """
+    latest, path = nodes["latest"].to_numpy(), nodes["path"].to_numpy()
+    zeros, ones, longer = (nodes[name].to_numpy() for name in ("zeros", "ones", "total"))
+    share, total = mixed(log_estimate(zeros, ones), longer)
+    all_zeros, all_ones, below = (np.bincount(path, values, 256) for values in (zeros, ones, total))
+    root, _ = mixed(log_estimate(all_zeros, all_ones), below)
+    added, left = root * (all_ones + 0.5) / (all_zeros + all_ones + 1), 1 - root
+    top = np.zeros((256, 256, 2))
+    top[latest, path, 0] = added[path] + left[path] * share * (ones + 0.5) / (zeros + ones + 1)
+    top[latest, path, 1] = left[path] * (1 - share)
+    return top
+
+
+def gram_log_probabilities(lists: DataFrame) -> DataFrame:
+    """The rows of ``lists`` with ``log_p``, the natural log probabilities of their grams, in place of ``counts``.
+
+    ``lists`` has the grams of each ``block`` in parts, one per ``bucket``.
+    """
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            owner, grams = byte_grams(batch["word"].tolist())
-            grams, place = np.unique(grams, return_inverse=True)
-            yield pd.DataFrame({"gram": grams, "count": np.bincount(place, batch["count"].to_numpy(float)[owner], len(grams))})
+        rows = (row for batch in batches for row in zip(batch["bucket"], batch["grams"], batch["counts"]))
+        for bucket, parts in groupby(rows, lambda row: row[0]):
+            grams, counts = added_up((from_planes(grams, np.int64), from_planes(counts, np.float64)) for _, grams, counts in parts)
+            yield pd.DataFrame({"bucket": [bucket], "grams": [planes(grams)], "counts": [planes(counts)]})
 
-    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def trees(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, Tree]]:
         for batch in batches:
-            owner, grams = byte_grams(batch["word"].tolist())
-            yield pd.DataFrame({"word": batch["word"], "gram": np.split(grams, np.flatnonzero(np.diff(owner)) + 1)})
+            for bucket, grams, counts in zip(batch["bucket"], batch["grams"], batch["counts"]):
+                yield bucket, Tree(from_planes(grams, np.int64), from_planes(counts, np.float64))
 
-    def tree(group: pd.DataFrame) -> Tree:
-        group = group.sort_values("gram")
-        return Tree(group["gram"].to_numpy(np.int64), group["count"].to_numpy(float))
+    def summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, tree in trees(batches):
+            yield tree.summary()
 
-    latest = F.shiftright("gram", 8 * DEPTH)
-    grams = settled(counts.mapInPandas(tally, "gram long, count double").groupBy("gram").agg(F.sum("count").alias("count")))
-    by_latest = grams.groupBy(latest.alias("latest"))
-    top = by_latest.applyInPandas(lambda group: tree(group).summary(), "path int, zeros double, ones double, total double")
-    root = np.zeros((256, 2))
-    for path, zeros, ones, total in top.groupBy("path").sum("zeros", "ones", "total").collect():  # 255 rows at most
-        share, _ = mixed(log_estimate(zeros, ones), total)
-        root[path] = share * (ones + 0.5) / (zeros + ones + 1), 1 - share
+    def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for bucket, tree in trees(batches):
+            yield pd.DataFrame({"bucket": [bucket], "grams": [planes(tree.grams[0])], "log_p": [planes(tree.log_probabilities(top))]})
 
-    def rate(group: pd.DataFrame) -> pd.DataFrame:
-        found = tree(group)
-        return pd.DataFrame({"gram": found.grams[0], "log_p": found.log_probabilities(root)})
-
-    rated = broadcast_if_small(settled(by_latest.applyInPandas(rate, "gram long, log_p double")), BROADCAST_GRAMS)
-    spelled = counts.mapInPandas(spell, "word binary, gram array<long>").withColumn("gram", F.explode("gram"))
-    return spelled.join(rated, "gram").groupBy("word").agg(F.sum("log_p").alias("log_p"))
+    def hand_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for block, grams, log_p in zip(batch["block"], batch["grams"], batch["log_p"]):
+                numbers = from_planes(grams, np.int64)
+                if block is None:  # comes first in its bucket
+                    known, rated = numbers, from_planes(log_p, np.float64)
+                else:
+                    found.append((block, grams, planes(rated[np.searchsorted(known, numbers)])))
+            yield pd.DataFrame(found, columns=["block", "grams", "log_p"])
+
+    # A given number of tasks is kept, however small the packed grams look.
+    tasks = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_buckets = lists.select("bucket", "grams", "counts").repartition(tasks, "bucket").sortWithinPartitions("bucket")
+    tallied = settled(in_buckets.mapInPandas(tally, "bucket int, grams binary, counts binary"))
+    nodes = tallied.mapInPandas(summaries, "latest int, path int, zeros double, ones double, total double")
+    sums = nodes.groupBy("latest", "path").agg(*(F.sum(name).alias(name) for name in ("zeros", "ones", "total")))
+    top = top_nodes(sums.toPandas())  # 256 * 255 rows at most
+    rated = tallied.mapInPandas(rate, "bucket int, grams binary, log_p binary")
+    both = lists.select("bucket", "block", "grams").unionByName(rated, allowMissingColumns=True)
+    dealt = both.repartition(tasks, "bucket").sortWithinPartitions("bucket", "block")
+    return dealt.mapInPandas(hand_out, "block binary, grams binary, log_p binary")
 
 
 def score(docs: DataFrame, trains: str, text: str = "text", id_column: str = "doc_id") -> DataFrame:
@@ -165,43 +266,80 @@ def score(docs: DataFrame, trains: str, text: str = "text", id_column: str = "do
     """
     spark = docs.sparkSession
     id_type = docs.schema[id_column].dataType.simpleString()
-    texts = docs.select(F.col(id_column).alias("id"), F.col(trains).alias("trains"), F.col(text).alias("text"))
-
-    def words(text: str) -> list[bytes]:
-        return [*text.encode("utf-8", "surrogatepass").lower().split(), b""]
-
-    def word_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in blocks(batches, words, lambda word: (word,)):
-            learned = [places for places, use in zip(block.positions, block.rows["trains"]) if use]
-            counts = np.bincount(np.concatenate([*learned, np.zeros(0, np.uint32)]), minlength=len(block.words))
-            yield pd.DataFrame({"block": block.name, "place": np.arange(len(counts)), "word": block.words, "count": counts})
+    whole = F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text")
+    texts = docs.select(F.col(id_column).alias("id"), F.col(trains).alias("trains"), whole)
+    listed = pa.schema(
+        {"block": pa.binary(), "word": pa.binary(), "count": pa.int64(), "bucket": pa.int32(), "grams": pa.binary(), "counts": pa.binary()}
+    )
 
-    def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in blocks(batches, words, lambda word: (word,)):
-            yield block.rows.assign(block=block.name, places=[pack(places) for places in block.positions])
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The distinct words of each block, a row each, and its distinct grams, a row for each bucket."""
+
+        def marked_grams(table: pa.Table) -> Iterator[np.ndarray]:
+            for text, use in zip(table["text"], table["trains"]):
+                words = words_of(text.as_py())
+                learned.update(words) if use.as_py() else others.update(words)
+                yield byte_grams(words) << 1 | bool(use.as_py())
+
+        def gram_counts(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for held in gathered(marked_grams(table)):
+                numbers = np.sort(np.concatenate(held))
+                first, length = runs(numbers)
+                yield numbers[first] >> 1, (numbers[first] & 1) * length.astype(float)
+
+        for block, table in text_blocks(batches):
+            learned, others = Counter(), set()
+            grams, counts = added_up(gram_counts(table))
+            learned.update(dict.fromkeys(others, 0))
+            words = {"word": list(learned), "count": list(learned.values())}
+            buckets = (grams >> 8 * DEPTH - 8) % BUCKETS
+            order = np.argsort(buckets, kind="stable")
+            cuts = np.flatnonzero(np.diff(buckets[order])) + 1
+            parts = [[planes(part) for part in np.split(values[order], cuts)] for values in (grams, counts)]
+            packed = {"bucket": buckets[order][np.append(0, cuts)], "grams": parts[0], "counts": parts[1]}
+            for rows in (words, packed):
+                size = len(next(iter(rows.values())))
+                rows["block"] = [block] * size
+                columns = [pa.array(rows[one.name], one.type) if one.name in rows else pa.nulls(size, one.type) for one in listed]
+                yield pa.RecordBatch.from_arrays(columns, schema=listed)
+
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, table in text_blocks(batches):
+            yield from table.append_column("block", pa.array([block] * len(table), pa.binary())).to_batches()
 
     folder = work_folder(spark, "word-lists")
-    texts.mapInPandas(word_lists, "block binary, place int, word binary, count long").write.parquet(folder)
-    lists = spark.read.parquet(folder)
-    counts = settled(lists.groupBy("word").agg(F.sum("count").alias("count")))
+    texts.mapInArrow(lists, "block binary, word binary, count long, bucket int, grams binary, counts binary").write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    words = stored.where("word is not null").select("block", "word", "count")
+    counts = settled(words.groupBy("word").agg(F.sum("count").alias("count")))
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
     base = np.log10(total + SMOOTHING * (distinct + 1))
 
-    def add_up(documents: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        words = words.drop_duplicates("place").sort_values("place")
-        count, log_p = words["count"].to_numpy(np.int64), words["log_p"].to_numpy() / np.log(10)
-        simple = np.log10(count + SMOOTHING) - base
-        rows = [(len(places), (count[places] > 0).sum(), simple[places].sum(), log_p[places].sum()) for places in map(unpack, documents["places"])]
-        found = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score"])
-        return found.assign(id=documents["id"].to_numpy(), trains=documents["trains"].to_numpy(), train_tokens=total)
-
-    known = counts.join(word_log_probabilities(counts), "word")
-    scored = lists.select("block", "place", "word").join(known, "word").select("block", "place", "count", "log_p")
-    placed = texts.mapInPandas(documents, f"id {id_type}, trains boolean, block binary, places binary")
+    def add_up(documents: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        words, parts = found[found["grams"].isna()], found[found["grams"].notna()].drop_duplicates("grams")
+        count = dict(zip(words["word"], words["count"].astype(np.int64)))
+        grams = np.concatenate([from_planes(part, np.int64) for part in parts["grams"]])
+        log_p = np.concatenate([from_planes(part, np.float64) for part in parts["log_p"]]) / np.log(10)
+        order, rows = np.argsort(grams), []
+
+        def text_grams() -> Iterator[np.ndarray]:
+            for text in documents["text"]:
+                tokens = words_of(text)
+                seen = np.fromiter(map(count.__getitem__, tokens), np.int64, len(tokens))
+                rows.append((len(tokens), (seen > 0).sum(), np.log10(seen + SMOOTHING).sum() - len(tokens) * base))
+                yield byte_grams(tokens)
+
+        scores = text_sums(text_grams(), grams[order], log_p[order])
+        result = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score"])
+        return result.assign(score=scores, id=documents["id"].to_numpy(), trains=documents["trains"].to_numpy(), train_tokens=total)
+
+    known = words.select("block", "word").join(counts, "word")
+    rated = gram_log_probabilities(stored.where("grams is not null"))
+    placed = texts.mapInArrow(documents, f"id {id_type}, trains boolean, text binary, block binary")
     result = "id {}, trains boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return (
         placed.groupBy("block")
-        .cogroup(scored.groupBy("block"))
+        .cogroup(known.unionByName(rated, allowMissingColumns=True).groupBy("block"))
         .applyInPandas(add_up, result.format(id_type))
         .withColumnsRenamed({"id": id_column, "trains": trains})
     )

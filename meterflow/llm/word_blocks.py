@@ -1,81 +1,56 @@
-"""Texts as positions in the word lists of blocks.
+"""Blocks of neighbouring documents, and numbers packed in few bytes.
 
-A block is a run of neighbouring documents of one scan. Its word list holds each distinct
+A block is a run of neighbouring documents of one scan. Its list of words holds each distinct
 word once, so work on words (counting, encoding, scoring) shuffles a word once per block
-instead of once per occurrence, and the results return to the block, where the positions
-put them in order. Blocks are known by a digest of their texts: two scans of the same rows
-name the same blocks, also when a lost task runs again, and blocks of equal texts have equal
-word lists.
+instead of once per occurrence, and the results return to the block. Blocks are known by a
+digest of their texts: two scans of the same rows name the same blocks, also when a lost task
+runs again, and blocks of equal texts have equal lists.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 from hashlib import blake2b
-from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
-#: A block ends with the document that takes it past so many characters.
-BLOCK_CHARS = 12_000_000
+#: A block of documents ends with the one that takes it past so many bytes of text.
+BLOCK_BYTES = 12_000_000
 
 
-@dataclass
-class Block:
-    name: bytes
-    rows: pd.DataFrame
-    words: list
-    positions: list[np.ndarray]
+def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, pa.Table]]:
+    """The blocks of one task's documents and their names, however the rows are dealt to batches.
 
-
-class Places(dict):
-    """For pieces of text, the places of their words in the word list of a block."""
-
-    def __init__(self, words_of: Callable[[object], Iterable]):
-        self.words_of = words_of
-        self.words: defaultdict = defaultdict()
-        self.words.default_factory = self.words.__len__
-
-    def __missing__(self, piece: object) -> tuple[int, ...]:
-        self[piece] = found = tuple(self.words[word] for word in self.words_of(piece))
-        return found
-
-
-def blocks(
-    batches: Iterator[pd.DataFrame], pieces: Callable[[str], list], words_of: Callable[[object], Iterable]
-) -> Iterator[Block]:
-    """The blocks of one task's documents, whose texts are in the column ``text``.
-
-    ``pieces`` cuts a text into pieces, many of which recur; ``words_of`` gives the words of
-    a piece and is called once for each distinct piece of a block.
+    A name is a digest of the texts, so two scans of the same rows name the same blocks.
     """
 
-    def finish() -> Block:
-        return Block(digest.digest(), pd.concat(held, ignore_index=True), list(places.words), positions)
-
-    held, positions, chars = [], [], 0
+    def finish() -> tuple[bytes, pa.Table]:
+        table = pa.Table.from_batches(held)
+        digest = blake2b(digest_size=8)
+        for chunk in table["text"].chunks:
+            offsets = np.frombuffer(chunk.buffers()[1], np.int32)[chunk.offset : chunk.offset + len(chunk) + 1]
+            sizes.append(np.diff(offsets))
+            digest.update(memoryview(chunk.buffers()[2] or b"")[offsets[0] : offsets[-1]])
+        digest.update(np.concatenate(sizes).tobytes())
+        return digest.digest(), table
+
+    held, sizes, room = [], [], BLOCK_BYTES
     for batch in batches:
-        first = 0
-        for row, value in enumerate(batch["text"]):
-            if not positions:
-                digest, places = blake2b(digest_size=8), Places(words_of)
-            value = value or ""
-            positions.append(np.fromiter(chain.from_iterable(map(places.__getitem__, pieces(value))), np.uint32))
-            digest.update(f"{len(value)}:".encode() + value.encode("utf-8", "surrogatepass"))
-            chars += len(value)
-            if chars >= BLOCK_CHARS:
-                held.append(batch.iloc[first : row + 1].drop(columns="text"))
-                block, places = finish(), None  # frees the pieces before the block is worked on
-                yield block
-                block, held, positions, chars, first = None, [], [], 0, row + 1
-        if first < len(batch):
-            held.append(batch.iloc[first:].drop(columns="text"))
-    if positions:
-        block, places = finish(), None
-        yield block
+        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start, before = 0, 0
+        while start < len(batch):
+            stop = min(int(np.searchsorted(ends, before + room)) + 1, len(batch))
+            held.append(batch.slice(start, stop - start))
+            room -= int(ends[stop - 1]) - before
+            start, before = stop, int(ends[stop - 1])
+            if room <= 0:
+                yield finish()
+                held, sizes, room = [], [], BLOCK_BYTES
+                pa.default_memory_pool().release_unused()
+    if held:
+        yield finish()
 
 
 def pack(numbers: np.ndarray) -> bytes:

@@ -315,10 +315,58 @@ def test_large_packed_data_is_scanned_in_pieces(monkeypatch, place):
 
 
 def test_word_probabilities_are_a_distribution_and_learn(spark):
-    counts = Counter({b"": 50, b"the": 400, b"then": 60, b"they": 60, b"zzz": 0})
-    table = spark.createDataFrame([(bytearray(word), count) for word, count in counts.items()], "word binary, count long")
-    found = {bytes(row.word): math.exp(row.log_p) for row in context_tree.word_log_probabilities(table).collect()}
-    assert sum(found.values()) <= 1 and found[b"the"] > 0.5 and found[b"zzz"] < found[b"then"]
+    counts = {"": 50, "the": 400, "then": 60, "they": 60, "zzz": 0}
+    docs = documents(spark, [word for word, count in counts.items() for _ in range(count or 1)]).withColumn("trains", F.col("text") != "zzz")
+    scores = docs.join(context_tree.score(docs, "trains").drop("trains"), "doc_id").select("text", "score").distinct().collect()
+    found = {row.text: 10**row.score for row in scores}
+    assert len(found) == 5 and sum(found.values()) <= 1 and found["the"] > 0.5 and found["zzz"] < found["then"]
+
+
+def test_the_order_of_words_counts(spark):
+    """Texts made up for the test, of the same words in usual and unusual order."""
+    texts = ["the cat sat on the mat"] * 20 + ["the cat sat on the mat", "mat the on sat cat the"]
+    docs = documents(spark, texts).withColumn("trains", F.col("doc_id") < 20)
+    found = {row.doc_id: row for row in context_tree.score(docs, "trains").collect()}
+    assert math.isclose(found[20].base_score, found[21].base_score)
+    assert found[20].score > found[21].score + 3 and math.isclose(found[20].score, found[0].score)
+
+
+@pytest.mark.parametrize("texts", [["ab ba", "abab", "b"], ["the then", "", "th\u00e9 the"]])
+def test_scores_equal_a_tree_built_node_by_node(spark, texts):
+    """The mixture of all context lengths, worked out by recursion over the bytes seen in each context."""
+    depth, seen = context_tree.DEPTH, Counter()
+    streams = [bytes(depth) + b"".join(word + b" " for word in context_tree.words_of(text.encode())) for text in texts]
+    for stream in streams:
+        seen.update((stream[at - depth : at], stream[at]) for at in range(depth, len(stream)))
+
+    def node(context, bit, path):
+        """Log probability of the decisions under a context, and the chance of a one after a longer context."""
+        here = {key: n for key, n in seen.items() if key[0].endswith(context) and key[1] >> 8 - bit == path}
+        ones = sum(n for (_, byte), n in here.items() if byte >> 7 - bit & 1)
+        zeros = sum(here.values()) - ones
+        own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+        chance = (ones + 0.5) / (zeros + ones + 1)
+        if len(context) == depth:
+            return own, lambda full: chance
+        below = {start: node(start + context, bit, path) for start in {key[0][depth - len(context) - 1 :][:1] for key in here}}
+        longer = sum(total for total, _ in below.values())
+        share = 1 / (1 + math.exp(longer - own))
+        total = math.log(0.5 * math.exp(own) + 0.5 * math.exp(longer))
+        return total, lambda full: share * chance + (1 - share) * below[full[depth - len(context) - 1 :][:1]][1](full)
+
+    roots = {(bit, byte >> 8 - bit): None for _, byte in seen for bit in range(8)}
+    roots = {key: node(b"", *key)[1] for key in roots}
+
+    def log10(stream):
+        total = 0
+        for at in range(depth, len(stream)):
+            for bit in range(8):
+                one = roots[bit, stream[at] >> 8 - bit](stream[at - depth : at])
+                total += math.log10(one if stream[at] >> 7 - bit & 1 else 1 - one)
+        return total
+
+    found = context_tree.score(documents(spark, texts).withColumn("trains", F.lit(True)), "trains").orderBy("doc_id").collect()
+    assert [row.score for row in found] == pytest.approx([log10(stream) for stream in streams], rel=1e-6)
 
 
 def test_scores_count_tokens_of_odd_texts(spark):
