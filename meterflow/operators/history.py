@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterflow.operators.readings import DATE_COLUMNS, METER_COLUMNS, has_meter, normalize_readings, revision_time
 from meterflow.operators.scans import max_before, next_after
+from meterflow.plans.workspace import stored
 
 VALUES = METER_COLUMNS[1:]
 RANK = (DATE_COLUMNS[0], "revised_at", *VALUES)
@@ -22,7 +23,7 @@ def _replacing(revisions: DataFrame) -> DataFrame:
     """Rows that rank above all of their meter's rows revised earlier, as ``row``, with the best of those as ``before``."""
     rank = F.struct(*(F.col(name).alias(f"r{number}") for number, name in enumerate(RANK[:2])), *VALUES)
     best = revisions.groupBy("num_pce", "revised_at").agg(F.max(rank).alias("row"))
-    scanned = max_before(best, "row", ["revised_at"], ["num_pce"], out="before")
+    scanned = max_before(stored(best, "meter_rows"), "row", ["revised_at"], ["num_pce"], out="before")
     return scanned.where(F.col("before").isNull() | (F.col("row") > F.col("before")))
 
 
@@ -44,7 +45,8 @@ def meter_versions(revisions: DataFrame) -> DataFrame:
         return F.struct(*(F.col(f"{row}.{name}") for name in VALUES))
 
     changes = _replacing(revisions).where(F.col("before").isNull() | ~values("row").eqNullSafe(values("before")))
-    dated = next_after(changes.withColumnRenamed("revised_at", "valid_from"), "valid_from", ["num_pce"], "valid_to")
+    started = stored(changes.select("num_pce", F.col("revised_at").alias("valid_from"), "row"), "meter_versions")
+    dated = next_after(started, "valid_from", ["num_pce"], "valid_to")
     return dated.select("num_pce", "valid_from", "valid_to", *(f"row.{name}" for name in VALUES))
 
 
@@ -60,7 +62,7 @@ def messages_with_known_reading(messages: DataFrame, versions: DataFrame) -> Dat
     )
     version = F.struct("valid_from", *DATE_COLUMNS, "volume_brut").alias("version")
     known = versions.select("num_pce", F.col("valid_from").alias("at"), F.lit(0).alias("kind"), version)
-    both = sent.unionByName(known, allowMissingColumns=True)
+    both = stored(sent.unionByName(known, allowMissingColumns=True), "sent_and_known")
     joined = max_before(both, "version", ["at", "kind", *record], ["num_pce"], out="known").where("kind = 1")
     return joined.select(
         *record, F.col("at").alias("msg_time"), "num_pce", *DATE_COLUMNS, "volume_brut",

@@ -29,36 +29,40 @@ def max_before(
 ) -> DataFrame:
     """Adds ``out``: the greatest ``value`` among earlier rows of the same ``groups`` in ``order``.
 
-    The rows are cut into ``parts`` slices of about equal size at approximate quantiles
-    of the first column of ``order``, so a group holding a large share of all rows, or a
-    few values far from all others, are no burden to one task. The borders are part of
-    the plan: a row's slice follows from its own value, however often the rows are read. Each
-    slice computes its own running maximum; a small table of per-slice maxima, one
-    row per slice and group, carries the maximum of all earlier slices into each
-    slice. ``order`` must identify rows uniquely within a group for the result to
-    be deterministic. With ``distinct=True`` rows equal in ``groups + order`` are
+    A group with more than its share of the rows (one of ``parts``) is cut into slices at
+    approximate quantiles of the first column of ``order``, so neither such a group nor a
+    few values far from all others are a burden to one task. The greatest value of all earlier
+    slices joins each slice as its first row. Other groups stay whole, so every row is
+    shuffled once. The borders and the groups that are cut are part of the plan: a row's slice
+    follows from its own values, however often the rows are read. ``df`` is read several times, so
+    store it first if it is costly. ``order`` must identify rows uniquely within a group for the
+    result to be deterministic. With ``distinct=True`` rows equal in ``groups + order`` are
     taken as copies and one is kept, within the same shuffle.
     """
     parts = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups, first = list(groups), F.col(order[0])
     place = F.unix_micros(first) if df.schema[order[0]].dataType == TimestampType() else first.cast("long")
     quantiles = F.percentile_approx(place, [at / parts for at in range(1, parts)] or [0.5], F.lit(max(10_000, 10 * parts)))
-    borders = sorted(set(df.agg(quantiles).first()[0] or [])) if parts > 1 else []
+    rows, found = df.agg(F.count(F.lit(1)), quantiles).first() if parts > 1 else (0, None)
+    borders = sorted(set(found or []))
+    cut = F.lit(bool(borders))
+    if groups and borders:
+        # Groups of equal hashes are cut together, which changes no result.
+        group = F.xxhash64(*groups)
+        sizes = df.groupBy(group.alias("_group")).agg(F.count(F.lit(1)).alias("_rows"))
+        large = [row["_group"] for row in sizes.where(F.col("_rows") * parts > rows).collect()]
+        cut = group.isin(large) if large else F.lit(False)
     # NULLs come first in the order.
-    number = F.when(place.isNull(), F.lit(-1)).otherwise(_slice(place, borders))
-    sliced = df.withColumn("_slice", number).repartition("_slice", *groups)
-    if distinct:
-        sliced = sliced.dropDuplicates(["_slice", *groups, *order])
-    slice_max = sliced.groupBy("_slice", *groups).agg(F.max(value).alias("_slice_max"))
+    number = F.when(~cut, F.lit(0)).when(place.isNull(), F.lit(-1)).otherwise(_slice(place, borders))
+    sliced = df.withColumn("_slice", number).withColumn("_carried", F.lit(False))
+    slice_max = sliced.where(cut).groupBy("_slice", *groups).agg(F.max(value).alias("_slice_max"))
     earlier_slices = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carry = slice_max.select("_slice", *groups, F.max("_slice_max").over(earlier_slices).alias("_carry"))
-    inside = Window.partitionBy("_slice", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    same = F.col("_slice") == F.col("_of")
-    for name in groups:
-        same &= F.col(name).eqNullSafe(F.col(f"_of_{name}"))
-    carry = carry.withColumnsRenamed({"_slice": "_of"} | {name: f"_of_{name}" for name in groups})
-    scanned = sliced.withColumn("_local", F.max(value).over(inside)).join(carry, same, "left")
-    return scanned.withColumn(out, F.greatest("_local", "_carry")).drop("_slice", "_local", "_carry", "_of", *(f"_of_{name}" for name in groups))
+    carry = slice_max.select("_slice", *groups, F.max("_slice_max").over(earlier_slices).alias(value), F.lit(True).alias("_carried"))
+    sliced = sliced.unionByName(carry, allowMissingColumns=True).repartition("_slice", *groups)
+    if distinct:
+        sliced = sliced.dropDuplicates(["_slice", "_carried", *groups, *order])
+    inside = Window.partitionBy("_slice", *groups).orderBy(F.desc("_carried"), *order).rowsBetween(Window.unboundedPreceding, -1)
+    return sliced.withColumn(out, F.max(value).over(inside)).where(~F.col("_carried")).drop("_slice", "_carried")
 
 
 def next_after(df: DataFrame, time: str, groups: list[str], out: str) -> DataFrame:

@@ -47,3 +47,9 @@ def test_counts_combine_before_the_shuffle(spark):
 def test_latest_per_meter_is_an_aggregate_not_a_window(spark):
     text = plan_text(export_jobs.dedupe_by_meter(spark, data_dir("sf0.001")))
     assert "Window" not in text and "partial_max" in text
+
+
+def test_known_readings_shuffle_rows_once_after_storing_them(spark):
+    text = plan_text(export_jobs.messages_with_known_reading_job(spark, data_dir("sf0.001")))
+    assert text.count("Exchange hashpartitioning") <= 3
+    assert "Join" not in text
