@@ -17,6 +17,7 @@ from meterflow.operators import consumption
 from meterflow.operators.messages import decoded_records
 from meterflow.plans import export_jobs, reading_reports
 from meterflow.sources.tables import read_table
+from meterflow.streaming import silent_meters
 from meterflow.streaming.common import DRAIN, finish
 from meterflow.streaming.silent_meters import join_stretches, silence_table, silences, start_silent_meters
 from tests.conftest import data_dir
@@ -117,3 +118,15 @@ def test_alarms_are_raised_cleared_and_withdrawn_over_restarts(spark, scratch):
     assert run(("a", 60)) == [("a", 0, 60)]
     assert run(("a", 30)) == []
     assert run(("b", 150), ("b", 48)) == [("a", 60, None), ("b", 48, 150)]
+
+
+def test_meters_share_their_state(spark, scratch, monkeypatch):
+    """Calls to the state follow the groups of meters, not the meters."""
+    monkeypatch.setattr(silent_meters, "METER_GROUPS", 4)
+    start, table = dt.datetime(2024, 1, 1), silence_table(f"{scratch}/alarms")
+    sent = [(None, f'{{"num_pce":"{number}"}}'.encode(), "t", 0, number, start + dt.timedelta(hours=number), 0) for number in range(100)]
+    spark.createDataFrame(sent, LANDED_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in")
+    query = start_silent_meters(spark.readStream.schema(LANDED_SCHEMA).parquet(f"{scratch}/in"), table, f"{scratch}/cp", trigger=DRAIN)
+    finish(query)
+    assert 0 < max(progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress) <= 4 * 4
+    assert sorted(int(row.num_pce) for row in silences(table, spark).collect()) == list(range(99 - 48))
