@@ -315,9 +315,17 @@ def score(docs: DataFrame, trains: str, text: str = "text", id_column: str = "do
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
     base = np.log10(total + SMOOTHING * (distinct + 1))
 
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Neighbouring words of a block in one row; a word holds no space."""
+        for batch in batches:
+            rows = [(block, b" ".join(own["word"]), planes(own["count"].to_numpy(np.int64))) for block, own in batch.groupby("block")]
+            yield pd.DataFrame(rows, columns=["block", "words", "counts"])
+
     def add_up(documents: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        words, parts = found[found["grams"].isna()], found[found["grams"].notna()].drop_duplicates("grams")
-        count = dict(zip(words["word"], words["count"].astype(np.int64)))
+        words, parts = found[found["words"].notna()], found[found["grams"].notna()].drop_duplicates("grams")
+        count: dict[bytes, int] = {}
+        for own, counts in zip(words["words"], words["counts"]):
+            count.update(zip(own.split(b" "), from_planes(counts, np.int64).tolist()))
         grams = np.concatenate([from_planes(part, np.int64) for part in parts["grams"]])
         log_p = np.concatenate([from_planes(part, np.float64) for part in parts["log_p"]]) / np.log(10)
         order, rows = np.argsort(grams), []
@@ -333,7 +341,8 @@ def score(docs: DataFrame, trains: str, text: str = "text", id_column: str = "do
         result = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score"])
         return result.assign(score=scores, id=documents["id"].to_numpy(), trains=documents["trains"].to_numpy(), train_tokens=total)
 
-    known = words.select("block", "word").join(counts, "word")
+    counted = words.select("block", "word").join(counts, "word").sortWithinPartitions("block", "word")
+    known = counted.mapInPandas(packed, "block binary, words binary, counts binary")
     rated = gram_log_probabilities(stored.where("grams is not null"))
     placed = texts.mapInArrow(documents, f"id {id_type}, trains boolean, text binary, block binary")
     result = "id {}, trains boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"

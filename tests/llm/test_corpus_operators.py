@@ -390,3 +390,10 @@ def test_training_sample_is_bounded_without_distinct_ids(spark, monkeypatch, doc
     docs = spark.createDataFrame([(doc_id, f"text number {i}") for i in range(400)], "doc_id long, text string")
     assert weak_labels.classify(docs).count() == 400
     assert 10 < sizes[0] <= 40
+
+
+def test_counted_words_return_to_their_block_packed(spark):
+    docs = documents(spark, ["one two", "two three"]).withColumn("trains", F.lit(True))
+    plan = context_tree.score(docs, "trains")._jdf.queryExecution().optimizedPlan().toString()
+    sent_back = plan[plan.index("FlatMapCoGroupsInPandas") :].splitlines()
+    assert any("MapInPandas packed(" in line for line in sent_back)
