@@ -25,6 +25,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.llm.memory import leaves_no_memory, release_memory
 from meterflow.llm.word_blocks import pack, text_blocks, unpack
 
 #: Split pattern of the vocabulary files.
@@ -102,6 +103,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", id_colu
     id_type = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
+    @leaves_no_memory
     def word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, table in text_blocks(batches):
             words = np.array(split_words(table["text"].combine_chunks())[0], object)
@@ -120,6 +122,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", id_colu
                 }
             )
 
+    @leaves_no_memory
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, table in text_blocks(batches):
             _, numbers, ends = split_words(table["text"].combine_chunks())
@@ -127,6 +130,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", id_colu
             columns = [table["id"].combine_chunks(), pa.array([name] * len(table), pa.binary()), places]
             yield pa.RecordBatch.from_arrays(columns, ["id", "block", "places"])
 
+    @leaves_no_memory
     def encode_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=vocabulary.value, special_tokens={})
         known, current = {}, None
@@ -145,7 +149,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", id_colu
                 ids.append(pack(np.frombuffer(b"".join(found), ID)))
             yield pd.DataFrame({"block": batch["block"], "places": batch["places"], "sizes": sizes, "ids": ids})
 
-    def reassemble(documents: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+    def in_order(documents: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         places, sizes, ids = (unpack(b"".join(words[name])) for name in ("places", "sizes", "ids"))
         size, start = (np.zeros(places.max(initial=-1) + 1, np.int64) for _ in range(2))
         size[places], start[places], ids = sizes, np.cumsum(sizes) - sizes, ids.astype(ID)
@@ -156,6 +160,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", id_colu
             found.append(ids[np.repeat(start[places] - before, n) + np.arange(n.sum())].tobytes())
         return pd.DataFrame({"id": documents["id"], "n_tokens": [len(data) // ID.itemsize for data in found], "ids": found})
 
+    def reassemble(documents: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+        found = in_order(documents, words)
+        release_memory()
+        return found
+
     encoded = (
         texts.select("text")
         .mapInArrow(word_lists, "bucket int, block binary, places binary, sizes binary, words string")
@@ -179,7 +188,9 @@ def decode(ids: str | Column, ranks: dict[bytes, int]) -> Column:
         table[rank] = token
 
     @F.pandas_udf("binary")
-    def token_bytes(column: pd.Series) -> pd.Series:
-        return column.map(lambda data: b"".join(map(table.__getitem__, np.frombuffer(data, ID).tolist())), na_action="ignore")
+    @leaves_no_memory
+    def token_bytes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for column in batches:
+            yield column.map(lambda data: b"".join(map(table.__getitem__, np.frombuffer(data, ID).tolist())), na_action="ignore")
 
     return token_bytes(ids)

@@ -8,7 +8,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.storage import settled
+from meterflow.llm.storage import cores, settled
+
+#: Links that are gathered in one partition. Fewer links than these need no shuffle.
+PART = 50_000
 
 
 def _with_least(edges: DataFrame) -> DataFrame:
@@ -24,14 +27,16 @@ def components(links: DataFrame) -> DataFrame:
     appear. Each round links the larger neighbours of every node to its smallest neighbour,
     then the smaller ones, until only stars around the smallest nodes remain.
     """
-    edges = settled(links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    pairs = links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = settled(pairs, cores(links))
     before, now = None, _state(edges)
     while now != before:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        parts = 1 + now[0] // PART
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).coalesce(parts)
         larger = _with_least(both).filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         smaller = _with_least(larger.distinct())
         moved = smaller.filter("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        edges = settled(smaller.select("a", F.col("least").alias("b")).unionByName(moved).distinct())
+        edges = settled(smaller.select("a", F.col("least").alias("b")).unionByName(moved).distinct(), parts)
         before, now = now, _state(edges)
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.llm.memory import leaves_no_memory
 from meterflow.llm.storage import unused_names
 from meterflow.plans.workspace import work_folder
 
@@ -40,12 +41,15 @@ def line_hash(line: bytes) -> bytes | None:
     return blake2b(key, digest_size=16).digest() if key else None
 
 
-def hash_lines(texts: pd.Series) -> pd.Series:
+@leaves_no_memory
+def hash_lines(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """The distinct line hashes of each text."""
-    lines = ((text or "").encode("utf-8", "surrogatepass").split(b"\n") for text in texts)
-    return pd.Series([list({key: None for line in each if (key := line_hash(line))}) for each in lines])
+    for texts in batches:
+        lines = ((text or "").encode("utf-8", "surrogatepass").split(b"\n") for text in texts)
+        yield pd.Series([list({key: None for line in each if (key := line_hash(line))}) for each in lines])
 
 
+@leaves_no_memory
 def without_lines(columns: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
     """Each text without the lines whose hashes stand in its list."""
     for texts, shared in columns:
@@ -65,7 +69,10 @@ def line_hashes(text: str) -> Column:
 
 @dataclass
 class LineRuns:
-    """The runs of one corpus. ``levels`` holds their paths and may be stored to go on later."""
+    """The runs of one corpus. ``levels`` holds their paths and may be stored to go on later.
+
+    With ``parts``, a run has at most so many partitions, for batches that are large beside their number.
+    """
 
     spark: SparkSession
     folder: str
@@ -73,6 +80,7 @@ class LineRuns:
     fan_in: int = 4
     levels: list[list[str]] = field(default_factory=list)
     written: int = 0
+    parts: int | None = None
 
     def add(self, docs: DataFrame, text: str = "text") -> None:
         """Add a batch's lines that are not finished as a new run, then merge the levels that are full."""
@@ -89,6 +97,7 @@ class LineRuns:
         path = f"{self.folder}/run-{self.written:06d}"
         self.written += 1
         finished = F.col("n_docs") >= self.min_docs
+        run = run.coalesce(self.parts) if self.parts else run
         run.withColumn("finished", finished).sortWithinPartitions("finished", "line").write.partitionBy("finished").parquet(path)
         self.levels.extend([] for _ in range(level + 1 - len(self.levels)))
         self.levels[level].append(path)
@@ -124,9 +133,11 @@ def file_batches(table: DataFrame) -> list[DataFrame]:
     return [table.sparkSession.read.parquet(*files[start : start + size]) for start in range(0, len(files), size)]
 
 
-def strip_shared_lines(docs: DataFrame, batches: list[DataFrame] | None = None, text: str = "text", id_column: str = "doc_id") -> DataFrame:
-    """``docs`` with ``_stripped``, after every batch (by default all of ``docs`` at once) has added its run."""
-    runs = LineRuns(docs.sparkSession, work_folder(docs.sparkSession, "line-runs"))
+def strip_shared_lines(
+    docs: DataFrame, batches: list[DataFrame] | None = None, text: str = "text", id_column: str = "doc_id", parts: int | None = None
+) -> DataFrame:
+    """``docs`` with ``_stripped``, after every batch (by default all of ``docs`` at once) has added its run of at most ``parts`` partitions."""
+    runs = LineRuns(docs.sparkSession, work_folder(docs.sparkSession, "line-runs"), parts=parts)
     for batch in batches or [docs]:
         runs.add(batch, text)
     return runs.strip(docs, text, id_column)

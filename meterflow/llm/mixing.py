@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.llm.storage import BROADCAST_ROWS, broadcast_if_small, settled, unused_names
+from meterflow.llm.storage import BROADCAST_ROWS, broadcast_if_small, cores, settled, unused_names
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Topics by words that mark them; the first that fits counts, else ``OTHER_TOPIC``.
@@ -62,7 +62,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float = KEEP) ->
     for margin, table in targets.items():
         table = table.select(F.col(margin).alias("_value"), F.col("share").alias(f"_{margin}"))
         fitted = fitted.join(table, F.col(margin).eqNullSafe(F.col("_value")), "left").drop("_value")
-    fitted = settled(fitted)
+    fitted = settled(fitted, cores(cells))
     if fitted.count() <= BROADCAST_ROWS:
         fitted = fitted.coalesce(1)  # the windows below then need no shuffle
     for _ in range(0, MAX_ROUNDS, ROUNDS):
@@ -72,7 +72,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float = KEEP) ->
                 kept = F.sum(F.col("tokens") * F.col("weight")).over(Window.partitionBy(margin))
                 step = F.try_divide(F.col(f"_{margin}") * F.col("_wanted"), kept)
                 fitted = fitted.withColumn("weight", F.least(F.lit(1.0), F.col("weight") * F.coalesce(step, F.lit(1.0))))
-        fitted = settled(fitted)
+        fitted = settled(fitted, cores(cells))
         if (fitted.agg(F.max(F.abs(F.col("weight") - F.col("_before")))).first()[0] or 0) < TOLERANCE:
             break
     return fitted.drop("_wanted", "_before", *(f"_{margin}" for margin in targets))
@@ -84,7 +84,7 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, text: str
     source, lang, topic = (F.col(f"{cell}.{margin}") for margin in MARGINS)
     described = docs.withColumn(cell, F.struct(F.col("source"), F.col("lang"), topic_of(text).alias("topic")))
     described = described.withColumn(tokens, F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long"))
-    cells = settled(described.groupBy(source, lang, topic).agg(F.sum(tokens).alias("tokens")))
+    cells = settled(described.groupBy(source, lang, topic).agg(F.sum(tokens).alias("tokens")), cores(docs))
     weighted = rake(cells, targets or {margin: flattened_targets(cells, margin) for margin in MARGINS})
     weights = broadcast_if_small(weighted.select(F.struct(*MARGINS).alias(of), F.col("weight").alias(weight)))
     draw = F.pmod(F.xxhash64(F.lit(seed), id_column), F.lit(1 << 53)) / float(1 << 53)

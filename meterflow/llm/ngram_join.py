@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.graph import components, local_roots
+from meterflow.llm.memory import leaves_no_memory
 from meterflow.llm.storage import settled
 
 WORDS = 5
@@ -103,6 +104,7 @@ def similar_documents(
     factors = np.random.default_rng(7).integers(0, 1 << 31, bands * rows, dtype=np.uint32) * 2 + 1
     texts = docs.filter(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
 
+    @leaves_no_memory
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         powers = np.uint64(0x9E3779B97F4A7C15) ** np.arange(rows, dtype=np.uint64)
         for batch in batches:
@@ -118,10 +120,12 @@ def similar_documents(
             yield pd.DataFrame({"id": batch["id"], "grams": [x[0] for x in found], "bands": [x[1] for x in found]})
 
     signed = settled(texts.mapInPandas(sign, "id long, grams binary, bands array<long>"))
+    files = signed.rdd.getNumPartitions()
     classes = settled(
         signed.filter("grams is not null")
         .groupBy("grams")
-        .agg(F.min("id").alias("first_id"), F.countDistinct("id").alias("copies"), F.first("bands").alias("bands"))
+        .agg(F.min("id").alias("first_id"), F.countDistinct("id").alias("copies"), F.first("bands").alias("bands")),
+        files,
     )
     # A group of near copies fills at most its own bucket in each of the bands.
     in_band = Window.partitionBy("band")
@@ -155,7 +159,8 @@ def similar_documents(
     links = settled(
         dealt.select("component", "i", "j", "block", "node", "copies", "text")
         .groupBy("component", "i", "j")
-        .applyInPandas(compare, "a long, b long, n_links long")
+        .applyInPandas(compare, "a long, b long, n_links long"),
+        files,
     )
     roots = components(links.select("a", "b")).withColumnRenamed("node", "first_id")
     counts = links.groupBy(F.col("a").alias("first_id")).agg(F.sum("n_links").alias("n_links"))

@@ -23,7 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.storage import broadcast_if_small, settled, unused_names
+from meterflow.llm.memory import leaves_no_memory
+from meterflow.llm.storage import broadcast_if_small, cores, settled, unused_names
 
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
@@ -76,6 +77,7 @@ def measure(text: str | None) -> tuple[int, ...]:
     )
 
 
+@leaves_no_memory
 def measures(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     names = [field.split()[0] for field in MEASURES.split(", ")]
     for batch in texts:
@@ -97,7 +99,8 @@ def thresholds(docs: DataFrame, found: str, lang: str = "lang", source: str = "s
     """Highest accepted shares per language and source: one row for each group in ``docs``."""
     sketches = [F.kll_sketch_agg_double(share).alias(name) for name, share in shares(found).items()]
     groups = settled(
-        docs.groupBy(F.col(lang).alias("_lang"), F.col(source).alias("_source")).agg(F.count("*").alias("_n"), *sketches)
+        docs.groupBy(F.col(lang).alias("_lang"), F.col(source).alias("_source")).agg(F.count("*").alias("_n"), *sketches),
+        cores(docs),
     )
     merged = [F.kll_merge_agg_double(name).alias(name) for name in SHARES]
     languages = groups.groupBy("_lang").agg(F.sum("_n").alias("_n"), *merged)
@@ -139,7 +142,7 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str =
     """``docs`` with ``_measures``, ``_base_failed`` and ``_kept``; every row stays."""
     measured = docs.withColumn("_measures", F.pandas_udf(measures, MEASURES)(text))
     own = dict(zip(("_lang", "_source", "_limits"), unused_names(measured, "_lang", "_source", "_limits")))
-    limits = broadcast_if_small(settled(thresholds(measured, "_measures", lang, source).withColumnsRenamed(own)))
+    limits = broadcast_if_small(settled(thresholds(measured, "_measures", lang, source).withColumnsRenamed(own), cores(docs)))
     inside = F.lit(True)
     for name, share in shares("_measures").items():
         inside &= share <= F.col(f"{own['_limits']}.{name}")

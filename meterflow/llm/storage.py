@@ -10,15 +10,22 @@ from meterflow.plans.workspace import checkpoint_root
 BROADCAST_ROWS = 100_000
 
 
-def settled(df: DataFrame) -> DataFrame:
+def settled(df: DataFrame, files: int | None = None) -> DataFrame:
     """``df`` written once to the session's checkpoint folder and read from there.
 
-    What follows neither computes it again nor loses it with an executor.
+    What follows neither computes it again nor loses it with an executor. With ``files``, partitions
+    are put together so that there are at most so many files. Each file costs a task and, on local
+    disks, the start of a process, however few rows it holds.
     """
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint(eager=True)
+    return (df.coalesce(files) if files else df).checkpoint(eager=True)
+
+
+def cores(df: DataFrame) -> int:
+    """How many tasks run at once: enough files for a result that is small beside its input."""
+    return df.sparkSession.sparkContext.defaultParallelism
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

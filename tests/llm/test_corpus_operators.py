@@ -12,12 +12,15 @@ import math
 import os
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from meterflow.llm import (
     byte_bpe,
     context_tree,
@@ -80,6 +83,60 @@ def test_band_plan_reaches_its_recall():
     assert 1 - (1 - 0.8**rows) ** bands >= 0.999 and bands * rows <= ngram_join.MAX_HASHES
 
 
+def checkpointed_files(spark):
+    return {*Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).rglob("part-*")}
+
+
+@pytest.fixture()
+def scattered(spark):
+    """Many shuffle partitions that stay as they are, however little they hold; returns their number."""
+    conf = {"spark.sql.shuffle.partitions": str(40 + 4 * spark.sparkContext.defaultParallelism), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    yield int(conf["spark.sql.shuffle.partitions"])
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def test_components_of_few_links_make_few_files(spark, scattered):
+    links = spark.createDataFrame([(i, i + 1) for i in range(30)], "a long, b long")
+    before = checkpointed_files(spark)
+    found = graph.components(links)
+    assert len(checkpointed_files(spark) - before) < scattered
+    assert {(row.node, row.component) for row in found.collect()} == {(i, 0) for i in range(31)}
+
+
+def test_components_are_the_same_in_several_partitions(spark, monkeypatch):
+    monkeypatch.setattr(graph, "PART", 7)
+    links = spark.createDataFrame([(i, i + 3) for i in range(40)], "a long, b long")
+    assert {(row.node, row.component) for row in graph.components(links).collect()} == {(i, i % 3) for i in range(43)}
+
+
+def test_stages_write_no_more_files_than_they_read(spark, scattered, texts, scratch):
+    documents(spark, texts).repartition(3).write.parquet(f"{scratch}/read")
+    for name, stage in (("lines", corpus_pipeline.shared_lines), ("one_of_each", corpus_pipeline.near_duplicates)):
+        docs = spark.read.parquet(f"{scratch}/read")
+        stage(spark, docs, scratch).write.parquet(f"{scratch}/{name}")
+        assert len([*Path(scratch, name).glob("part-*")]) <= docs.rdd.getNumPartitions()
+
+
+def test_workers_keep_no_memory_of_finished_batches():
+    def held():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+    def batches():
+        for batch in range(2):
+            yield pd.Series([f"{batch} {i} " + "made up text " * 400 for i in range(5_000)])
+
+    for work in (quality_rules.measures, line_runs.hash_lines):
+        before = held()
+        for _ in work(batches()):
+            top = held()
+        assert top - before > 30
+        assert held() - before < 15
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = {row.node: row.component for row in graph.components(spark.createDataFrame(links, "a long, b long")).collect()}
